@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestkit.plans import catalog as cat
-from harvestkit.plans import feed, harvest, reports, reviews
+from harvestkit.plans import feed, harvest, relations, reports, reviews
 from harvestkit.session import ensure_checkpoint_dir, new_work_dir
 from harvestkit.sources import adapters, catalog_io, responses as resp
 from harvestkit.sources.tables import read_table
@@ -322,3 +322,38 @@ def full_run(spark: SparkSession, base: str) -> DataFrame:
     from harvestkit.plans.reports import classification_sheet as sheet
 
     return sheet(stored["projects"], stored["project_files"])
+
+
+# -- relations ---------------------------------------------------------------
+
+
+def coauthor_pairs(spark: SparkSession, base: str) -> DataFrame:
+    return relations.coauthor_pairs(_t(spark, base, "person_role"))
+
+
+def keyword_cooccurrence(spark: SparkSession, base: str) -> DataFrame:
+    return relations.keyword_cooccurrence(_t(spark, base, "project_keywords"))
+
+
+def creator_communities(spark: SparkSession, base: str) -> DataFrame:
+    return relations.creator_communities(_t(spark, base, "person_role"))
+
+
+def creator_rank(spark: SparkSession, base: str) -> DataFrame:
+    return relations.creator_rank(_t(spark, base, "person_role"))
+
+
+def dataset_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return relations.dataset_clusters(_hits(spark, base))
+
+
+def near_duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
+    return relations.near_duplicate_titles(_t(spark, base, "projects"))
+
+
+def approx_top_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return relations.approx_top_keywords(_t(spark, base, "project_keywords"))
+
+
+def review_sample(spark: SparkSession, base: str) -> DataFrame:
+    return relations.review_sample(_t(spark, base, "projects"))

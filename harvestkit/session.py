@@ -57,3 +57,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 def ensure_variant_settings(spark: SparkSession) -> None:
     """Make JSON parsing keep the last value of a repeated key."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def ship_by_value(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions passed to ``mapInPandas``/``applyInPandas`` are otherwise pickled
+    by reference, which needs the package installed on every executor.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
