@@ -357,3 +357,62 @@ def approx_top_keywords(spark: SparkSession, base: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, base: str) -> DataFrame:
     return relations.review_sample(_t(spark, base, "projects"))
+
+
+# -- streaming -----------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
+    from harvestkit.schemas import TABLES
+    from harvestkit.streaming.common import read_stream
+
+    ensure_checkpoint_dir(spark)
+    return read_stream(spark, base, TABLES[name], name_glob=f"{name}.parquet")
+
+
+def stream_harvest_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Harvest counters kept by a stream over the stored responses."""
+    from harvestkit.streaming import jobs as sj
+
+    run = new_work_dir(spark, "stream_harvest_counts")
+    sj.harvest_counts_stream(_stream(spark, base, "responses"), f"{run}/out", f"{run}/checkpoint")
+    return sj.harvest_counts_result(spark, f"{run}/out")
+
+
+def daily_hit_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct hits per repository and fetch day, from the hit feed as a stream."""
+    from harvestkit.streaming import jobs as sj
+
+    run = new_work_dir(spark, "daily_hit_counts_stream")
+    sj.daily_hit_counts_stream(_stream(spark, base, "hit_records"), f"{run}/out", f"{run}/checkpoint")
+    return sj.daily_hit_counts_result(spark, f"{run}/out")
+
+
+def blocked_source_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Repository-days with at least two failed or bot-check responses."""
+    from harvestkit.streaming import jobs as sj
+
+    run = new_work_dir(spark, "blocked_source_alerts")
+    sj.blocked_source_stream(_stream(spark, base, "responses"), f"{run}/out", f"{run}/checkpoint")
+    return sj.blocked_source_result(spark, f"{run}/out")
+
+
+def first_sightings_stream(spark: SparkSession, base: str) -> DataFrame:
+    """First sighting of every dataset in the hit feed, as a stream of alerts."""
+    from harvestkit.streaming import jobs as sj
+
+    run = new_work_dir(spark, "first_sightings_stream")
+    sj.first_sightings_stream(_stream(spark, base, "hit_records"), f"{run}/alerts", f"{run}/checkpoint")
+    return sj.first_sightings_result(spark, f"{run}/alerts")
+
+
+def harvest_stream(spark: SparkSession, base: str) -> DataFrame:
+    """The harvest fed by a response stream; returns the projects derived from
+    everything that arrived."""
+    from harvestkit.streaming import jobs as sj
+
+    run = new_work_dir(spark, "harvest_stream")
+    sj.harvest_stream(_stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint")
+    tables = sj.harvest_stream_catalog(spark, f"{run}/store", _t(spark, base, "divisions"))
+    folder = catalog_io.write_catalog(tables, f"{run}/catalog")
+    return catalog_io.read_catalog(spark, folder)["projects"]
