@@ -416,3 +416,49 @@ def harvest_stream(spark: SparkSession, base: str) -> DataFrame:
     tables = sj.harvest_stream_catalog(spark, f"{run}/store", _t(spark, base, "divisions"))
     folder = catalog_io.write_catalog(tables, f"{run}/catalog")
     return catalog_io.read_catalog(spark, folder)["projects"]
+
+
+# -- incremental loads -----------------------------------------------------------
+
+
+def catalog_append(spark: SparkSession, base: str) -> DataFrame:
+    """Append the hit feed to the stored catalog (in a fresh append folder);
+    return the stored plus appended projects."""
+    from harvestkit.plans.incremental import append_hits
+
+    tables = append_hits(
+        spark, _catalog(spark, base), _hits(spark, base), _t(spark, base, "divisions"), new_work_dir(spark, "catalog_append")
+    )
+    return tables["projects"]
+
+
+def latest_dataset_versions(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the hit feed into a fresh dataset table; return the table."""
+    from harvestkit.plans.incremental import merge_latest_versions
+
+    return merge_latest_versions(spark, _hits(spark, base), new_work_dir(spark, "latest_dataset_versions"))
+
+
+# -- learned models ----------------------------------------------------------------
+
+
+def division_classifier(spark: SparkSession, base: str) -> DataFrame:
+    """Train the division classifier on review labels, store the model and the
+    held-out accuracy report, and predict a code for every hit."""
+    from harvestkit.plans import learning
+
+    hits = _hits(spark, base)
+    model, data = learning.train_division_classifier(hits, _t(spark, base, "reviewed_classes"))
+    run = new_work_dir(spark, "division_classifier")
+    model.write().save(f"{run}/model")
+    learning.holdout_accuracy(model, data, hits).write.parquet(f"{run}/holdout_accuracy")
+    return learning.division_predictions(model, hits)
+
+
+def description_topics(spark: SparkSession, base: str) -> DataFrame:
+    """Topic of every stored project's description from an LDA model."""
+    from harvestkit.plans import learning
+
+    assignments, topics = learning.description_topics(_t(spark, base, "projects"))
+    topics.write.parquet(f"{new_work_dir(spark, 'description_topics')}/topics")
+    return assignments

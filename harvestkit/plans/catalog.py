@@ -77,24 +77,34 @@ def with_class_labels(records: DataFrame, divisions: DataFrame) -> DataFrame:
     )
 
 
-def with_catalog_ids(records: DataFrame, first_id: Column | int = 0) -> DataFrame:
+def with_catalog_ids(records: DataFrame, offsets: dict[str, Column | int] | None = None) -> DataFrame:
     """Add the project id and the first child id of each child table.
 
-    Ids are dense from ``first_id + 1`` in (response_seq, hit_pos) order; each
-    child table's ids are dense in (project id, position) order.
+    Ids are dense from 1 in (response_seq, hit_pos) order; each child table's
+    ids are dense in (project id, position) order.  ``offsets`` shifts any of
+    ``id``, ``license_start``, ``file_start``, ``keyword_start`` and
+    ``person_start`` (appending after a stored catalog's largest ids).
     """
-    base = F.lit(first_id) if isinstance(first_id, int) else first_id
-    out = assign_dense_ids(
-        records,
-        HIT_KEY,
-        {
-            "id": F.lit(1),
-            "file_start": F.size("file_names"),
-            "keyword_start": F.size("keywords"),
-            "person_start": F.size("creators"),
-        },
-    )
-    return out.withColumn("id", F.col("id") + base)
+    weights = {
+        "id": F.lit(1),
+        "file_start": F.size("file_names"),
+        "keyword_start": F.size("keywords"),
+        "person_start": F.size("creators"),
+    }
+    out = assign_dense_ids(records, HIT_KEY, weights)
+    if not offsets:
+        return out
+
+    def shift(name: str) -> Column:
+        off = offsets.get(name, 0)
+        return F.lit(off) if isinstance(off, int) else off
+
+    if "license_start" in offsets:
+        out = out.withColumn("license_start", F.col("id") + shift("license_start"))
+    for name in ("id", "file_start", "keyword_start", "person_start"):
+        if name in offsets:
+            out = out.withColumn(name, F.col(name) + shift(name))
+    return out
 
 
 def prepared_hits(hits: DataFrame) -> DataFrame:
