@@ -28,8 +28,12 @@ from harvestkit.taxonomy import TOPIC_RULES
 
 HIT_KEY = ["response_seq", "hit_pos"]
 
-EMPTY_STRINGS = F.array().cast("array<string>")
-EMPTY_CREATORS = F.array().cast(f"array<{CREATOR.simpleString()}>")
+def _empty_strings() -> Column:
+    return F.array().cast("array<string>")
+
+
+def _empty_creators() -> Column:
+    return F.array().cast(f"array<{CREATOR.simpleString()}>")
 
 
 def distinct_hits(hits: DataFrame) -> DataFrame:
@@ -40,8 +44,8 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
 def prepare_records(records: DataFrame) -> DataFrame:
     """Normalise list columns and derive cleaned keywords and the project type."""
     return (
-        records.withColumn("file_names", F.coalesce("file_names", EMPTY_STRINGS))
-        .withColumn("creators", F.coalesce("creators", EMPTY_CREATORS))
+        records.withColumn("file_names", F.coalesce("file_names", _empty_strings()))
+        .withColumn("creators", F.coalesce("creators", _empty_creators()))
         .withColumn("keywords", clean_keywords("keywords_raw"))
         .withColumn("type", project_type("file_names"))
     )

@@ -309,3 +309,62 @@ def approx_description_quantiles(hits: DataFrame, accuracy: int = 10_000) -> Dat
         F.col("q")[1].cast("double").alias("p90"),
         F.col("q")[2].cast("double").alias("p99"),
     )
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+
+_DISTINCT_HITS = "(SELECT DISTINCT ON (response_seq, hit_pos) * FROM hit_records)"
+
+CROSS_TERM_DUPLICATES_SQL = f"""
+SELECT repository_name, project_url, count(*) AS n_hits, count(DISTINCT query_string) AS n_terms,
+       min(fetched_at) AS first_fetched, max(fetched_at) AS last_fetched
+FROM {_DISTINCT_HITS} h WHERE project_url IS NOT NULL AND project_url <> ''
+GROUP BY 1, 2 HAVING count(*) >= 2
+"""
+
+HARVEST_FRESHNESS_SQL = f"""
+SELECT repository_name, count(*) AS n_hits, max(fetched_at) AS last_fetched,
+       max(upload_date) FILTER (WHERE regexp_matches(upload_date, '^[0-9]{{4}}')) AS newest_upload
+FROM {_DISTINCT_HITS} h GROUP BY 1
+"""
+
+MISSING_FIELD_PROFILE_SQL = f"""
+SELECT repository_name, count(*) AS n_hits,
+  count(*) FILTER (WHERE coalesce(title, '') = '') AS no_title,
+  count(*) FILTER (WHERE coalesce(description, '') = '') AS no_description,
+  count(*) FILTER (WHERE coalesce(project_url, '') = '') AS no_project_url,
+  count(*) FILTER (WHERE coalesce(doi, '') = '') AS no_doi,
+  count(*) FILTER (WHERE coalesce(upload_date, '') = '') AS no_upload_date,
+  count(*) FILTER (WHERE coalesce(language, '') = '') AS no_language,
+  count(*) FILTER (WHERE coalesce(license, '') = '') AS no_license,
+  count(*) FILTER (WHERE coalesce(keywords_raw, '') = '') AS no_keywords,
+  count(*) FILTER (WHERE coalesce(len(file_names), 0) = 0) AS no_files,
+  count(*) FILTER (WHERE coalesce(len(creators), 0) = 0) AS no_creators
+FROM {_DISTINCT_HITS} h GROUP BY 1
+"""
+
+MONTHLY_HARVEST_VOLUME_SQL = f"""
+SELECT repository_name, strftime(fetched_at, '%Y-%m') AS month, count(*) AS n_hits,
+       count(DISTINCT CASE WHEN project_url <> '' THEN project_url END) AS n_datasets,
+       count(DISTINCT query_string) AS n_terms
+FROM {_DISTINCT_HITS} h GROUP BY 1, 2
+"""
+
+DOI_URL_CONFLICTS_SQL = """
+SELECT doi, count(DISTINCT project_url) AS n_urls, list_sort(list(DISTINCT project_url)) AS urls
+FROM hit_records WHERE coalesce(doi, '') <> '' AND coalesce(project_url, '') <> ''
+GROUP BY 1 HAVING count(DISTINCT project_url) >= 2
+"""
+
+NEW_DATASETS_SQL = f"""
+SELECT project_url, count(*) AS n_hits, min(fetched_at) AS first_fetched
+FROM {_DISTINCT_HITS} h
+WHERE coalesce(project_url, '') <> '' AND project_url NOT IN (SELECT project_url FROM projects WHERE project_url IS NOT NULL)
+GROUP BY 1
+"""
+
+VANISHED_DATASETS_SQL = """
+SELECT id, project_url, download_repository_folder FROM projects
+WHERE coalesce(project_url, '') <> ''
+  AND project_url NOT IN (SELECT project_url FROM hit_records WHERE project_url IS NOT NULL)
+"""

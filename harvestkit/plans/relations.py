@@ -108,3 +108,18 @@ def approx_top_keywords(keywords: DataFrame, min_share: float = 0.005) -> DataFr
 def review_sample(projects: DataFrame, k: int = 25, seed: int = 20240101) -> DataFrame:
     """Up to ``k`` projects per primary class, uniformly drawn with a seed."""
     return sample_per_group(projects.select("id", "primary_class"), "primary_class", "id", k, seed)
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+
+COAUTHOR_PAIRS_SQL = """
+WITH m AS (SELECT DISTINCT project_id, name FROM person_role WHERE name IS NOT NULL)
+SELECT a.name AS name_a, b.name AS name_b, count(*) AS n_projects
+FROM m a JOIN m b ON a.project_id = b.project_id AND a.name < b.name GROUP BY 1, 2
+"""
+
+KEYWORD_COOCCURRENCE_SQL = """
+WITH m AS (SELECT DISTINCT project_id, keyword FROM project_keywords WHERE keyword IS NOT NULL)
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, count(*) AS n_projects
+FROM m a JOIN m b ON a.project_id = b.project_id AND a.keyword < b.keyword GROUP BY 1, 2 HAVING count(*) >= 2
+"""

@@ -330,3 +330,154 @@ def repository_report(projects: DataFrame, k: int = 20) -> dict[str, DataFrame]:
 def small_lookup(df: DataFrame) -> DataFrame:
     """A lookup table marked for broadcast after a size check."""
     return broadcast_if_small(df)
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+# Each statement states, over the stored tables registered as views under their
+# own names, what the function of the same name returns.
+
+CATALOG_SUMMARY_SQL = """
+SELECT count(*) AS total_projects, count(DISTINCT repository_id) AS n_repositories FROM projects
+"""
+
+TYPE_DISTRIBUTION_SQL = """
+SELECT download_repository_folder, type, count(*) AS n FROM projects GROUP BY 1, 2
+"""
+
+REPOSITORY_LIST_SQL = """
+SELECT DISTINCT repository_id, download_repository_folder FROM projects
+"""
+
+CLASS_HISTOGRAM_SQL = """
+SELECT repository_id, primary_class, count(*) AS n FROM projects GROUP BY 1, 2
+"""
+
+DOMINANT_CLASS_SQL = """
+WITH c AS (SELECT download_repository_folder, type, primary_class, count(*) AS n FROM projects GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY download_repository_folder, type ORDER BY n DESC, primary_class) AS rk FROM c)
+SELECT download_repository_folder, type, primary_class AS dominant_class, n FROM r WHERE rk = 1
+"""
+
+REPOSITORY_OVERVIEW_SQL = """
+WITH c AS (SELECT download_repository_folder, type, primary_class, count(*) AS n FROM projects GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY download_repository_folder, type ORDER BY n DESC, primary_class) AS rk,
+             sum(n) OVER (PARTITION BY download_repository_folder, type) AS total FROM c)
+SELECT download_repository_folder, type, total AS n, coalesce(substr(primary_class, 1, 38), '') AS dominant_class
+FROM r WHERE rk = 1
+"""
+
+REPOSITORY_FINDINGS_SQL = """
+WITH c AS (SELECT repository_id, primary_class, count(*) AS n FROM projects GROUP BY 1, 2),
+a AS (SELECT repository_id, sum(n) AS total_projects, count(*) AS n_classes,
+             arg_min(primary_class, (-n, primary_class)) AS dominant_class FROM c GROUP BY 1),
+l AS (SELECT DISTINCT repository_id, download_repository_folder FROM projects)
+SELECT l.repository_id, upper(l.download_repository_folder) AS repository_name, a.total_projects, a.n_classes, a.dominant_class
+FROM l JOIN a USING (repository_id)
+"""
+
+TOP_CLASSES_SQL = """
+WITH c AS (SELECT repository_id, primary_class, count(*) AS n FROM projects GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY repository_id ORDER BY n DESC, primary_class) AS rk FROM c)
+SELECT repository_id, CAST(rk AS INTEGER) AS rank, substr(primary_class, 1, 98) AS label, n,
+       CASE WHEN regexp_matches(primary_class, 'Div (\\d+) - (.+)')
+            THEN 'D' || regexp_extract(primary_class, 'Div (\\d+) - (.+)', 1) || ': '
+                 || substr(regexp_extract(primary_class, 'Div (\\d+) - (.+)', 2), 1, 28)
+            ELSE substr(primary_class, 1, 32) END AS short_label
+FROM r WHERE rk <= 20
+"""
+
+KEYWORD_FREQUENCIES_SQL = """
+SELECT keyword, count(*) AS n_rows, count(DISTINCT project_id) AS n_projects FROM project_keywords GROUP BY 1
+"""
+
+TOP_KEYWORDS_SQL = """
+WITH c AS (SELECT p.download_repository_folder, k.keyword, count(DISTINCT k.project_id) AS n_projects
+           FROM project_keywords k JOIN projects p ON k.project_id = p.id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY download_repository_folder ORDER BY n_projects DESC, keyword) AS rk FROM c)
+SELECT download_repository_folder, CAST(rk AS INTEGER) AS rank, keyword, n_projects FROM r WHERE rk <= 10
+"""
+
+LICENSE_DISTRIBUTION_SQL = """
+SELECT p.download_repository_folder, l.license, count(DISTINCT p.id) AS n
+FROM projects p LEFT JOIN project_licenses l ON l.project_id = p.id GROUP BY 1, 2
+"""
+
+FILE_TYPE_DISTRIBUTION_SQL = """
+SELECT p.download_repository_folder, f.class, f.file_type, count(*) AS n_files, count(DISTINCT f.project_id) AS n_projects
+FROM project_files f JOIN projects p ON f.project_id = p.id GROUP BY 1, 2, 3
+"""
+
+CREATOR_PRODUCTIVITY_SQL = """
+SELECT r.name, count(DISTINCT p.id) AS n_projects, count(DISTINCT p.download_repository_folder) AS n_folders
+FROM person_role r JOIN projects p ON r.project_id = p.id WHERE r.name IS NOT NULL GROUP BY 1
+"""
+
+UPLOAD_YEAR_TREND_SQL = """
+SELECT download_repository_folder,
+       CASE WHEN regexp_matches(substr(upload_date, 1, 4), '^[0-9]{4}$') THEN CAST(substr(upload_date, 1, 4) AS INTEGER) END AS upload_year,
+       count(*) AS n
+FROM projects GROUP BY 1, 2
+"""
+
+TERM_YIELD_SQL = """
+SELECT query_string, type, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY query_string) AS share
+FROM projects GROUP BY 1, 2
+"""
+
+DIVISION_COVERAGE_SQL = """
+WITH d AS (SELECT division_code, 'Sec ' || section || ' / Div ' || division_code || ' - ' || division_name AS label FROM divisions)
+SELECT d.division_code, d.label,
+       (SELECT count(*) FROM projects p WHERE p.primary_class = d.label) AS n_primary,
+       (SELECT count(*) FROM projects p WHERE p.secondary_class = d.label) AS n_secondary
+FROM d
+"""
+
+FILES_PER_PROJECT_SQL = """
+WITH f AS (SELECT project_id, count(*) AS n FROM project_files GROUP BY 1)
+SELECT p.download_repository_folder, p.type, coalesce(f.n, 0) AS n_files, count(*) AS n_projects
+FROM projects p LEFT JOIN f ON f.project_id = p.id GROUP BY 1, 2, 3
+"""
+
+CLASS_COOCCURRENCE_SQL = """
+SELECT primary_class, secondary_class, count(*) AS n FROM projects GROUP BY 1, 2
+"""
+
+ANALYSIS_SOFTWARE_SHARE_SQL = """
+SELECT p.download_repository_folder, f.file_type, count(*) AS n_files, count(DISTINCT f.project_id) AS n_projects,
+       count(*) / sum(count(*)) OVER (PARTITION BY p.download_repository_folder) AS share
+FROM project_files f JOIN projects p ON f.project_id = p.id
+WHERE f.class = 'ANALYSIS_DATA' GROUP BY 1, 2
+"""
+
+PLACEHOLDER_FILE_SHARE_SQL = """
+WITH f AS (
+  SELECT f.project_id, count(*) AS n_files,
+         count(*) FILTER (WHERE f.file_name IN ('dataset.zip', 'README.md', 'data.qdpx', 'data.pdf', 'data.docx', 'data.txt', 'data.csv')
+               OR (suffix(f.file_name, '.zip') AND substr(f.file_name, 1, length(f.file_name) - 4)
+                   = string_split(coalesce(p.doi, ''), '/')[-1])) AS n_ph
+  FROM project_files f JOIN projects p ON f.project_id = p.id GROUP BY 1)
+SELECT p.download_repository_folder, count(*) AS n_projects,
+       count(*) FILTER (WHERE coalesce(f.n_files, 0) > 0 AND f.n_ph = f.n_files) AS n_placeholder_only,
+       count(*) FILTER (WHERE coalesce(f.n_files, 0) = 0) AS n_no_files
+FROM projects p LEFT JOIN f ON f.project_id = p.id GROUP BY 1
+"""
+
+LANGUAGE_DISTRIBUTION_SQL = """
+SELECT download_repository_folder, language, count(*) AS n FROM projects GROUP BY 1, 2
+"""
+
+CATALOG_ORPHANS_SQL = """
+SELECT 'project_licenses' AS child_table, id, project_id FROM project_licenses c WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.project_id)
+UNION ALL SELECT 'project_files', id, project_id FROM project_files c WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.project_id)
+UNION ALL SELECT 'project_keywords', id, project_id FROM project_keywords c WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.project_id)
+UNION ALL SELECT 'person_role', id, project_id FROM person_role c WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.project_id)
+"""
+
+CLASSIFICATION_SHEET_SQL = """
+WITH f AS (SELECT project_id, count(*) AS n FROM project_files GROUP BY 1)
+SELECT p.repository_id, p.type AS project_type, p.title AS project_title, p.primary_class,
+       coalesce(p.secondary_class, '') AS secondary_class, coalesce(f.n, 0) AS no_project_files
+FROM projects p LEFT JOIN f ON f.project_id = p.id
+ORDER BY p.repository_id, p.type, p.title, p.id
+"""

@@ -113,3 +113,31 @@ def rule_review_agreement(hits: DataFrame, reviews: DataFrame) -> DataFrame:
         F.when(n_p > 0, n_b / n_p).alias("precision"),
         F.when(n_l > 0, n_b / n_l).alias("recall"),
     )
+
+
+# -- reference SQL (DuckDB) for tests ------------------------------------------
+
+_LABELLED = """(SELECT DISTINCT ON (review_id) review_id, project_url, reviewer, reviewed_at,
+       CASE WHEN regexp_matches(trim(division_code), '^[0-9]$') THEN '0' || trim(division_code) ELSE trim(division_code) END AS label
+       FROM reviewed_classes WHERE division_code IS NOT NULL)"""
+
+REVIEW_CONFLICTS_SQL = f"""
+SELECT project_url, count(DISTINCT review_id) AS n_reviews, list_sort(list(DISTINCT label)) AS labels
+FROM {_LABELLED} r GROUP BY 1 HAVING count(DISTINCT label) >= 2
+"""
+
+REVIEWER_AGREEMENT_SQL = f"""
+WITH l AS (SELECT project_url, reviewer, arg_max(label, (reviewed_at, review_id)) AS label
+           FROM {_LABELLED} r GROUP BY 1, 2)
+SELECT a.reviewer AS reviewer_a, b.reviewer AS reviewer_b, count(*) AS n_shared,
+       count(*) FILTER (WHERE a.label = b.label) AS n_agree
+FROM l a JOIN l b ON a.project_url = b.project_url AND a.reviewer < b.reviewer GROUP BY 1, 2
+"""
+
+CLASS_LABELS_SQL = """
+SELECT r.review_id, r.division_code,
+       CASE WHEN r.division_code IS NULL THEN NULL
+            WHEN d.division_code IS NOT NULL THEN 'Sec ' || d.section || ' / Div ' || d.division_code || ' - ' || d.division_name
+            ELSE 'Div ' || r.division_code || ' - Unknown' END AS label
+FROM reviewed_classes r LEFT JOIN divisions d ON d.division_code = r.division_code
+"""

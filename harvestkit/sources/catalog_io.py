@@ -81,6 +81,8 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("nullValue", NULL_TOKEN)
         .option("emptyValue", '""')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -95,5 +97,7 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> Da
         .option("emptyValue", "")
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
