@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from harvestkit.functions.classify import class_label, division_labels
 from harvestkit.functions.text import strip_unicode_space
 from harvestkit.operators.joins import broadcast_if_small
-from harvestkit.plans.feed import topic_classes
-from harvestkit.plans.catalog import HIT_KEY, distinct_hits
+from harvestkit.plans.catalog import distinct_hits, prepare_records, with_topic_codes
 
 
 def review_label(code) -> F.Column:
@@ -74,9 +73,11 @@ def rule_review_agreement(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     the pair counts are products of those counts, so a dataset with many hits
     and many reviews costs two small rows instead of their product.
     """
-    codes = topic_classes(hits).select(*HIT_KEY, "primary_code")
-    urls = distinct_hits(hits.select(*HIT_KEY, "project_url")).filter(F.col("project_url").isNotNull())
-    hit_codes = urls.join(codes, HIT_KEY)
+    hit_codes = (
+        with_topic_codes(prepare_records(distinct_hits(hits.filter(F.col("project_url").isNotNull()))))
+        .select("project_url", "primary_code")
+        .checkpoint(eager=True)
+    )
     per_url_code = hit_codes.groupBy("project_url", F.col("primary_code").alias("code")).agg(
         F.count(F.lit(1)).alias("h")
     )
