@@ -311,7 +311,7 @@ def approx_description_quantiles(hits: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-# -- reference SQL (DuckDB) for tests ------------------------------------------
+# -- expected-result SQL (DuckDB) for tests ------------------------------------------
 
 _DISTINCT_HITS = "(SELECT DISTINCT ON (response_seq, hit_pos) * FROM hit_records)"
 

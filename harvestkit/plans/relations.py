@@ -110,7 +110,7 @@ def review_sample(projects: DataFrame, k: int = 25, seed: int = 20240101) -> Dat
     return sample_per_group(projects.select("id", "primary_class"), "primary_class", "id", k, seed)
 
 
-# -- reference SQL (DuckDB) for tests ------------------------------------------
+# -- expected-result SQL (DuckDB) for tests ------------------------------------------
 
 COAUTHOR_PAIRS_SQL = """
 WITH m AS (SELECT DISTINCT project_id, name FROM person_role WHERE name IS NOT NULL)

@@ -332,7 +332,7 @@ def small_lookup(df: DataFrame) -> DataFrame:
     return broadcast_if_small(df)
 
 
-# -- reference SQL (DuckDB) for tests ------------------------------------------
+# -- expected-result SQL (DuckDB) for tests ------------------------------------------
 # Each statement states, over the stored tables registered as views under their
 # own names, what the function of the same name returns.
 

@@ -116,7 +116,7 @@ def rule_review_agreement(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL (DuckDB) for tests ------------------------------------------
+# -- expected-result SQL (DuckDB) for tests ------------------------------------------
 
 _LABELLED = """(SELECT DISTINCT ON (review_id) review_id, project_url, reviewer, reviewed_at,
        CASE WHEN regexp_matches(trim(division_code), '^[0-9]$') THEN '0' || trim(division_code) ELSE trim(division_code) END AS label

@@ -1,4 +1,4 @@
-"""Every query with reference SQL agrees with DuckDB on small and odd data."""
+"""Every query with expected-result SQL agrees with DuckDB on small and odd data."""
 
 import pytest
 
