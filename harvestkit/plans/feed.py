@@ -266,19 +266,25 @@ def doi_url_conflicts(hits: DataFrame) -> DataFrame:
 
 
 def new_datasets(hits: DataFrame, projects: DataFrame) -> DataFrame:
-    """Project URLs of the feed that no stored project holds."""
+    """Project URLs of the feed that no stored project holds.
+
+    The feed is reduced to one row per URL first (partial aggregation, so a
+    URL found by every search is one row per task), and only then anti-joined
+    with the distinct stored URLs.
+    """
     d = distinct_hits(hits.select(*HIT_KEY, "project_url", "fetched_at")).filter(_filled("project_url"))
-    stored = projects.select("project_url").filter(F.col("project_url").isNotNull())
-    return (
-        d.join(stored, "project_url", "left_anti")
-        .groupBy("project_url")
-        .agg(F.count(F.lit(1)).alias("n_hits"), F.min("fetched_at").alias("first_fetched"))
-    )
+    per_url = d.groupBy("project_url").agg(F.count(F.lit(1)).alias("n_hits"), F.min("fetched_at").alias("first_fetched"))
+    stored = projects.select("project_url").filter(F.col("project_url").isNotNull()).distinct()
+    return per_url.join(stored, "project_url", "left_anti")
 
 
 def vanished_datasets(projects: DataFrame, hits: DataFrame) -> DataFrame:
-    """Stored projects whose project URL no longer occurs in the feed."""
-    seen = hits.select("project_url").filter(F.col("project_url").isNotNull())
+    """Stored projects whose project URL no longer occurs in the feed.
+
+    The feed side is the distinct set of its URLs, so the anti-join never
+    sees a URL more than once.
+    """
+    seen = hits.select("project_url").filter(F.col("project_url").isNotNull()).distinct()
     return (
         projects.filter(_filled("project_url"))
         .join(seen, "project_url", "left_anti")
