@@ -110,3 +110,18 @@ def test_merge_latest_versions_any_order(spark, sf001, scratch_dir):
     expected = feed.latest_dataset_versions(hits)
     cols = ["repository_name", "project_url", "response_seq", "hit_pos", "n_fetches"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_harvest_stream_matches_batch_harvest(spark, sf001, scratch_dir):
+    from harvestkit.plans.harvest import harvest_catalog
+
+    _split(f"{sf001}/responses.parquet", f"{scratch_dir}/in", 3, reverse=True)
+    sj.harvest_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/store", f"{scratch_dir}/ck")
+    divisions = read_table(spark, sf001, "divisions")
+    streamed = sj.harvest_stream_catalog(spark, f"{scratch_dir}/store", divisions)
+    batch = harvest_catalog(read_table(spark, sf001, "responses"), divisions)
+    cols = ["id", "title", "type", "primary_class", "secondary_class", "download_date"]
+    assert _rows(streamed["projects"], cols) == _rows(batch["projects"], cols)
+    fcols = ["id", "project_id", "file_name"]
+    assert _rows(streamed["project_files"], fcols) == _rows(batch["project_files"], fcols)
+    assert sj.stream_quarantine(spark, f"{scratch_dir}/store").count() == batch["quarantine"].count()
