@@ -87,6 +87,16 @@ def export_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     )
 
 
+def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write a report as delimited text with a header (``csv``) or as Parquet."""
+    if fmt == "csv":
+        export_delimited(df, path)
+    elif fmt == "parquet":
+        df.write.mode("errorifexists").parquet(path)
+    else:
+        raise ValueError(f"unsupported format {fmt!r}")
+
+
 def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
     """Read a report written by :func:`export_delimited`."""
     return (
