@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from harvestkit.functions.classify import division_labels
 from harvestkit.functions.text import short_label
-from harvestkit.operators.joins import broadcast_if_small
 
 FOLDER = "download_repository_folder"
 
@@ -327,11 +326,6 @@ def repository_report(projects: DataFrame, k: int = 20) -> dict[str, DataFrame]:
     }
 
 
-def small_lookup(df: DataFrame) -> DataFrame:
-    """A lookup table marked for broadcast after a size check."""
-    return broadcast_if_small(df)
-
-
 # -- expected-result SQL (DuckDB) for tests ------------------------------------------
 # Each statement states, over the stored tables registered as views under their
 # own names, what the function of the same name returns.
