@@ -59,19 +59,22 @@ def daily_hit_counts_stream(hits: DataFrame, out: str, checkpoint: str, lateness
     lateness bound; per-day counters are dropped from state once the event
     time watermark passes the end of the day plus that bound.
     """
-    # The watermark needs a TIMESTAMP column; fetch times are wall-clock
-    # values, read in the session time zone (UTC, see harvestkit.session).
+    # Watermarks need a TIMESTAMP column.  The event time used is the start of
+    # the fetch day, taken from the wall-clock date, so days do not depend on
+    # the session time zone; a row at most 30 days older than the newest row
+    # is never older than the newest day minus 30 days, so none is dropped.
     counts = (
         hits.select(
-            "response_seq", "hit_pos", "repository_name", F.col("fetched_at").cast("timestamp").alias("event_time")
+            "response_seq",
+            "hit_pos",
+            "repository_name",
+            F.to_date("fetched_at").cast("timestamp").alias("day_start"),
         )
-        .withWatermark("event_time", lateness)
+        .withWatermark("day_start", lateness)
         .dropDuplicatesWithinWatermark(["response_seq", "hit_pos"])
-        .groupBy("repository_name", F.window("event_time", "1 day"))
+        .groupBy("repository_name", "day_start")
         .agg(F.count(F.lit(1)).alias("n_hits"))
-        .select(
-            "repository_name", F.to_date(F.col("window.start").cast("timestamp_ntz")).alias("day"), "n_hits"
-        )
+        .select("repository_name", F.to_date("day_start").alias("day"), "n_hits")
     )
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_sink(out)), checkpoint)
 
