@@ -18,8 +18,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from harvestkit.plans.harvest import harvest_catalog
 from harvestkit.session import ship_by_value
 from harvestkit.sources.adapters import hits_per_response
-from harvestkit.sources.responses import quarantine, triage_responses
-from harvestkit.streaming.common import batch_sink, latest_per_key, run_available
+from harvestkit.sources.catalog_io import write_catalog
+from harvestkit.sources.responses import triage_responses
+from harvestkit.streaming.common import batch_sink, latest_per_key, run_available, write_batch
 
 
 # -- harvest counters --------------------------------------------------------
@@ -184,27 +185,56 @@ def first_sightings_result(spark: SparkSession, alerts: str) -> DataFrame:
 # -- the harvest as a stream ---------------------------------------------------
 
 
-def harvest_stream(responses: DataFrame, store: str, checkpoint: str) -> None:
-    """Ingest responses as they arrive: each micro-batch is triaged and kept
-    (usable and quarantined alike) in an idempotent response store."""
+def harvest_stream(
+    responses: DataFrame,
+    store: str,
+    checkpoint: str,
+    divisions: DataFrame | None = None,
+    catalog_root: str | None = None,
+    refresh_every: int = 0,
+) -> None:
+    """Ingest responses as they arrive.
+
+    Each micro-batch is triaged once; all its responses go to the response
+    store and the non-ok ones also to the quarantine, both written
+    idempotently per batch.  With ``catalog_root`` and ``refresh_every`` = n,
+    a refreshed catalog version is published after every n-th batch.
+    """
     triaged = triage_responses(responses).drop("doc")
-    run_available(triaged.writeStream.foreachBatch(batch_sink(store)), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        write_batch(batch, batch_id, f"{store}/responses")
+        write_batch(batch.filter(F.col("outcome") != "ok"), batch_id, f"{store}/quarantine")
+        batch.unpersist()
+        if catalog_root and refresh_every and (batch_id + 1) % refresh_every == 0:
+            write_catalog(harvest_stream_catalog(batch.sparkSession, store, divisions), catalog_root)
+
+    run_available(triaged.writeStream.foreachBatch(sink), checkpoint)
 
 
 def harvest_stream_catalog(spark: SparkSession, store: str, divisions: DataFrame) -> dict[str, DataFrame]:
     """The catalog over every response that has arrived so far.
 
-    Ids are dense over everything that arrived, so the tables are derived from
-    the stored responses (each response_seq once) rather than patched: a late
-    hit or a newer listing changes the derived rows on the next refresh.
+    Ids are dense over everything that arrived, so a late response can shift
+    later ids; the tables are therefore derived from the stored responses
+    (each response_seq once) rather than patched, and a newer listing changes
+    its hits' files, type and classes on the next refresh.
     """
     from harvestkit.schemas import RESPONSES
 
-    stored = spark.read.parquet(store)
+    stored = spark.read.parquet(f"{store}/responses")
     arrived = stored.dropDuplicates(["response_seq"]).select(*RESPONSES.fieldNames())
     return harvest_catalog(arrived, divisions)
 
 
 def stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Non-ok responses that arrived, with their outcome."""
-    return quarantine(spark.read.parquet(store).withColumn("doc", F.lit(None)))
+    from pyspark.errors import AnalysisException
+
+    try:
+        q = spark.read.parquet(f"{store}/quarantine")
+    except AnalysisException:
+        # No batch has had a non-ok response yet, so no file was written.
+        q = spark.read.parquet(f"{store}/responses").filter(F.col("outcome") != "ok")
+    return q.drop("batch_id").dropDuplicates(["response_seq"])

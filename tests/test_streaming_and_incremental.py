@@ -116,8 +116,11 @@ def test_harvest_stream_matches_batch_harvest(spark, sf001, scratch_dir):
     from harvestkit.plans.harvest import harvest_catalog
 
     _split(f"{sf001}/responses.parquet", f"{scratch_dir}/in", 3, reverse=True)
-    sj.harvest_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/store", f"{scratch_dir}/ck")
     divisions = read_table(spark, sf001, "divisions")
+    sj.harvest_stream(
+        read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/store", f"{scratch_dir}/ck",
+        divisions=divisions, catalog_root=f"{scratch_dir}/catalog", refresh_every=1,
+    )
     streamed = sj.harvest_stream_catalog(spark, f"{scratch_dir}/store", divisions)
     batch = harvest_catalog(read_table(spark, sf001, "responses"), divisions)
     cols = ["id", "title", "type", "primary_class", "secondary_class", "download_date"]
@@ -125,3 +128,7 @@ def test_harvest_stream_matches_batch_harvest(spark, sf001, scratch_dir):
     fcols = ["id", "project_id", "file_name"]
     assert _rows(streamed["project_files"], fcols) == _rows(batch["project_files"], fcols)
     assert sj.stream_quarantine(spark, f"{scratch_dir}/store").count() == batch["quarantine"].count()
+    from harvestkit.sources.catalog_io import latest_version, read_catalog
+
+    published = read_catalog(spark, latest_version(spark, f"{scratch_dir}/catalog"))["projects"]
+    assert _rows(published, cols) == _rows(batch["projects"], cols)
