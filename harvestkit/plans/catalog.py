@@ -111,18 +111,22 @@ def with_catalog_ids(records: DataFrame, offsets: dict[str, Column | int] | None
     return out
 
 
-def prepared_hits(hits: DataFrame) -> DataFrame:
+def prepared_hits(hits: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Distinct, prepared hits, checkpointed to the shared checkpoint folder.
 
     The de-duplication shuffle runs once; the id totals and the id window both
     read the checkpoint instead of scanning and shuffling the input twice.
+    Records that are unique by construction (flattened from responses, one
+    per response and position) skip the de-duplication with
+    ``deduplicate=False``.
     """
-    return prepare_records(distinct_hits(hits)).checkpoint(eager=True)
+    recs = distinct_hits(hits) if deduplicate else hits
+    return prepare_records(recs).checkpoint(eager=True)
 
 
-def enrich_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES) -> DataFrame:
+def enrich_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
     """Distinct hits with type, codes, labels, project id and child start ids."""
-    recs = with_catalog_ids(prepared_hits(hits))
+    recs = with_catalog_ids(prepared_hits(hits, deduplicate))
     recs = with_topic_codes(recs, rules)
     return with_class_labels(recs, divisions)
 
@@ -211,12 +215,14 @@ def catalog_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def build_catalog(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES) -> dict[str, DataFrame]:
+def build_catalog(
+    hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True
+) -> dict[str, DataFrame]:
     """Classify and normalise hits into the five catalog tables.
 
     The enriched hits are checkpointed to the shared checkpoint folder first:
     the regex classification runs once, the five projections read the stored
     result, and a lost executor costs a re-read instead of a recomputation.
     """
-    enriched = enrich_hits(hits, divisions, rules).checkpoint(eager=True)
+    enriched = enrich_hits(hits, divisions, rules, deduplicate).checkpoint(eager=True)
     return catalog_tables(enriched)

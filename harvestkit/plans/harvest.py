@@ -34,7 +34,8 @@ def harvest_catalog(responses: DataFrame, divisions: DataFrame, rules=TOPIC_RULE
     load the five catalog tables.  Also returns the quarantined responses and
     the harvest counters under ``quarantine`` and ``harvest_counts``."""
     triaged = triage_responses(responses).checkpoint(eager=True)
-    tables = build_catalog(source_records(triaged), divisions, rules)
+    # One record per (search response, position): no de-duplication shuffle.
+    tables = build_catalog(source_records(triaged), divisions, rules, deduplicate=False)
     tables["quarantine"] = quarantine(triaged)
     tables["harvest_counts"] = harvest_counts(triaged)
     return tables
