@@ -23,6 +23,13 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def _published_projects(spark: SparkSession, folder: str) -> DataFrame:
+    from harvestkit.schemas import PROJECTS
+    from harvestkit.sources.tables import read_parquet
+
+    return read_parquet(spark, f"{folder}/projects", PROJECTS)
+
+
 def _catalog(spark: SparkSession, base: str) -> dict[str, DataFrame]:
     return {name: _t(spark, base, name) for name in catalog_io.CATALOG}
 
@@ -231,7 +238,7 @@ def catalog_build(spark: SparkSession, base: str) -> DataFrame:
     """Load the hit feed into a new catalog version; return its projects."""
     tables = cat.build_catalog(_hits(spark, base), _t(spark, base, "divisions"))
     folder = catalog_io.write_catalog(tables, new_work_dir(spark, "catalog"))
-    return catalog_io.read_catalog(spark, folder)["projects"]
+    return _published_projects(spark, folder)
 
 
 # -- reviews -----------------------------------------------------------------
@@ -308,7 +315,7 @@ def harvest_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Harvest the stored responses into a new catalog version; return projects."""
     tables = harvest.harvest_catalog(_responses(spark, base), _t(spark, base, "divisions"))
     folder = harvest.publish_harvest(tables, new_work_dir(spark, "catalog"), new_work_dir(spark, "harvest_runs"))
-    return catalog_io.read_catalog(spark, folder)["projects"]
+    return _published_projects(spark, folder)
 
 
 def full_run(spark: SparkSession, base: str) -> DataFrame:
@@ -415,7 +422,7 @@ def harvest_stream(spark: SparkSession, base: str) -> DataFrame:
     sj.harvest_stream(_stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint")
     tables = sj.harvest_stream_catalog(spark, f"{run}/store", _t(spark, base, "divisions"))
     folder = catalog_io.write_catalog(tables, f"{run}/catalog")
-    return catalog_io.read_catalog(spark, folder)["projects"]
+    return _published_projects(spark, folder)
 
 
 # -- incremental loads -----------------------------------------------------------
