@@ -131,34 +131,56 @@ def enrich_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, dedupl
     return with_class_labels(recs, divisions)
 
 
-def project_rows(enriched: DataFrame) -> DataFrame:
-    """The 20-column projects row of each enriched hit.
-
-    Classification has already seen the full text; the title is cut to 500
-    and the description to 1,000 characters only here.
-    """
-    return enriched.select(
-        "id",
-        "query_string",
-        "repository_id",
-        "repository_url",
-        "project_url",
+def _project_columns() -> list[Column]:
+    return [
+        F.col("id"),
+        F.col("query_string"),
+        F.col("repository_id"),
+        F.col("repository_url"),
+        F.col("project_url"),
         F.lit("v1.0").alias("version"),
-        "type",
-        "primary_class",
-        "secondary_class",
+        F.col("type"),
+        F.col("primary_class"),
+        F.col("secondary_class"),
         F.col("primary_class").alias("class"),
         F.substring(F.coalesce("title", F.lit("")), 1, 500).alias("title"),
         F.substring(F.coalesce("description", F.lit("")), 1, 1000).alias("description"),
-        "language",
+        F.col("language"),
         F.coalesce("doi", F.lit("")).alias("doi"),
-        "upload_date",
+        F.col("upload_date"),
         F.date_trunc("second", "fetched_at").cast("timestamp_ntz").alias("download_date"),
         F.col("repository_name").alias("download_repository_folder"),
         project_slug("repository_id", "title").alias("download_project_folder"),
         F.lit("v1").alias("download_version_folder"),
         F.lit("API").alias("download_method"),
-    )
+    ]
+
+
+PROJECT_COLUMNS = [
+    "id", "query_string", "repository_id", "repository_url", "project_url", "version", "type", "primary_class",
+    "secondary_class", "class", "title", "description", "language", "doi", "upload_date", "download_date",
+    "download_repository_folder", "download_project_folder", "download_version_folder", "download_method",
+]
+
+CHILD_COLUMNS = ["license", "file_names", "keywords", "creators", "file_start", "keyword_start", "person_start"]
+
+
+def project_rows(enriched: DataFrame) -> DataFrame:
+    """The 20-column projects row of each enriched hit.
+
+    Classification has already seen the full text; the title is cut to 500
+    and the description to 1,000 characters only here.
+    """
+    if set(PROJECT_COLUMNS) <= set(enriched.columns):
+        return enriched.select(*PROJECT_COLUMNS)
+    return enriched.select(*_project_columns())
+
+
+def loadable_rows(enriched: DataFrame) -> DataFrame:
+    """Project columns (already cut and derived) plus what the child tables
+    need; raw fields the catalog does not store are dropped."""
+    extra = [c for c in ("license_start",) if c in enriched.columns]
+    return enriched.select(*_project_columns(), *CHILD_COLUMNS, *extra)
 
 
 def license_rows(enriched: DataFrame) -> DataFrame:
@@ -220,9 +242,10 @@ def build_catalog(
 ) -> dict[str, DataFrame]:
     """Classify and normalise hits into the five catalog tables.
 
-    The enriched hits are checkpointed to the shared checkpoint folder first:
-    the regex classification runs once, the five projections read the stored
-    result, and a lost executor costs a re-read instead of a recomputation.
+    The loadable rows (project columns already cut to size, plus the child
+    lists) are checkpointed to the shared checkpoint folder first: the regex
+    classification runs once, the five projections read the stored result,
+    and a lost executor costs a re-read instead of a recomputation.
     """
-    enriched = enrich_hits(hits, divisions, rules, deduplicate).checkpoint(eager=True)
+    enriched = loadable_rows(enrich_hits(hits, divisions, rules, deduplicate)).checkpoint(eager=True)
     return catalog_tables(enriched)

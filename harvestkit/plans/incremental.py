@@ -20,6 +20,7 @@ from harvestkit.plans.catalog import (
     HIT_KEY,
     catalog_tables,
     distinct_hits,
+    loadable_rows,
     prepare_records,
     with_catalog_ids,
     with_class_labels,
@@ -106,11 +107,11 @@ def append_hits(
     ):
         maxima[col] = int(current[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     enriched = with_class_labels(with_topic_codes(with_catalog_ids(new, maxima), rules), divisions)
-    enriched = enriched.checkpoint(eager=True)
+    enriched = loadable_rows(enriched).checkpoint(eager=True)
     version = new_version()
     for name, df in catalog_tables(enriched).items():
         df.select(*CATALOG[name].fieldNames()).write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
-    enriched.select(*HIT_KEY).write.mode("errorifexists").parquet(f"{root}/{version}/{LOADED}")
+    new.select(*HIT_KEY).write.mode("errorifexists").parquet(f"{root}/{version}/{LOADED}")
     _commit(spark, root, version, ",".join(CATALOG))
     return appended_catalog(spark, stored, root)
 
