@@ -128,6 +128,14 @@ def catalog_orphans(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def keyword_trends(spark: SparkSession, base: str) -> DataFrame:
+    return reports.keyword_trends(_t(spark, base, "projects"), _t(spark, base, "project_keywords"))
+
+
+def repository_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return reports.repository_overlap(_t(spark, base, "projects"))
+
+
 def classification_sheet(spark: SparkSession, base: str) -> DataFrame:
     """The classification sheet over the stored catalog, exported as delimited
     text to a fresh run folder and read back from it."""

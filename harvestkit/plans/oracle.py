@@ -32,6 +32,8 @@ ORACLE_SQL: dict[str, str] = {
     "language_distribution": reports.LANGUAGE_DISTRIBUTION_SQL,
     "catalog_orphans": reports.CATALOG_ORPHANS_SQL,
     "classification_sheet": reports.CLASSIFICATION_SHEET_SQL,
+    "keyword_trends": reports.KEYWORD_TRENDS_SQL,
+    "repository_overlap": reports.REPOSITORY_OVERLAP_SQL,
     "cross_term_duplicates": feed.CROSS_TERM_DUPLICATES_SQL,
     "harvest_freshness": feed.HARVEST_FRESHNESS_SQL,
     "missing_field_profile": feed.MISSING_FIELD_PROFILE_SQL,

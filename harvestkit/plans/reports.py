@@ -316,6 +316,36 @@ def catalog_orphans(
     return out
 
 
+def keyword_trends(projects: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Distinct projects per cleaned keyword and upload year (year null unless
+    the upload date starts with four ASCII digits)."""
+    head = F.substring("upload_date", 1, 4)
+    year = F.when(head.rlike("^[0-9]{4}$"), head.cast("int"))
+    p = projects.select(F.col("id").alias("project_id"), year.alias("upload_year"))
+    return (
+        keywords.select("project_id", "keyword")
+        .join(p, "project_id")
+        .groupBy("keyword", "upload_year")
+        .agg(F.count_distinct("project_id").alias("n_projects"))
+    )
+
+
+def repository_overlap(projects: DataFrame) -> DataFrame:
+    """DOIs catalogued in more than one repository folder: the folders in
+    code-point order and the number of projects holding the DOI."""
+    withdoi = projects.filter(F.col("doi").isNotNull() & (F.col("doi") != "")).select("doi", FOLDER)
+    per_folder = withdoi.groupBy("doi", FOLDER).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_folder.groupBy("doi")
+        .agg(
+            F.count(F.lit(1)).alias("n_folders"),
+            F.array_sort(F.collect_list(FOLDER)).alias("folders"),
+            F.sum("n").alias("n_projects"),
+        )
+        .filter(F.col("n_folders") >= 2)
+    )
+
+
 def repository_report(projects: DataFrame, k: int = 20) -> dict[str, DataFrame]:
     """All sections of the repository report over one catalog."""
     return {
@@ -468,6 +498,19 @@ UNION ALL SELECT 'project_keywords', id, project_id FROM project_keywords c WHER
 UNION ALL SELECT 'person_role', id, project_id FROM person_role c WHERE NOT EXISTS (SELECT 1 FROM projects p WHERE p.id = c.project_id)
 """
 
+KEYWORD_TRENDS_SQL = """
+SELECT k.keyword,
+       CASE WHEN regexp_matches(substr(p.upload_date, 1, 4), '^[0-9]{4}$') THEN CAST(substr(p.upload_date, 1, 4) AS INTEGER) END AS upload_year,
+       count(DISTINCT k.project_id) AS n_projects
+FROM project_keywords k JOIN projects p ON k.project_id = p.id GROUP BY 1, 2
+"""
+
+REPOSITORY_OVERLAP_SQL = """
+SELECT doi, count(DISTINCT download_repository_folder) AS n_folders,
+       list_sort(list(DISTINCT download_repository_folder)) AS folders, count(*) AS n_projects
+FROM projects WHERE coalesce(doi, '') <> '' GROUP BY 1 HAVING count(DISTINCT download_repository_folder) >= 2
+"""
+
 CLASSIFICATION_SHEET_SQL = """
 WITH f AS (SELECT project_id, count(*) AS n FROM project_files GROUP BY 1)
 SELECT p.repository_id, p.type AS project_type, p.title AS project_title, p.primary_class,
