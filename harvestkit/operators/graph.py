@@ -18,7 +18,7 @@ def _advance(new: DataFrame) -> DataFrame:
     return new.checkpoint(eager=True)
 
 
-def membership_components(members: DataFrame, max_iter: int = 100) -> DataFrame:
+def membership_components(members: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Connected components of a membership graph.
 
     ``members`` has columns (node, group): a node belongs to a group, and all
@@ -29,26 +29,36 @@ def membership_components(members: DataFrame, max_iter: int = 100) -> DataFrame:
     The graph is never expanded into node pairs: labels alternate between
     nodes and groups (each group takes the smallest label of its nodes, each
     node the smallest label of its groups), which is min-label propagation on
-    the bipartite node-group graph.  Group-side minima are partial
-    aggregations, so a group holding a third of all nodes does not gather
-    them in one task.  One Spark job per iteration counts changed labels.
+    the bipartite node-group graph.  Each round also jumps pointers (a node
+    takes the label of its label, which lies in the same component), so long
+    chains collapse in a logarithmic number of rounds.  Group-side minima are
+    partial aggregations, so a group holding a third of all nodes does not
+    gather them in one task.  Rounds run until no label changes; with
+    ``max_iter`` set, not converging by then raises instead of returning
+    unfinished components.
     """
     edges = members.select("node", "group").filter(F.col("node").isNotNull() & F.col("group").isNotNull())
     edges = edges.distinct().checkpoint(eager=True)
     labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    rounds = 0
+    while True:
+        rounds += 1
         group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
         node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        better = F.col("nlabel").isNotNull() & (F.col("nlabel") < F.col("label"))
-        updated = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.when(better, F.col("nlabel")).otherwise(F.col("label")).alias("label"), better.alias("changed"))
+        hop = labels.join(node_min, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", "nlabel").alias("hop")
+        )
+        parents = hop.select(F.col("node").alias("parent"), F.col("hop").alias("parent_label"))
+        jumped = hop.join(parents, hop["hop"] == parents["parent"], "left").select(
+            "node", F.least("hop", "parent_label").alias("label"), "old"
         )
-        updated = _advance(updated)
+        updated = _advance(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))
         n_changed = updated.filter("changed").count()
         labels = updated.drop("changed")
         if n_changed == 0:
             break
+        if max_iter is not None and rounds >= max_iter:
+            raise RuntimeError(f"components did not converge in {max_iter} rounds")
     return labels.withColumnRenamed("label", "component")
 
 
