@@ -18,3 +18,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy first stage at least one task per core.
+
+    A small table stored as one Parquet row group is read by a single task;
+    such input is round-robin repartitioned to the default parallelism.  Large
+    inputs, already split into many partitions, and streams are returned
+    unchanged, so no shuffle is added where it would cost more than it gains.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import UNICODE_SPACE, is_bot_challenge
+from harvestkit.operators.joins import spread_small_input
 from harvestkit.schemas import RESPONSES
 from harvestkit.session import ensure_variant_settings
 from harvestkit.sources.tables import read_parquet
@@ -54,7 +55,7 @@ def triage_responses(responses: DataFrame) -> DataFrame:
     Repeated JSON keys keep their last value, as in Python's json module.
     """
     ensure_variant_settings(responses.sparkSession)
-    return responses.withColumn("doc", parsed_body("body")).withColumn(
+    return spread_small_input(responses).withColumn("doc", parsed_body("body")).withColumn(
         "outcome", outcome(F.col("status"), F.col("body"), F.col("doc"))
     )
 
