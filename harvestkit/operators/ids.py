@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Width of one id bucket, in units of the first order column.  Hits carry at
-# most a page of positions per response, so a bucket of response numbers holds
-# a bounded number of rows and the per-bucket window stays small.
-DEFAULT_BUCKET_WIDTH = 1 << 14
+# Largest width of one id bucket, in units of the first order column.  Hits
+# carry at most a page of positions per response, so a bucket of response
+# numbers holds a bounded number of rows and the per-bucket window stays small.
+MAX_BUCKET_WIDTH = 1 << 14
+
+# Buckets wanted per core, so that small inputs still number rows in parallel.
+BUCKETS_PER_CORE = 4
+
+
+def bucket_width_for(df: DataFrame, key: str) -> int:
+    """A bucket width giving about ``BUCKETS_PER_CORE`` buckets per core over
+    the key's range, never wider than :data:`MAX_BUCKET_WIDTH`."""
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return MAX_BUCKET_WIDTH
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return int(max(1, min(MAX_BUCKET_WIDTH, (hi - lo + 1) // (BUCKETS_PER_CORE * cores))))
 
 
 def assign_dense_ids(
     df: DataFrame,
     order_cols: list[str],
     weights: dict[str, Column],
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
 ) -> DataFrame:
     """Add, per output name, 1 + the sum of its weight over all earlier rows.
 
@@ -27,8 +40,11 @@ def assign_dense_ids(
     each bucket's total (a table with one row per bucket, far smaller than the
     data); a running sum over that small table gives each bucket's offset; the
     offsets join back and a window partitioned by bucket finishes the sum.
-    ``order_cols`` must identify a row.
+    ``order_cols`` must identify a row.  Without ``bucket_width`` one small
+    job reads the key range and picks it with :func:`bucket_width_for`.
     """
+    if bucket_width is None:
+        bucket_width = bucket_width_for(df, order_cols[0])
     t = df.withColumn("_bkt", F.floor(F.col(order_cols[0]) / F.lit(bucket_width)))
     names = list(weights)
     for i, name in enumerate(names):

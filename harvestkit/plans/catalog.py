@@ -124,11 +124,20 @@ def prepared_hits(hits: DataFrame, deduplicate: bool = True) -> DataFrame:
     return prepare_records(recs).checkpoint(eager=True)
 
 
+def classified_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
+    """Distinct, prepared and classified hits, checkpointed.
+
+    Classification runs right after the de-duplication shuffle, spread over
+    all its partitions, and before ids are numbered.
+    """
+    recs = distinct_hits(hits) if deduplicate else hits
+    recs = with_class_labels(with_topic_codes(prepare_records(recs), rules), divisions)
+    return recs.checkpoint(eager=True)
+
+
 def enrich_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
     """Distinct hits with type, codes, labels, project id and child start ids."""
-    recs = with_catalog_ids(prepared_hits(hits, deduplicate))
-    recs = with_topic_codes(recs, rules)
-    return with_class_labels(recs, divisions)
+    return with_catalog_ids(classified_hits(hits, divisions, rules, deduplicate))
 
 
 def _project_columns() -> list[Column]:

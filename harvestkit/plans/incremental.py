@@ -106,7 +106,7 @@ def append_hits(
         ("person_role", "person_start"),
     ):
         maxima[col] = int(current[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    enriched = with_class_labels(with_topic_codes(with_catalog_ids(new, maxima), rules), divisions)
+    enriched = with_catalog_ids(with_class_labels(with_topic_codes(new, rules), divisions), maxima)
     enriched = loadable_rows(enriched).checkpoint(eager=True)
     version = new_version()
     for name, df in catalog_tables(enriched).items():
