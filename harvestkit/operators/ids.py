@@ -40,8 +40,11 @@ def assign_dense_ids(
     each bucket's total (a table with one row per bucket, far smaller than the
     data); a running sum over that small table gives each bucket's offset; the
     offsets join back and a window partitioned by bucket finishes the sum.
-    ``order_cols`` must identify a row.  Without ``bucket_width`` one small
-    job reads the key range and picks it with :func:`bucket_width_for`.
+    ``order_cols`` must identify a row, and the first of them should be
+    roughly dense, like an arrival sequence: the offset table has one row per
+    non-empty bucket, so very sparse keys would make it large.  Without
+    ``bucket_width`` one small job reads the key range and picks it with
+    :func:`bucket_width_for`.
     """
     if bucket_width is None:
         bucket_width = bucket_width_for(df, order_cols[0])
