@@ -102,31 +102,51 @@ def rule_fires(text: Column, terms) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def topic_codes(
-    text: Column,
+def fired_codes(text: Column, rules=TOPIC_RULES) -> Column:
+    """Distinct codes of the rules that fire on ``text``, in rule order.
+
+    This is the only part of the classification that reads the text, so it
+    can be computed once per hit and stored.
+    """
+    return F.array_distinct(
+        F.array_compact(F.array(*[F.when(rule_fires(text, terms), F.lit(code)) for code, terms in rules]))
+    )
+
+
+def codes_from_fired(
+    fired: Column | str,
     ptype: Column | str,
-    rules=TOPIC_RULES,
     research_fallback: str = FALLBACK_RESEARCH_CODE,
     other_fallback: str = FALLBACK_OTHER_CODE,
 ) -> Column:
-    """Struct (primary_code, secondary_code) from the ordered topic rules.
+    """Struct (primary_code, secondary_code) from the fired codes.
 
-    The first two distinct codes of firing rules, in rule order, win.  With no
-    firing rule the code is the research fallback for QDA and QD projects and
-    the other fallback otherwise, and there is no secondary code.
+    The first two fired codes win.  With none the code is the research
+    fallback for QDA and QD projects and the other fallback otherwise, and
+    there is no secondary code.
     """
-    fired = F.array_distinct(
-        F.array_compact(F.array(*[F.when(rule_fires(text, terms), F.lit(code)) for code, terms in rules]))
-    )
+    f = _col(fired)
     fallback = F.when(_col(ptype).isin("QDA_PROJECT", "QD_PROJECT"), F.lit(research_fallback)).otherwise(
         F.lit(other_fallback)
     )
     return F.struct(
-        F.when(F.size(fired) > 0, F.get(fired, 0)).otherwise(fallback).alias("primary_code"),
-        F.get(fired, 1).alias("secondary_code"),
+        F.when(F.size(f) > 0, F.get(f, 0)).otherwise(fallback).alias("primary_code"),
+        F.get(f, 1).alias("secondary_code"),
     )
 
 
+def topic_codes(
+    text: Column,
+    ptype: Column | str,
+    rules=TOPIC_RULES,
+    research_fallback: str = FALLBACK_RESEARCH_CODE,
+    other_fallback: str = FALLBACK_OTHER_CODE,
+) -> Column:
+    """Struct (primary_code, secondary_code) from the ordered topic rules:
+    :func:`codes_from_fired` of :func:`fired_codes`."""
+    return codes_from_fired(fired_codes(text, rules), ptype, research_fallback, other_fallback)
+
+
 def division_labels(divisions: DataFrame) -> DataFrame:
     """(division_code, label) for every division: 'Sec S / Div NN - name'."""
     return divisions.select(

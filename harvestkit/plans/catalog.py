@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from harvestkit.functions.classify import (
     class_label,
+    codes_from_fired,
+    fired_codes,
     division_labels,
     file_class,
     file_type,
     project_type,
-    topic_codes,
     topic_text,
 )
 from harvestkit.functions.text import clean_keywords, project_slug
@@ -51,22 +52,33 @@ def prepare_records(records: DataFrame) -> DataFrame:
     )
 
 
-def with_topic_codes(records: DataFrame, rules=TOPIC_RULES) -> DataFrame:
-    """Add primary_code and secondary_code from the ordered topic rules.
+def with_fired_codes(records: DataFrame, rules=TOPIC_RULES) -> DataFrame:
+    """Add ``fired``: the distinct codes of the topic rules that fire on the
+    record's text (title, description, cleaned ``keywords``)."""
+    return records.withColumn("_text", topic_text("title", "description", "keywords")).withColumn(
+        "fired", fired_codes(F.col("_text"), rules)
+    ).drop("_text")
 
-    ``records`` must carry ``keywords`` and ``type`` (see :func:`prepare_records`).
-    The rule evaluation is materialised in one column so it runs once per row.
-    """
+
+def with_codes_from_fired(records: DataFrame) -> DataFrame:
+    """Add primary_code and secondary_code from ``fired`` and ``type``."""
     return (
-        records.withColumn("_text", topic_text("title", "description", "keywords"))
-        .withColumn("_codes", topic_codes(F.col("_text"), F.col("type"), rules))
-        .drop("_text")
+        records.withColumn("_codes", codes_from_fired("fired", "type"))
         .withColumn("primary_code", F.col("_codes.primary_code"))
         .withColumn("secondary_code", F.col("_codes.secondary_code"))
         .drop("_codes")
     )
 
 
+def with_topic_codes(records: DataFrame, rules=TOPIC_RULES) -> DataFrame:
+    """Add primary_code and secondary_code from the ordered topic rules.
+
+    ``records`` must carry ``keywords`` and ``type`` (see :func:`prepare_records`).
+    The rule evaluation is materialised in one column so it runs once per row.
+    """
+    return with_codes_from_fired(with_fired_codes(records, rules)).drop("fired")
+
+
 def with_class_labels(records: DataFrame, divisions: DataFrame) -> DataFrame:
     """Add primary_class and secondary_class labels through the division lookup."""
     labels = broadcast_if_small(division_labels(divisions))
@@ -246,6 +258,22 @@ def catalog_tables(enriched: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def build_catalog_from_fired(records: DataFrame, divisions: DataFrame) -> dict[str, DataFrame]:
+    """The five catalog tables from records whose rule results are stored.
+
+    ``records`` carry the record columns plus ``keywords`` (cleaned) and
+    ``fired`` (see :func:`with_fired_codes`); only the type, the code choice,
+    the labels and the ids are derived here, so no text is searched again.
+    """
+    recs = (
+        records.withColumn("file_names", F.coalesce("file_names", _empty_strings()))
+        .withColumn("creators", F.coalesce("creators", _empty_creators()))
+        .withColumn("type", project_type("file_names"))
+    )
+    recs = with_class_labels(with_codes_from_fired(recs), divisions).checkpoint(eager=True)
+    return catalog_tables(loadable_rows(with_catalog_ids(recs)).checkpoint(eager=True))
+
+
 def build_catalog(
     hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True
 ) -> dict[str, DataFrame]:

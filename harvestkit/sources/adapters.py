@@ -119,41 +119,64 @@ def _listing_docs(listings: DataFrame) -> DataFrame:
     return listings.select("repository_name", "listing_key", parsed_body("body").alias("ldoc"))
 
 
-def dataverse_files(listings: DataFrame) -> DataFrame:
-    """(repository_name, listing_key, names) from Dataverse dataset listings."""
-    files = F.try_variant_get("ldoc", "$.data.latestVersion.files", "array<variant>")
-    names = F.filter(
+def dataverse_listed_names(doc: Column) -> Column:
+    """Non-empty ``data.latestVersion.files[].dataFile.filename`` values."""
+    files = F.try_variant_get(doc, "$.data.latestVersion.files", "array<variant>")
+    return F.filter(
         F.transform(F.coalesce(files, F.array().cast("array<variant>")), lambda f: v_string(f, "$.dataFile.filename", "")),
         lambda n: n != "",
     )
-    return _listing_docs(listings).select("repository_name", "listing_key", names.alias("listed"))
 
 
-def github_files(listings: DataFrame) -> DataFrame:
-    """(repository_name, listing_key, names) of entries of type 'file' in
-    GitHub contents listings; a body that is not an array lists nothing."""
-    entries = F.try_variant_get("ldoc", "$", "array<variant>")
+def github_listed_names(doc: Column) -> Column:
+    """Names of entries of type 'file' in a contents listing; a body that is
+    not an array lists nothing."""
+    entries = F.try_variant_get(doc, "$", "array<variant>")
     files = F.filter(
         F.coalesce(entries, F.array().cast("array<variant>")), lambda e: v_string(e, "$.type", "") == "file"
     )
-    names = F.filter(F.transform(files, lambda e: v_string(e, "$.name", None)), lambda n: n.isNotNull())
-    return _listing_docs(listings).select("repository_name", "listing_key", names.alias("listed"))
+    return F.filter(F.transform(files, lambda e: v_string(e, "$.name", None)), lambda n: n.isNotNull())
+
+
+def listed_names(dialect: Column, doc: Column) -> Column:
+    """File names of a listing body in the given dialect."""
+    return F.when(dialect == "dataverse", dataverse_listed_names(doc)).when(
+        dialect == "github", github_listed_names(doc)
+    )
+
 
+def dataverse_files(listings: DataFrame) -> DataFrame:
+    """(repository_name, listing_key, listed) from Dataverse dataset listings."""
+    return _listing_docs(listings).select("repository_name", "listing_key", dataverse_listed_names(F.col("ldoc")).alias("listed"))
 
-def _attach(hits: DataFrame, listed: DataFrame, key: Column) -> DataFrame:
-    """Left-join listed file names on (repository_name, key).
 
-    Many hits may point at one listing (a dataset found by many searches);
-    adaptive execution splits such a skewed key across tasks.
+def github_files(listings: DataFrame) -> DataFrame:
+    """(repository_name, listing_key, listed) from GitHub contents listings."""
+    return _listing_docs(listings).select("repository_name", "listing_key", github_listed_names(F.col("ldoc")).alias("listed"))
+
+
+def attach_listed_files(base: DataFrame, listed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Give each base record the names of its listing, or its fallback names.
+
+    ``base`` carries ``listing_key`` (null when it has none) and
+    ``fallback_files``; ``listed`` has (repository_name, listing_key, listed).
+    The left join keeps every record.  Many records may point at one listing
+    (a dataset found by many searches); adaptive execution splits such a
+    skewed key across tasks.  Returns the record columns, ``files_listed``
+    and any ``keep`` columns.
     """
-    h = hits.withColumn("_key", key)
-    l = listed.withColumnRenamed("listing_key", "_key")
-    return h.join(l, ["repository_name", "_key"], "left").drop("_key")
+    joined = base.join(listed, ["repository_name", "listing_key"], "left")
+    has = F.coalesce(F.size("listed"), F.lit(0)) > 0
+    return (
+        joined.withColumn("files_listed", has)
+        .withColumn("file_names", F.when(has, F.col("listed")).otherwise(F.col("fallback_files")))
+        .select(*RECORD_COLS, "files_listed", *(keep or []))
+    )
 
 
-def dataverse_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Dataverse records plus ``files_listed`` (names came from a listing)."""
-    listings = latest_listings(triaged) if listings is None else listings
+def dataverse_base(triaged: DataFrame) -> DataFrame:
+    """Dataverse records before file attachment, with ``listing_key`` (the
+    global id, null when empty) and ``fallback_files``."""
     hits = _hits(triaged, "dataverse", "$.data.items")
     it = F.col("h")
     authors = F.try_variant_get(it, "$.authors", "array<variant>")
@@ -166,24 +189,28 @@ def dataverse_hits(triaged: DataFrame, listings: DataFrame | None = None) -> Dat
     )
     lic_kind = _kind(_v(it, "$.license"))
     lic = v_string(it, "$.license", DEFAULT_LICENSE)
-    base = hits.select(
+    doi = v_string(it, "$.global_id", "")
+    return hits.select(
         *RESPONSE_COLS,
         "hit_pos",
         v_string(it, "$.name", "Untitled").alias("title"),
         v_string(it, "$.description", "").alias("description"),
         v_string(it, "$.url", "", null_stays_null=True).alias("project_url"),
-        v_string(it, "$.global_id", "").alias("doi"),
+        doi.alias("doi"),
         F.substring(v_string(it, "$.published_at", ""), 1, 10).alias("upload_date"),
         F.lit("en").alias("language"),
         F.when(lic_kind == "VOID", F.lit("unknown")).when(lic == "", F.lit("unknown")).otherwise(lic).alias("license"),
         F.coalesce(F.array_join(v_string_list(it, "$.subjects"), ", "), F.lit("")).alias("keywords_raw"),
         F.array(F.struct(name.alias("name"), F.lit("AUTHOR").alias("role"))).alias("creators"),
+        F.when(doi != "", doi).alias("listing_key"),
+        F.array(F.lit("dataset.zip")).alias("fallback_files"),
     )
-    joined = _attach(base, dataverse_files(listings), F.when(F.col("doi") != "", F.col("doi")))
-    listed = F.coalesce(F.size("listed"), F.lit(0)) > 0
-    return joined.withColumn("files_listed", listed).withColumn(
-        "file_names", F.when(listed, F.col("listed")).otherwise(F.array(F.lit("dataset.zip")))
-    ).select(*RECORD_COLS, "files_listed")
+
+
+def dataverse_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """Dataverse records plus ``files_listed`` (names came from a listing)."""
+    listings = latest_listings(triaged) if listings is None else listings
+    return attach_listed_files(dataverse_base(triaged), dataverse_files(listings))
 
 
 def guessed_files(title: Column, description: Column, exts=GUESSED_FILE_EXTENSIONS) -> Column:
@@ -196,9 +223,9 @@ def guessed_files(title: Column, description: Column, exts=GUESSED_FILE_EXTENSIO
     return out
 
 
-def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """GitHub records plus ``files_listed`` (names came from a listing)."""
-    listings = latest_listings(triaged) if listings is None else listings
+def github_base(triaged: DataFrame) -> DataFrame:
+    """GitHub records before file attachment, with ``listing_key``
+    (owner/name) and ``fallback_files`` (guessed from the text)."""
     hits = _hits(triaged, "github", "$.items")
     it = F.col("h")
     spdx = v_string(it, "$.license.spdx_id", "")
@@ -206,11 +233,13 @@ def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFr
     topics = v_string_list(it, "$.topics")
     login = v_string(it, "$.owner.login", "Unknown", null_stays_null=True)
     login_for_key = v_string(it, "$.owner.login", "")
-    base = hits.select(
+    title = v_string(it, "$.name", "")
+    description = v_string(it, "$.description", "")
+    return hits.select(
         *RESPONSE_COLS,
         "hit_pos",
-        v_string(it, "$.name", "").alias("title"),
-        v_string(it, "$.description", "").alias("description"),
+        title.alias("title"),
+        description.alias("description"),
         v_string(it, "$.html_url", "", null_stays_null=True).alias("project_url"),
         F.lit("").alias("doi"),
         F.substring(v_string(it, "$.updated_at", ""), 1, 10).alias("upload_date"),
@@ -220,13 +249,15 @@ def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFr
         .otherwise(F.col("query_string"))
         .alias("keywords_raw"),
         F.array(F.struct(login.alias("name"), F.lit("AUTHOR").alias("role"))).alias("creators"),
-        F.concat(login_for_key, F.lit("/"), v_string(it, "$.name", "")).alias("_gh_key"),
+        F.concat(login_for_key, F.lit("/"), title).alias("listing_key"),
+        guessed_files(title, description).alias("fallback_files"),
     )
-    joined = _attach(base, github_files(listings), F.col("_gh_key")).drop("_gh_key")
-    listed = F.coalesce(F.size("listed"), F.lit(0)) > 0
-    return joined.withColumn("files_listed", listed).withColumn(
-        "file_names", F.when(listed, F.col("listed")).otherwise(guessed_files(F.col("title"), F.col("description")))
-    ).select(*RECORD_COLS, "files_listed")
+
+
+def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
+    """GitHub records plus ``files_listed`` (names came from a listing)."""
+    listings = latest_listings(triaged) if listings is None else listings
+    return attach_listed_files(github_base(triaged), github_files(listings))
 
 
 def dataverse_records(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:

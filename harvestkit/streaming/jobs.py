@@ -13,14 +13,25 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from harvestkit.plans.harvest import harvest_catalog
+from harvestkit.functions.text import clean_keywords
+from harvestkit.plans.catalog import build_catalog_from_fired, with_fired_codes
+from harvestkit.schemas import RECORDS
 from harvestkit.session import ship_by_value
-from harvestkit.sources.adapters import hits_per_response
+from harvestkit.sources.adapters import (
+    attach_listed_files,
+    dataverse_base,
+    github_base,
+    hits_per_response,
+    listed_names,
+    zenodo_records,
+)
 from harvestkit.sources.catalog_io import write_catalog
 from harvestkit.sources.responses import triage_responses
 from harvestkit.streaming.common import batch_sink, latest_per_key, run_available, write_batch
+from harvestkit.taxonomy import TOPIC_RULES
 
 
 # -- harvest counters --------------------------------------------------------
@@ -185,6 +196,28 @@ def first_sightings_result(spark: SparkSession, alerts: str) -> DataFrame:
 # -- the harvest as a stream ---------------------------------------------------
 
 
+def classified_base_records(triaged: DataFrame, rules=TOPIC_RULES) -> DataFrame:
+    """Search hits of all three dialects before file attachment, with
+    ``listing_key``, ``fallback_files``, cleaned ``keywords`` and ``fired``
+    (the text-only rule results)."""
+    zen = (
+        zenodo_records(triaged)
+        .withColumn("listing_key", F.lit(None).cast("string"))
+        .withColumn("fallback_files", F.col("file_names"))
+        .drop("file_names")
+    )
+    base = zen.unionByName(dataverse_base(triaged)).unionByName(github_base(triaged))
+    return with_fired_codes(base.withColumn("keywords", clean_keywords("keywords_raw")), rules)
+
+
+def listing_rows(triaged: DataFrame) -> DataFrame:
+    """Usable listings with their parsed file names."""
+    ok = triaged.filter((F.col("kind") == "listing") & (F.col("outcome") == "ok"))
+    return ok.select(
+        "repository_name", "listing_key", "fetched_at", "response_seq", listed_names(F.col("dialect"), F.col("doc")).alias("listed")
+    )
+
+
 def harvest_stream(
     responses: DataFrame,
     store: str,
@@ -195,17 +228,21 @@ def harvest_stream(
 ) -> None:
     """Ingest responses as they arrive.
 
-    Each micro-batch is triaged once; all its responses go to the response
-    store and the non-ok ones also to the quarantine, both written
-    idempotently per batch.  With ``catalog_root`` and ``refresh_every`` = n,
-    a refreshed catalog version is published after every n-th batch.
+    Each micro-batch is parsed and triaged once.  All its responses go to the
+    response store, the non-ok ones also to the quarantine, its search hits
+    (flattened, with their rule results) to the hit store and its usable
+    listings (parsed to file names) to the listing store; every write is
+    idempotent per batch.  With ``catalog_root`` and ``refresh_every`` = n, a
+    refreshed catalog version is published after every n-th batch.
     """
-    triaged = triage_responses(responses).drop("doc")
+    triaged = triage_responses(responses)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        write_batch(batch, batch_id, f"{store}/responses")
-        write_batch(batch.filter(F.col("outcome") != "ok"), batch_id, f"{store}/quarantine")
+        write_batch(batch.drop("doc"), batch_id, f"{store}/responses")
+        write_batch(batch.filter(F.col("outcome") != "ok").drop("doc"), batch_id, f"{store}/quarantine")
+        write_batch(classified_base_records(batch), batch_id, f"{store}/hits")
+        write_batch(listing_rows(batch), batch_id, f"{store}/listings")
         batch.unpersist()
         if catalog_root and refresh_every and (batch_id + 1) % refresh_every == 0:
             write_catalog(harvest_stream_catalog(batch.sparkSession, store, divisions), catalog_root)
@@ -213,19 +250,48 @@ def harvest_stream(
     run_available(triaged.writeStream.foreachBatch(sink), checkpoint)
 
 
+def _hit_store_schema() -> T.StructType:
+    fields = [f for f in RECORDS.fields if f.name != "file_names"]
+    fields += [
+        T.StructField("listing_key", T.StringType()),
+        T.StructField("fallback_files", T.ArrayType(T.StringType())),
+        T.StructField("keywords", T.ArrayType(T.StringType())),
+        T.StructField("fired", T.ArrayType(T.StringType())),
+        T.StructField("batch_id", T.LongType()),
+    ]
+    return T.StructType(fields)
+
+
+LISTING_STORE = T.StructType(
+    [
+        T.StructField("repository_name", T.StringType()),
+        T.StructField("listing_key", T.StringType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("response_seq", T.LongType()),
+        T.StructField("listed", T.ArrayType(T.StringType())),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+
+
 def harvest_stream_catalog(spark: SparkSession, store: str, divisions: DataFrame) -> dict[str, DataFrame]:
     """The catalog over every response that has arrived so far.
 
-    Ids are dense over everything that arrived, so a late response can shift
-    later ids; the tables are therefore derived from the stored responses
-    (each response_seq once) rather than patched, and a newer listing changes
-    its hits' files, type and classes on the next refresh.
+    Hits were flattened and their rules evaluated on arrival.  A refresh
+    picks the latest usable listing per (site, key), attaches file names,
+    derives type and codes from the stored rule results and numbers the ids
+    (dense over everything that arrived, so a late response can shift later
+    ids).  A newer listing changes its hits' files, type and classes here.
     """
-    from harvestkit.schemas import RESPONSES
-
-    stored = spark.read.parquet(f"{store}/responses")
-    arrived = stored.dropDuplicates(["response_seq"]).select(*RESPONSES.fieldNames())
-    return harvest_catalog(arrived, divisions)
+    hits = spark.read.schema(_hit_store_schema()).parquet(f"{store}/hits").drop("batch_id")
+    listed = (
+        spark.read.schema(LISTING_STORE).parquet(f"{store}/listings")
+        .groupBy("repository_name", "listing_key")
+        .agg(F.max(F.struct("fetched_at", "response_seq", "listed")).alias("l"))
+        .select("repository_name", "listing_key", F.col("l.listed").alias("listed"))
+    )
+    records = attach_listed_files(hits, listed, keep=["keywords", "fired"])
+    return build_catalog_from_fired(records, divisions)
 
 
 def stream_quarantine(spark: SparkSession, store: str) -> DataFrame:
