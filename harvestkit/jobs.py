@@ -137,16 +137,11 @@ def repository_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classification_sheet(spark: SparkSession, base: str) -> DataFrame:
-    """The classification sheet over the stored catalog, exported as delimited
-    text to a fresh run folder and read back from it."""
-    from harvestkit.sources.catalog_io import read_delimited
-    from pyspark.sql import types as T
-
+    """The classification sheet over the stored catalog: exported as delimited
+    text to a fresh run folder, and returned in reading order."""
     sheet = reports.classification_sheet(_t(spark, base, "projects"), _t(spark, base, "project_files"))
-    out = new_work_dir(spark, "classification_sheet")
-    catalog_io.export_delimited(sheet, out)
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in sheet.schema.fields])
-    return read_delimited(spark, out, schema)
+    catalog_io.export_delimited(sheet, new_work_dir(spark, "classification_sheet"))
+    return sheet
 
 
 def repository_report(spark: SparkSession, base: str) -> DataFrame:
