@@ -63,12 +63,10 @@ def dataset_clusters(hits: DataFrame) -> DataFrame:
     by_url = d.filter(F.col("project_url").isNotNull() & (F.col("project_url") != "")).select(
         node.alias("node"), F.concat(F.lit("url:"), "project_url").alias("group")
     )
-    # Hits without any link still need a row: they form their own group.
-    alone = d.select(
-        node.alias("node"), F.concat(F.lit("hit:"), F.col("response_seq").cast("string"), F.lit("/"),
-                                     F.col("hit_pos").cast("string")).alias("group")
-    )
-    comp = membership_components(by_doi.unionByName(by_url).unionByName(alone))
+    comp = membership_components(by_doi.unionByName(by_url))
+    # Hits with neither a DOI nor a URL are in no group: each is its own cluster.
+    nodes = d.select(node.alias("node"))
+    comp = nodes.join(comp, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comp.join(sizes, "component").select(
         F.col("node.response_seq").alias("response_seq"),
