@@ -132,3 +132,27 @@ def test_sample_per_group(spark):
         sizes[r.cls] = sizes.get(r.cls, 0) + 1
     assert sizes == {"big": 25, "small0": 25, "small1": 25}
     assert len({r.id for r in a}) == len(a)
+
+
+def test_cooccurring_pairs_with_heavy_groups(spark):
+    rng = random.Random(9)
+    items = [f"k{i:02d}" for i in range(30)]
+    rows = []
+    for g in range(40):
+        size = 12 if g < 4 else rng.randrange(1, 5)
+        rows += [(g, x) for x in rng.sample(items, size)]
+    rows += [(1, "k00"), (None, "k01"), (2, None)]
+    df = spark.createDataFrame(rows, "g int, i string")
+    groups = {}
+    for g, x in rows:
+        if g is not None and x is not None:
+            groups.setdefault(g, set()).add(x)
+    for threshold in (1, 2, 3):
+        want = {}
+        for members in groups.values():
+            for a, b in itertools.combinations(sorted(members), 2):
+                want[(a, b)] = want.get((a, b), 0) + 1
+        want = {k: v for k, v in want.items() if v >= threshold}
+        got = {(r.item_a, r.item_b): r.n_groups
+               for r in cooccurring_pairs(df, "i", "g", threshold, heavy_items=6).collect()}
+        assert got == want, threshold
