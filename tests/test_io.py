@@ -39,3 +39,12 @@ def test_versions_publish_atomically(spark, scratch_dir):
     second = write_tables({"t": spark.range(7)}, root)
     assert latest_version(spark, root) == second
     assert spark.read.parquet(f"{latest_version(spark, root)}/t").count() == 7
+
+
+def test_responses_read_from_json_lines(spark, sf001, scratch_dir):
+    parquet = read_responses(spark, f"{sf001}/responses.parquet")
+    # Spark's JSON writer keeps milliseconds unless told otherwise.
+    parquet.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{scratch_dir}/responses_json")
+    back = read_responses(spark, f"{scratch_dir}/responses_json", fmt="json")
+    assert back.schema == RESPONSES
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, parquet.collect()))
