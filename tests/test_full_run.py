@@ -31,3 +31,18 @@ def test_full_run_outputs(spark, sf001):
     assert sections == {"summary", "overview", "top_classes", "findings"}
     published = glob.glob(f"{run}/harvest/v*/harvest_counts")
     assert published and spark.read.parquet(published[0]).filter("level = 'all'").first().records == total
+
+
+def test_report_and_review_tables_are_written(spark, odd):
+    from harvestkit.session import shared_dir
+
+    findings = jobs.repository_report(spark, odd).collect()
+    run = sorted(glob.glob(f"{shared_dir(spark)}/repository_report/run-*"))[-1]
+    sections = {p.rsplit("/", 1)[1] for p in glob.glob(f"{run}/v*/*")}
+    assert sections == {"summary", "overview", "top_classes", "findings"}
+    assert len(findings) == spark.read.parquet(glob.glob(f"{run}/v*/findings")[0]).count()
+
+    checks = jobs.record_checks(spark, odd)
+    flagged = checks.filter("no_title OR no_url OR bad_date OR no_files OR long_text OR copies > 1").count()
+    review = sorted(glob.glob(f"{shared_dir(spark)}/record_review/run-*"))[-1]
+    assert spark.read.parquet(review).count() == flagged > 0
