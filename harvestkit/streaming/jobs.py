@@ -8,18 +8,13 @@ checkpoint continues where it stopped.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from harvestkit.functions.text import clean_keywords
 from harvestkit.plans.catalog import build_catalog_from_fired, with_fired_codes
 from harvestkit.schemas import RECORDS
-from harvestkit.session import ship_by_value
 from harvestkit.sources.adapters import (
     attach_listed_files,
     dataverse_base,
@@ -123,72 +118,60 @@ def blocked_source_result(spark: SparkSession, out: str, min_blocked: int = 2) -
 
 # -- first sightings -----------------------------------------------------------
 
-SIGHTING_SCHEMA = "repository_name string, project_url string, response_seq long, hit_pos int, fetched_us long, title string, kind string"
-SIGHTING_STATE = "fetched_us long, response_seq long, hit_pos int, title string"
-
-
-def _first_sighting(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per dataset: emit a sighting when it is new or older than the one emitted."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["fetched_us", "response_seq", "hit_pos"], kind="stable")
-        row = pdf.iloc[0]
-        cand = (int(row["fetched_us"]), int(row["response_seq"]), int(row["hit_pos"]), row["title"])
-        if best is None or cand[:3] < best[:3]:
-            best = cand
-    if best is None:
-        return
-    kind = "first"
-    if state.exists:
-        old = state.get
-        if (old[0], old[1], old[2]) <= best[:3]:
-            return
-        kind = "correction"
-    state.update(best)
-    yield pd.DataFrame(
-        [[key[0], key[1], best[1], best[2], best[0], best[3], kind]],
-        columns=["repository_name", "project_url", "response_seq", "hit_pos", "fetched_us", "title", "kind"],
-    )
-
 
 def first_sightings_stream(hits: DataFrame, alerts: str, checkpoint: str) -> None:
     """Alert once per dataset on its first sighting, and again only when a
     late, older sighting replaces it.
 
-    The state is one row per dataset.  A dataset's rows of one micro-batch are
-    handed to the Python function as a stream of Arrow batches, never as one
-    list, so a dataset found by every search costs a scan, not its size in
-    memory.
+    A streaming aggregation keeps, per dataset, the earliest sighting
+    (fetched_at, then response_seq, hit_pos) together with the processing
+    time of the micro-batch it arrived in, and the first and last batch times
+    the dataset was seen (``current_timestamp`` is fixed per micro-batch).
+    The earliest sighting came in with the current batch exactly when its
+    batch time equals the last-seen time; it is a first alert when the
+    dataset was never seen before, else a correction.  All of it is partial
+    aggregation, so a dataset found by every search costs one state row and
+    one row per task, not one call per row.
     """
-    import sys
-
-    ship_by_value(sys.modules[__name__])
     rows = hits.filter(F.col("project_url").isNotNull() & (F.col("project_url") != "")).select(
         "repository_name",
         "project_url",
-        "response_seq",
-        "hit_pos",
-        F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched_us"),
-        "title",
+        F.struct(
+            "fetched_at", "response_seq", "hit_pos", "title", F.current_timestamp().alias("batch_time")
+        ).alias("sighting"),
+        F.current_timestamp().alias("batch_time"),
     )
-    found = rows.groupBy("repository_name", "project_url").applyInPandasWithState(
-        _first_sighting, SIGHTING_SCHEMA, SIGHTING_STATE, "append", GroupStateTimeout.NoTimeout
+    state = rows.groupBy("repository_name", "project_url").agg(
+        F.min("sighting").alias("best"),
+        F.min("batch_time").alias("first_seen"),
+        F.max("batch_time").alias("last_seen"),
     )
-    run_available(found.writeStream.outputMode("append").foreachBatch(batch_sink(alerts)), checkpoint)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.filter(F.col("best.batch_time") == F.col("last_seen")).select(
+            "repository_name",
+            "project_url",
+            F.col("best.response_seq").alias("response_seq"),
+            F.col("best.hit_pos").alias("hit_pos"),
+            F.col("best.fetched_at").alias("fetched_at"),
+            F.col("best.title").alias("title"),
+            F.when(F.col("first_seen") == F.col("last_seen"), "first").otherwise("correction").alias("kind"),
+        )
+        write_batch(changed, batch_id, alerts)
+
+    run_available(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
 
 
 def first_sightings_result(spark: SparkSession, alerts: str) -> DataFrame:
     """Each dataset's earliest sighting among the emitted alerts."""
     log = spark.read.parquet(alerts)
-    best = F.min(F.struct("fetched_us", "response_seq", "hit_pos", "title")).alias("b")
+    best = F.min(F.struct("fetched_at", "response_seq", "hit_pos", "title")).alias("b")
     return log.groupBy("repository_name", "project_url").agg(best).select(
         "repository_name",
         "project_url",
         F.col("b.response_seq").alias("response_seq"),
         F.col("b.hit_pos").alias("hit_pos"),
-        F.timestamp_micros("b.fetched_us").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("b.fetched_at").alias("fetched_at"),
         F.col("b.title").alias("title"),
     )
 

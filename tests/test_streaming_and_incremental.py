@@ -61,6 +61,10 @@ def test_daily_counts_and_first_sightings_stream(spark, sf001, scratch_dir):
     assert _rows(first, cols) == _rows(best, cols)
     alerts = spark.read.parquet(f"{scratch_dir}/alerts")
     assert alerts.filter("kind = 'first'").groupBy("repository_name", "project_url").count().filter("count > 1").count() == 0
+    # Older sightings arrive in later batches here, so corrections must appear,
+    # and every dataset has exactly one first alert.
+    assert alerts.filter("kind = 'correction'").count() > 0
+    assert alerts.filter("kind = 'first'").count() == best.count()
 
 
 def test_harvest_counts_stream_restarts_without_double_counting(spark, sf001, scratch_dir):
