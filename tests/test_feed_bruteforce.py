@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+
+from harvestkit.sources.tables import read_table
 import pytest
 
 from harvestkit import jobs
@@ -173,3 +175,16 @@ def test_latest_dataset_versions(spark, folder):
     got = {(r.repository_name, r.project_url): (r.response_seq, r.hit_pos, r.title, r.n_fetches)
            for r in jobs.latest_dataset_versions(spark, folder).collect()}
     assert got == {k: (v[1]["response_seq"], v[1]["hit_pos"], v[1]["title"], n[k]) for k, v in best.items()}
+
+
+def test_top_classes_with_small_k(spark, folder):
+    from harvestkit.plans.reports import top_classes
+
+    projects = read_table(spark, folder, "projects")
+    counts = Counter((r["repository_id"], r["primary_class"]) for r in pq.read_table(f"{folder}/projects.parquet").to_pylist())
+    want = []
+    for rid in sorted({k[0] for k in counts}):
+        ranked = sorted(((c, n) for (r, c), n in counts.items() if r == rid), key=lambda x: (-x[1], x[0].encode("utf-8")))
+        want += [(rid, i + 1, c[:98], n) for i, (c, n) in enumerate(ranked[:2])]
+    got = sorted((r.repository_id, r.rank, r.label, r.n) for r in top_classes(projects, k=2).collect())
+    assert got == sorted(want)
