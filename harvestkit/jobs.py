@@ -472,3 +472,13 @@ def description_topics(spark: SparkSession, base: str) -> DataFrame:
     assignments, topics = learning.description_topics(_t(spark, base, "projects"))
     topics.write.parquet(f"{new_work_dir(spark, 'description_topics')}/topics")
     return assignments
+
+
+def classifier_holdout_report(spark: SparkSession, base: str) -> DataFrame:
+    """Train the division classifier and report, on the held-out reviewed
+    datasets, its accuracy and that of the keyword rules."""
+    from harvestkit.plans import learning
+
+    hits = _hits(spark, base)
+    model, data = learning.train_division_classifier(hits, _t(spark, base, "reviewed_classes"))
+    return learning.holdout_accuracy(model, data, hits)
