@@ -3,8 +3,9 @@
 Every position where a window of :data:`SPAN` bytes starts is covered without
 listing all positions.  A window picks an anchor, the position of the least
 hash near its start, so equal windows pick the same one.  Neighbouring windows
-with one anchor form a run.  Runs are compared as a whole, and only runs that
-agree around the anchor but not throughout are compared window by window.
+with one anchor form a run.  Runs are compared as a whole.  Those that agree
+around the anchor but not throughout are cut into blocks, which are compared in
+the same way, and only blocks that agree in part are compared window by window.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ SPAN = 400
 # from it to the end of its last window are common to all equal windows.
 REACH = 256
 GRAM = 16
+BLOCK = 32
 CHUNK_BYTES = 1 << 21
 PLACE = np.uint64((1 << 24) - 1)
 
@@ -39,26 +41,41 @@ def _mix(a: np.ndarray, b: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def window_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the :data:`GRAM`, 144 and :data:`SPAN` bytes from each position on."""
+def window_hashes(data: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hashes from each position on, over as many bytes as a gram, as all windows of a
+    run share, as all windows of a block share, and as a window has."""
     level, size, kept = BYTES[data], 1, {}
     for k in range(8):
         level = _mix(level[:-size], level[size:], k)
         size *= 2
         kept[size] = level if size in (GRAM, 128, 256) else None
     common = _mix(kept[128][:-GRAM], kept[128][GRAM:], 9)
-    return kept[GRAM], common, _mix(kept[256][: 256 - SPAN], kept[256][SPAN - 256 :], 11)
+    block, span = SPAN - BLOCK + 1 - 256, SPAN - 256
+    return (
+        kept[GRAM],
+        common,
+        _mix(kept[256][:-block], kept[256][block:], 10),
+        _mix(kept[256][:-span], kept[256][span:], 11),
+    )
+
+
+def _whole(span: np.ndarray, first: np.ndarray, last: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Hash of all windows from first to last and of how they lie around what they share."""
+    form = ((shared - first + REACH) * SPAN + last - first).astype(np.uint64)
+    return _mix(_mix(span[first], span[last], 0), form, 2).view(np.int64)
 
 
 def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Owner, first and last window start, and hashes of each run of the texts.
+    """Owner, place, and two hashes of each run of the texts.
 
-    The first hash covers what all equal windows share, the second the whole run.
+    The place holds the run's first window start, how far its last one and its
+    anchor lie behind it.  The first hash covers what all equal windows share,
+    the second the whole run.
     """
     sizes = np.array([len(t) for t in texts])
     begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
     data = np.frombuffer(b"".join(texts) + bytes(SPAN + REACH), np.uint8)
-    gram, common, span = window_hashes(data)
+    gram, common, _, span = window_hashes(data)
     n = int(sizes.sum())
     least = (gram & ~PLACE) | np.arange(len(gram), dtype=np.uint64)
     width = 1
@@ -69,15 +86,13 @@ def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     owner = np.repeat(np.arange(len(texts)), sizes)
     starts = np.flatnonzero(np.arange(n) + SPAN <= (begins + sizes)[owner])
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
     new = np.append(True, (np.diff(starts) > 1) | (np.diff(anchor[starts]) != 0) | (np.diff(owner[starts]) != 0))
     first = starts[new]
     last = starts[np.append(np.flatnonzero(new)[1:] - 1, len(starts) - 1)]
-    at = anchor[first]
-    form = ((at - first) * SPAN + last - first).astype(np.uint64)
-    whole = _mix(_mix(span[first], span[last], 0), form, 2)
-    who = owner[first]
-    return who, first - begins[who], last - begins[who], common[at].view(np.int64), whole.view(np.int64)
+    at, who = anchor[first], owner[first]
+    place = (first - begins[who]) * (1 << 16) + (last - first) * (1 << 8) + at - first
+    return who, place, common[at].view(np.int64), _whole(span, first, last, at)
 
 
 def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
@@ -95,27 +110,35 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
         texts, docs = b["data"].tolist(), b["doc"].to_numpy()
         for low, high in _chunks(texts):
-            who, first, last, common, whole = runs_of(texts[low:high])
-            yield pd.DataFrame(
-                {"doc": docs[low:high][who], "first": first, "last": last, "common": common, "whole": whole}
-            )
+            who, place, common, whole = runs_of(texts[low:high])
+            yield pd.DataFrame({"doc": docs[low:high][who], "place": place, "common": common, "whole": whole})
 
 
-def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every window of the asked runs of each text, as its hash."""
+def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The asked runs of each text in blocks, with the hash of every window."""
     for b in batches:
         for doc, data, asked in zip(b["doc"], b["data"], b["asked"]):
-            span = window_hashes(np.frombuffer(data + bytes(SPAN), np.uint8))[2].view(np.int64)
-            firsts, lasts = np.array([(r["first"], r["last"]) for r in asked]).T
-            sizes = lasts - firsts + 1
-            at = np.repeat(firsts - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
+            _, _, common, span = window_hashes(np.frombuffer(data + bytes(SPAN + REACH), np.uint8))
+            place, often = np.array([(r["place"], r["often"]) for r in asked], np.int64).T
+            first = place >> 16
+            last, anchor = first + (place >> 8) % 256, first + place % 256
+            # Blocks are counted from the anchor, so equal windows lie in equal blocks.
+            low, high = (anchor - last) // BLOCK, (anchor - first) // BLOCK
+            sizes = high - low + 1
+            run = np.repeat(np.arange(len(place)), sizes)
+            nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[run]
+            shared = anchor[run] - nth * BLOCK
+            first, last = np.maximum(first[run], shared - BLOCK + 1), np.minimum(last[run], shared)
+            signed = span.view(np.int64)
             yield pd.DataFrame(
                 {
                     "doc": doc,
-                    "at": at,
-                    "common": np.repeat([r["common"] for r in asked], sizes),
-                    "times": np.repeat([r["times"] for r in asked], sizes),
-                    "span": span[at],
+                    "first": first,
+                    "last": last,
+                    "common": common[shared].view(np.int64),
+                    "whole": _whole(span, first, last, shared),
+                    "often": often[run] > 0,
+                    "spans": pd.Series([signed[a : z + 1] for a, z in zip(first, last)], dtype=object),
                 }
             )
 
@@ -144,29 +167,42 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
 
     ``texts`` has the columns doc, a key of the text's content, and data, its bytes.
     """
-    runs = texts.mapInPandas(_runs, "doc bigint, first int, last int, common bigint, whole bigint").checkpoint()
+    runs = texts.mapInPandas(_runs, "doc bigint, place bigint, common bigint, whole bigint").checkpoint()
     shared = runs.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
-    runs = runs.join(shared, "common").checkpoint()
-    # Whole runs by how often they occur; one of each stands for its copies.
-    forms = runs.groupBy("common", "whole").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct("doc", "first", "last")).alias("run")
+    runs = runs.join(shared, "common", "left_semi").checkpoint()
+    # One of each kind of run stands for its copies.
+    kinds = runs.groupBy("common", "whole").agg(
+        (F.count(F.lit(1)) > 1).alias("often"), F.min(F.struct("doc", "place")).alias("run")
     )
-    forms = forms.checkpoint()
-    often = forms.filter("times > 1").select("common", "whole")
-    everywhere = runs.join(often, ["common", "whole"], "left_semi").select("doc", "first", "last")
-
-    mixed = forms.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
-    asked = forms.join(mixed, "common", "left_semi").select(
-        "run.doc", F.struct("run.first", "run.last", "common", "times").alias("one")
+    kinds = kinds.checkpoint()
+    copied = runs.join(kinds.filter("often"), ["common", "whole"], "left_semi")
+    found = copied.select("doc", F.expr("place >> 16").alias("first"), F.expr("(place >> 16) + (place >> 8) % 256").alias("last"))
+
+    asked = kinds.join(_in_several_kinds(kinds), "common", "left_semi")
+    asked = asked.groupBy("run.doc").agg(F.collect_list(F.struct("run.place", "often")).alias("asked"))
+    blocks = texts.join(asked, "doc").dropDuplicates(["doc"]).mapInPandas(
+        _blocks,
+        "doc bigint, first bigint, last bigint, common bigint, whole bigint, often boolean, spans array<bigint>",
     )
-    asked = asked.groupBy("doc").agg(F.collect_list("one").alias("asked"))
-    windows = texts.join(asked, "doc").dropDuplicates(["doc"]).mapInPandas(
-        _windows, "doc bigint, at int, common bigint, times bigint, span bigint"
+    blocks = blocks.checkpoint()
+    kinds = blocks.groupBy("common", "whole").agg(
+        ((F.count(F.lit(1)) > 1) | F.max("often")).alias("often"), F.count(F.lit(1)).alias("n")
     )
-    windows = windows.checkpoint()
-    again = windows.groupBy("common", "span").agg(F.sum("times").alias("n")).filter("n > 1").drop("n")
-    single = windows.filter("times = 1").join(again, ["common", "span"], "left_semi")
-    return everywhere.union(single.select("doc", F.col("at").alias("first"), F.col("at").alias("last")))
+    copied = blocks.filter("not often").join(kinds.filter("n > 1 or often"), ["common", "whole"], "left_semi")
+    found = found.union(copied.select("doc", "first", "last"))
+
+    partly = blocks.join(_in_several_kinds(kinds), "common", "left_semi")
+    windows = partly.select("doc", "first", "often", F.posexplode("spans").alias("nth", "span"))
+    again = windows.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.max("often").alias("often"))
+    again = again.filter("n > 1 or often").select("span")
+    single = windows.filter("not often").join(again, "span", "left_semi")
+    at = F.col("first") + F.col("nth")
+    return found.union(single.select("doc", at.alias("first"), at.alias("last")))
+
+
+def _in_several_kinds(kinds: DataFrame) -> DataFrame:
+    """What is shared by runs or blocks that differ elsewhere."""
+    return kinds.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
