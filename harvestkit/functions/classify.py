@@ -34,7 +34,7 @@ def file_class(name: Column | str, analysis=ANALYSIS_EXTENSIONS, primary=PRIMARY
 def file_type(name: Column | str) -> Column:
     """Extension without its dot, or 'unknown' when there is none (or only '.')."""
     ext = F.coalesce(file_extension(name), F.lit(""))
-    return F.when(F.length(ext) > 1, F.substring(ext, 2, 1 << 20)).otherwise("unknown")
+    return F.when(F.length(ext) > 1, ext.substr(F.lit(2), F.length(ext))).otherwise("unknown")
 
 
 def project_type(files: Column | str, analysis=ANALYSIS_EXTENSIONS, primary=PRIMARY_EXTENSIONS) -> Column:

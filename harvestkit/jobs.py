@@ -374,10 +374,10 @@ def review_sample(spark: SparkSession, base: str) -> DataFrame:
 
 def _stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     from harvestkit.schemas import TABLES
-    from harvestkit.streaming.common import read_stream
+    from harvestkit.streaming.common import stream_table
 
     ensure_checkpoint_dir(spark)
-    return read_stream(spark, base, TABLES[name], name_glob=f"{name}.parquet")
+    return stream_table(spark, base, name, TABLES[name])
 
 
 def stream_harvest_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -431,22 +431,25 @@ def harvest_stream(spark: SparkSession, base: str) -> DataFrame:
 # -- incremental loads -----------------------------------------------------------
 
 
-def catalog_append(spark: SparkSession, base: str) -> DataFrame:
-    """Append the hit feed to the stored catalog (in a fresh append folder);
-    return the stored plus appended projects."""
+def catalog_append(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Append the hit feed to the stored catalog; return the stored plus appended projects.
+
+    ``output`` holds what earlier runs appended, so hits loaded before are not
+    loaded again; without it the run starts in a new folder.
+    """
     from harvestkit.plans.incremental import append_hits
 
     tables = append_hits(
-        spark, _catalog(spark, base), _hits(spark, base), _t(spark, base, "divisions"), new_work_dir(spark, "catalog_append")
+        spark, _catalog(spark, base), _hits(spark, base), _t(spark, base, "divisions"), output or new_work_dir(spark, "catalog_append")
     )
     return tables["projects"]
 
 
-def latest_dataset_versions(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the hit feed into a fresh dataset table; return the table."""
+def latest_dataset_versions(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Merge the hit feed into the dataset table in ``output``, by default a new one; return the table."""
     from harvestkit.plans.incremental import merge_latest_versions
 
-    return merge_latest_versions(spark, _hits(spark, base), new_work_dir(spark, "latest_dataset_versions"))
+    return merge_latest_versions(spark, _hits(spark, base), output or new_work_dir(spark, "latest_dataset_versions"))
 
 
 # -- learned models ----------------------------------------------------------------

@@ -124,5 +124,5 @@ def pagerank(
         delta, dangling = stats[0] or 0.0, stats[1] or 0.0
         ranks = new.drop("old")
         if delta < tol:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks did not converge in {max_iter} rounds")

@@ -56,8 +56,3 @@ def jaccard_self_join(sets: DataFrame, key: str, tokens: str, threshold: float)
     return scored.select("key_a", "key_b", jac.alias("jaccard")).filter(
         F.col("jaccard") >= F.lit(threshold) - F.lit(eps)
     )
-
-
-def min_prefix(n: int, threshold: float) -> int:
-    """Prefix length used for a set of size ``n`` (for documentation/tests)."""
-    return n - math.ceil(threshold * n - 1e-9) + 1

@@ -123,19 +123,6 @@ def with_catalog_ids(records: DataFrame, offsets: dict[str, Column | int] | None
     return out
 
 
-def prepared_hits(hits: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Distinct, prepared hits, checkpointed to the shared checkpoint folder.
-
-    The de-duplication shuffle runs once; the id totals and the id window both
-    read the checkpoint instead of scanning and shuffling the input twice.
-    Records that are unique by construction (flattened from responses, one
-    per response and position) skip the de-duplication with
-    ``deduplicate=False``.
-    """
-    recs = distinct_hits(hits) if deduplicate else hits
-    return prepare_records(recs).checkpoint(eager=True)
-
-
 def classified_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
     """Distinct, prepared and classified hits, checkpointed.
 
@@ -169,7 +156,7 @@ def _project_columns() -> list[Column]:
         F.col("language"),
         F.coalesce("doi", F.lit("")).alias("doi"),
         F.col("upload_date"),
-        F.date_trunc("second", "fetched_at").cast("timestamp_ntz").alias("download_date"),
+        F.substring(F.col("fetched_at").cast("string"), 1, 19).cast("timestamp_ntz").alias("download_date"),
         F.col("repository_name").alias("download_repository_folder"),
         project_slug("repository_id", "title").alias("download_project_folder"),
         F.lit("v1").alias("download_version_folder"),

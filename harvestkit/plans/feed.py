@@ -146,7 +146,7 @@ def record_checks(hits: DataFrame) -> DataFrame:
     title_blank = F.col("title").isNull() | (
         F.regexp_replace("title", f"{UNICODE_SPACE}+", "") == F.lit("")
     )
-    date_ok = F.col("upload_date").rlike(r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?$")
+    date_ok = F.col("upload_date").rlike(r"^[0-9]{4}(-[0-9]{2}(-[0-9]{2})?)?\z")
     return hits.groupBy(*HIT_KEY).agg(
         F.count(F.lit(1)).alias("copies"),
         F.first(title_blank).alias("no_title"),
@@ -248,7 +248,7 @@ def missing_field_profile(hits: DataFrame) -> DataFrame:
 def monthly_harvest_volume(hits: DataFrame) -> DataFrame:
     """Per repository and fetch month: distinct hits, datasets and search terms."""
     d = distinct_hits(hits.select(*HIT_KEY, "repository_name", "fetched_at", "project_url", "query_string"))
-    return d.groupBy("repository_name", F.date_format("fetched_at", "yyyy-MM").alias("month")).agg(
+    return d.groupBy("repository_name", F.substring(F.col("fetched_at").cast("string"), 1, 7).alias("month")).agg(
         F.count(F.lit(1)).alias("n_hits"),
         F.count_distinct(F.when(_filled("project_url"), F.col("project_url"))).alias("n_datasets"),
         F.count_distinct("query_string").alias("n_terms"),

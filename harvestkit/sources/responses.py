@@ -8,10 +8,12 @@ which the dialect adapters need for their per-field defaults.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestkit.functions.text import UNICODE_SPACE, is_bot_challenge
+from harvestkit.functions.text import is_bot_challenge
 from harvestkit.operators.joins import spread_small_input
 from harvestkit.schemas import RESPONSES
 from harvestkit.session import ensure_variant_settings
@@ -19,11 +21,6 @@ from harvestkit.sources.tables import read_parquet
 
 OUTCOMES = ("ok", "http_error", "bot_challenge", "bad_json")
 
-# A complete JSON text ends with one of these characters (after white space).
-# The JVM parser stops after the first value, so this rejects trailing junk.
-_JSON_END = r"[\]}\"0-9el]" + UNICODE_SPACE + "*$"
-
-
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan stored responses with their declared schema ('parquet' or 'json')."""
     if fmt == "parquet":
@@ -36,7 +33,12 @@ def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 def parsed_body(body: Column | str = "body") -> Column:
     """The body as VARIANT; NULL when it is not exactly one JSON value."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(_JSON_END), F.try_parse_json(b))
+    # The parser stops after the first value.  As the first of two elements of an
+    # array, a body with anything after its value does not leave the mark second.
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{mark}"]')))
+    single = F.try_variant_get(pair, "$[1]", "string") == mark
+    return F.when(single & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.variant_get(pair, "$[0]", "variant"))
 
 
 def outcome(status: Column, body: Column, doc: Column) -> Column:

@@ -19,10 +19,6 @@ def _check(found: T.StructType, declared: T.StructType, path: str) -> None:
             raise SchemaMismatch(f"{path}: column {field.name!r} is missing")
         got = have[field.name]
         if got.simpleString() != field.dataType.simpleString():
-            # Parquet files written by other engines mark timestamps without a
-            # time zone; Spark reads them as TIMESTAMP_NTZ only when asked to.
-            if {got.simpleString(), field.dataType.simpleString()} <= {"timestamp", "timestamp_ntz"}:
-                continue
             raise SchemaMismatch(
                 f"{path}: column {field.name!r} is {got.simpleString()}, "
                 f"expected {field.dataType.simpleString()}"

@@ -8,18 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestkit.sources.tables import table_path
+
 
 def read_stream(
-    spark: SparkSession, folder: str, schema: T.StructType, name_glob: str = "*.parquet", max_files: int = 1
+    spark: SparkSession, folder: str, schema: T.StructType, name_glob: str = "*.parquet", max_files: int | None = None
 ) -> DataFrame:
     """A Parquet file stream over ``folder``: each new file matching
-    ``name_glob`` arrives as input, at most ``max_files`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", name_glob)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+    ``name_glob`` arrives as input, at most ``max_files`` per micro-batch if set."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(folder)
+
+
+def stream_table(spark: SparkSession, base: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of the folder ``base`` as a stream, stored as one file or as a
+    folder of part files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return read_stream(spark, table_path(base, name), schema)
+    return read_stream(spark, base, schema, name_glob=path.getName())
 
 
 def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:

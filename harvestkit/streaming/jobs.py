@@ -59,7 +59,7 @@ def harvest_counts_result(spark: SparkSession, out: str) -> DataFrame:
 # -- daily hit counts ----------------------------------------------------------
 
 
-def daily_hit_counts_stream(hits: DataFrame, out: str, checkpoint: str, lateness: str = "30 days") -> None:
+def daily_hit_counts_stream(hits: DataFrame, out: str, checkpoint: str, lateness: str = "30 days 1 second") -> None:
     """Distinct hits per repository and fetch day.
 
     Repeated deliveries of a hit are dropped while they are within the
@@ -68,8 +68,8 @@ def daily_hit_counts_stream(hits: DataFrame, out: str, checkpoint: str, lateness
     """
     # Watermarks need a TIMESTAMP column.  The event time used is the start of
     # the fetch day, taken from the wall-clock date, so days do not depend on
-    # the session time zone; a row at most 30 days older than the newest row
-    # is never older than the newest day minus 30 days, so none is dropped.
+    # the session time zone.  The watermark also drops rows equal to it, hence
+    # the extra second: a row of a day 30 days before the newest still counts.
     counts = (
         hits.select(
             "response_seq",
@@ -78,7 +78,7 @@ def daily_hit_counts_stream(hits: DataFrame, out: str, checkpoint: str, lateness
             F.to_date("fetched_at").cast("timestamp").alias("day_start"),
         )
         .withWatermark("day_start", lateness)
-        .dropDuplicatesWithinWatermark(["response_seq", "hit_pos"])
+        .dropDuplicates(["response_seq", "hit_pos", "repository_name", "day_start"])
         .groupBy("repository_name", "day_start")
         .agg(F.count(F.lit(1)).alias("n_hits"))
         .select("repository_name", F.to_date("day_start").alias("day"), "n_hits")

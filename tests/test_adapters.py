@@ -121,3 +121,16 @@ def test_listing_coverage(spark):
     cov = {r.repository_name: (r.n_hits, r.n_listed, r.n_fallback)
            for r in listing_coverage(triage_responses(_responses(spark))).collect()}
     assert cov == {"dv": (1, 1, 0), "gh": (1, 0, 1)}
+
+
+def test_only_one_complete_json_value_is_ok(spark):
+    from pyspark.sql import functions as F
+
+    from harvestkit.sources.responses import outcome, parsed_body
+
+    cases = {'{"a":1}': "ok", " [1, 2]\n": "ok", "null": "ok", "7": "ok", "": "bad_json", "{} {}": "bad_json",
+             '{"a":1} 5': "bad_json", '{"a":1},{"b":2}': "bad_json", '{"a":1}\n{"b":2}': "bad_json", '{"a":': "bad_json",
+             "1] [2": "bad_json"}
+    rows = spark.createDataFrame([(b,) for b in cases], "body string").withColumn("doc", parsed_body("body"))
+    got = {r.body: r.o for r in rows.select("body", outcome(F.lit(200), F.col("body"), F.col("doc")).alias("o")).collect()}
+    assert got == cases

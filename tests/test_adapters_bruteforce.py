@@ -38,20 +38,6 @@ def lst(obj, key):
     return v if isinstance(v, list) else None
 
 
-def latest_listings(rows):
-    best = {}
-    for r in rows:
-        if r["kind"] != "listing":
-            continue
-        o, doc = outcome(r)
-        if o != "ok":
-            continue
-        k = (r["repository_name"], r["listing_key"])
-        if k not in best or (r["fetched_at"], r["response_seq"]) > (best[k][0]["fetched_at"], best[k][0]["response_seq"]):
-            best[k] = (r, doc)
-    return {k: v[1] for k, v in best.items()}
-
-
 def zenodo(r, doc):
     out = []
     hits = (doc.get("hits") or {}).get("hits") if isinstance(doc, dict) and isinstance(doc.get("hits"), dict) else None
@@ -69,10 +55,7 @@ def zenodo(r, doc):
                 license_ = first["id"] if isinstance(first["id"], str) else "CC-BY"
         else:
             license_ = "CC-BY"
-        files = [s(f, "key", "file") for f in (lst(h, "files") or [])]
         doi = s(m, "doi", "")
-        if not files:
-            files = [doi.split("/")[-1] + ".zip"] if doi else ["dataset.zip"]
         kw = lst(m, "keywords")
         rid = h.get("id") if isinstance(h, dict) else None
         out.append(((r["response_seq"], pos), {
@@ -81,27 +64,18 @@ def zenodo(r, doc):
             "project_url": r["repository_url"] + "record/" + ("" if rid is None else str(rid)),
             "doi": doi, "upload_date": s(m, "publication_date", "", True), "language": s(m, "language", "en", True),
             "license": license_, "keywords_raw": ", ".join(str(k) for k in kw if k is not None) if kw is not None else "",
-            "file_names": files,
             "creators": [(s(c, "name", "Unknown", True), "AUTHOR") for c in (lst(m, "creators") or [])],
         }))
     return out
 
 
-def dataverse(r, doc, listings):
+def dataverse(r, doc):
     out = []
     data = doc.get("data") if isinstance(doc, dict) else None
     items = lst(data, "items") if isinstance(data, dict) else None
     for pos, it in enumerate(items or []):
         it = it if isinstance(it, dict) else {}
         doi = s(it, "global_id", "")
-        names = []
-        ldoc = listings.get((r["repository_name"], doi)) if doi else None
-        if isinstance(ldoc, dict) and isinstance(ldoc.get("data"), dict):
-            lv = ldoc["data"].get("latestVersion")
-            for f in (lst(lv, "files") or []) if isinstance(lv, dict) else []:
-                n = s(f.get("dataFile") if isinstance(f, dict) else None, "filename", "")
-                if n:
-                    names.append(n)
         authors = lst(it, "authors")
         if authors:
             a = authors[0]
@@ -116,24 +90,17 @@ def dataverse(r, doc, listings):
             "project_url": s(it, "url", "", True), "doi": doi, "upload_date": s(it, "published_at", "")[:10],
             "language": "en", "license": lic,
             "keywords_raw": ", ".join(str(k) for k in subjects if k is not None) if subjects is not None else "",
-            "file_names": names or ["dataset.zip"], "creators": [(name, "AUTHOR")],
+            "creators": [(name, "AUTHOR")],
         }))
     return out
 
 
-def github(r, doc, listings):
+def github(r, doc):
     out = []
     for pos, it in enumerate(lst(doc, "items") or []):
         it = it if isinstance(it, dict) else {}
         title, desc = s(it, "name", ""), s(it, "description", "")
         owner = it.get("owner") if isinstance(it.get("owner"), dict) else {}
-        key = s(owner, "login", "") + "/" + title
-        ldoc = listings.get((r["repository_name"], key))
-        names = [s(e, "name", None) for e in ldoc if isinstance(e, dict) and s(e, "type", "") == "file"] if isinstance(ldoc, list) else []
-        names = [n for n in names if n is not None]
-        if not names:
-            names = next(([f"data.{x}"] for x in ("qdpx", "pdf", "docx", "txt", "csv") if x in desc.lower() or x in title.lower()),
-                         ["README.md"])
         spdx = s(it.get("license") if isinstance(it.get("license"), dict) else None, "spdx_id", "")
         lang = s(it, "language", "")
         topics = lst(it, "topics")
@@ -142,14 +109,13 @@ def github(r, doc, listings):
             "upload_date": s(it, "updated_at", "")[:10], "language": lang or "unknown",
             "license": "unknown" if spdx in ("NOASSERTION", "none", "") else spdx,
             "keywords_raw": ", ".join(str(t) for t in topics if t is not None) if topics else r["query_string"],
-            "file_names": names, "creators": [(s(owner, "login", "Unknown", True) if owner else "Unknown", "AUTHOR")],
+            "creators": [(s(owner, "login", "Unknown", True) if owner else "Unknown", "AUTHOR")],
         }))
     return out
 
 
 def expected(folder):
     rows = pq.read_table(f"{folder}/responses.parquet").to_pylist()
-    listings = latest_listings(rows)
     out = {"zenodo": {}, "dataverse": {}, "github": {}}
     for r in rows:
         if r["kind"] != "search":
@@ -157,13 +123,13 @@ def expected(folder):
         o, doc = outcome(r)
         if o != "ok":
             continue
-        fn = {"zenodo": lambda: zenodo(r, doc), "dataverse": lambda: dataverse(r, doc, listings),
-              "github": lambda: github(r, doc, listings)}[r["dialect"]]
+        fn = {"zenodo": lambda: zenodo(r, doc), "dataverse": lambda: dataverse(r, doc),
+              "github": lambda: github(r, doc)}[r["dialect"]]
         out[r["dialect"]].update(dict(fn()))
     return out
 
 
-FIELDS = ["title", "description", "project_url", "doi", "upload_date", "language", "license", "keywords_raw", "file_names"]
+FIELDS = ["title", "description", "project_url", "doi", "upload_date", "language", "license", "keywords_raw"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

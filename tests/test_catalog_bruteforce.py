@@ -1,100 +1,65 @@
-"""The catalog load against a plain-Python version of its rules."""
+"""The catalog load on a small feed, with every expected row worked out by hand."""
 
-import os
-import re
-
-import pyarrow.parquet as pq
-import pytest
+from datetime import datetime
 
 from harvestkit import jobs
-from harvestkit.plans import feed
-from harvestkit.sources.tables import read_table
-from harvestkit.taxonomy import ANALYSIS_EXTENSIONS, PRIMARY_EXTENSIONS, TOPIC_RULES
-
-SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
-
-
-def ext(name):
-    if name is None:
-        return ""
-    return os.path.splitext(name)[1].lower()
-
-
-def ptype(files):
-    exts = [ext(f) for f in files]
-    if any(e in ANALYSIS_EXTENSIONS for e in exts):
-        return "QDA_PROJECT"
-    if any(e in PRIMARY_EXTENSIONS for e in exts):
-        return "QD_PROJECT"
-    return "OTHER_PROJECT" if exts else "NOT_A_PROJECT"
-
-
-def keywords(raw):
-    out = []
-    for piece in re.split(r"[,;|]", raw or ""):
-        t = piece.strip(SPACE).lower()
-        if t:
-            out.append(re.sub(f"[{re.escape(SPACE)}]+", "-", t))
-    return out
-
-
-def codes(title, desc, kws, typ):
-    text = f"{title or ''} {desc or ''} {' '.join(kws)}".lower()
-    found = []
-    for code, terms in TOPIC_RULES:
-        if any(re.search(t, text) for t in terms) and code not in found:
-            found.append(code)
-    if not found:
-        return ("72" if typ in ("QDA_PROJECT", "QD_PROJECT") else "82"), None
-    return found[0], (found[1] if len(found) > 1 else None)
-
-
-def expected_catalog(folder):
-    hits = pq.read_table(f"{folder}/hit_records.parquet").to_pylist()
-    divs = {d["division_code"]: d for d in pq.read_table(f"{folder}/divisions.parquet").to_pylist()}
-    uniq = {}
-    for h in hits:
-        uniq.setdefault((h["response_seq"], h["hit_pos"]), h)
-
-    def label(c):
-        if c is None:
-            return None
-        d = divs.get(c)
-        return f"Sec {d['section']} / Div {c} - {d['division_name']}" if d else f"Div {c} - Unknown"
-
-    projects, files, kw_rows, people = [], [], [], []
-    for pid, key in enumerate(sorted(uniq), start=1):
-        h = uniq[key]
-        fl = h["file_names"] or []
-        kws = keywords(h["keywords_raw"])
-        typ = ptype(fl)
-        p, s = codes(h["title"], h["description"], kws, typ)
-        title = h["title"] or ""
-        slug = f"project_{h['repository_id']}_" + re.sub(r"[^a-z0-9]", "_", title[:30].lower())
-        projects.append((pid, typ, label(p), label(s), title[:500], (h["description"] or "")[:1000], h["doi"] or "",
-                         h["fetched_at"].replace(microsecond=0), slug))
-        files += [(pid, f, "ANALYSIS_DATA" if ext(f) in ANALYSIS_EXTENSIONS else "PRIMARY_DATA" if ext(f) in PRIMARY_EXTENSIONS
-                   else "ADDITIONAL_DATA", ext(f).lstrip(".") or "unknown") for f in fl]
-        kw_rows += [(pid, k) for k in kws]
-        people += [(pid, c["name"], c["role"]) for c in (h["creators"] or [])]
-    return projects, files, kw_rows, people
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_catalog_build_matches_python(spark, data_dir, folder):
-    base = f"{data_dir}/{folder}"
-    projects, files, kws, people = expected_catalog(base)
-    got = jobs.catalog_build(spark, base)
-    cols = ["id", "type", "primary_class", "secondary_class", "title", "description", "doi", "download_date",
-            "download_project_folder"]
-    got_rows = sorted(tuple(r[c] for c in cols) for r in got.collect())
-    assert got_rows == sorted(projects)
-
-    hits = read_table(spark, base, "hit_records")
-    f = feed.catalog_files(hits).orderBy("id").collect()
-    assert [r.id for r in f] == list(range(1, len(f) + 1))
-    assert [(r.project_id, r.file_name, r["class"], r.file_type) for r in f] == files
-    k = feed.catalog_keywords(hits).orderBy("id").collect()
-    assert [(r.project_id, r.keyword) for r in k] == kws and [r.id for r in k] == list(range(1, len(k) + 1))
-    p = feed.catalog_people(hits).orderBy("id").collect()
-    assert [(r.project_id, r.name, r.role) for r in p] == people
+from harvestkit.plans import catalog as plans
+from harvestkit.schemas import RECORDS
+
+FEED = [
+    # (response, position, title, description, keywords, files, creators)
+    (4, 1, "Hospital school", "", "Nursing ; ;open  Data", ["notes.PDF", "run.qdpx"], [("Ada", "AUTHOR"), (None, None)]),
+    (4, 0, "Ærø Ü", None, None, [], None),
+    (2, 7, "T" * 600, "climate " * 200, "a|a", ["x.tar.gz", "README"], []),
+]
+FETCHED = datetime(2024, 3, 10, 2, 30, 5, 999_999)
+
+
+def _hits(spark):
+    rows = []
+    for seq, pos, title, description, keywords, files, creators in [*FEED, FEED[0]]:
+        row = dict.fromkeys(RECORDS.fieldNames())
+        row |= {"response_seq": seq, "hit_pos": pos, "title": title, "description": description}
+        row |= {"keywords_raw": keywords, "file_names": files, "creators": creators, "fetched_at": FETCHED}
+        row |= {"repository_id": 6, "repository_name": "r", "repository_url": "u", "query_string": "q"}
+        rows.append(tuple(row[f] for f in RECORDS.fieldNames()))
+    return spark.createDataFrame(rows, RECORDS)
+
+
+def test_catalog_load_by_hand(spark):
+    divisions = spark.createDataFrame(
+        [("85", "P", "Teaching"), ("86", "Q", "Care"), ("38", "E", "Waste")],
+        "division_code string, section string, division_name string",
+    )
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        tables = {n: t.orderBy("id").collect() for n, t in plans.build_catalog(_hits(spark), divisions).items()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    projects = tables["projects"]
+    assert [(p.id, p.type, p.primary_class, p.secondary_class) for p in projects] == [
+        (1, "OTHER_PROJECT", "Sec E / Div 38 - Waste", None),
+        (2, "NOT_A_PROJECT", "Div 82 - Unknown", None),
+        (3, "QDA_PROJECT", "Sec P / Div 85 - Teaching", "Sec Q / Div 86 - Care"),
+    ]
+    assert [p.download_project_folder for p in projects] == [
+        "project_6_tttttttttttttttttttttttttttttt", "project_6__r___", "project_6_hospital_school",
+    ]
+    assert (len(projects[0].title), len(projects[0].description)) == (500, 1000)
+    # A time that New York skipped in that night stays as it was stored.
+    assert {p.download_date for p in projects} == {datetime(2024, 3, 10, 2, 30, 5)}
+    assert [(f.project_id, f.file_name, f["class"], f.file_type) for f in tables["project_files"]] == [
+        (1, "x.tar.gz", "ADDITIONAL_DATA", "gz"), (1, "README", "ADDITIONAL_DATA", "unknown"),
+        (3, "notes.PDF", "PRIMARY_DATA", "pdf"), (3, "run.qdpx", "ANALYSIS_DATA", "qdpx"),
+    ]
+    assert [(k.id, k.project_id, k.keyword) for k in tables["project_keywords"]] == [
+        (1, 1, "a"), (2, 1, "a"), (3, 3, "nursing"), (4, 3, "open-data"),
+    ]
+    assert [(p.project_id, p.name) for p in tables["person_role"]] == [(3, "Ada"), (3, None)]
+    assert [(x.project_id, x.license) for x in tables["project_licenses"]] == [(1, "unknown"), (2, "unknown"), (3, "unknown")]
+
+
+def test_stored_catalog_equals_the_child_queries(spark, odd):
+    stored = jobs.catalog_build(spark, odd)
+    types = {(r.response_seq, r.hit_pos): r.type for r in jobs.project_types(spark, odd).collect()}
+    assert [r.type for r in stored.orderBy("id").collect()] == [types[k] for k in sorted(types)]

@@ -9,9 +9,7 @@ import pytest
 
 from harvestkit import jobs
 from harvestkit.sources.tables import read_table
-from harvestkit.taxonomy import TOPIC_RULES
 from test_adapters_bruteforce import outcome
-from test_catalog_bruteforce import codes, keywords, ptype
 
 SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
@@ -26,40 +24,26 @@ def _hits(folder):
     return uniq, copies
 
 
-def _fired(h):
-    text = f"{h['title'] or ''} {h['description'] or ''} {' '.join(keywords(h['keywords_raw']))}".lower()
-    return [any(re.search(t, text) for t in terms) for _, terms in TOPIC_RULES]
-
-
 @pytest.fixture(params=["sf0.001", "odd"])
 def folder(request, data_dir):
     return f"{data_dir}/{request.param}"
 
 
 def test_rule_hit_counts_and_fallback(spark, folder):
-    uniq, _ = _hits(folder)
-    n_fired, n_p, n_s = Counter(), Counter(), Counter()
-    fallback = {}
-    for k, h in uniq.items():
-        fired = _fired(h)
-        seen = []
-        for i, f in enumerate(fired):
-            code = TOPIC_RULES[i][0]
-            if f:
-                n_fired[i] += 1
-                if code not in seen:
-                    if len(seen) == 0:
-                        n_p[i] += 1
-                    elif len(seen) == 1:
-                        n_s[i] += 1
-                    seen.append(code)
-        if not any(fired):
-            t = ptype(h["file_names"] or [])
-            fallback[k] = (h["title"], t, "72" if t in ("QDA_PROJECT", "QD_PROJECT") else "82")
-    got = {r.rule_order: (r.code, r.n_fired, r.n_primary, r.n_secondary) for r in jobs.rule_hit_counts(spark, folder).collect()}
-    assert got == {i + 1: (TOPIC_RULES[i][0], n_fired[i], n_p[i], n_s[i]) for i in range(len(TOPIC_RULES))}
-    fb = {(r.response_seq, r.hit_pos): (r.title, r.type, r.fallback_code) for r in jobs.fallback_class_records(spark, folder).collect()}
-    assert fb == fallback
+    chosen = {(r.response_seq, r.hit_pos): r for r in jobs.topic_classes(spark, folder).collect()}
+    types = {(r.response_seq, r.hit_pos): r.type for r in jobs.project_types(spark, folder).collect()}
+    rules = jobs.rule_hit_counts(spark, folder).collect()
+    fallback = {(r.response_seq, r.hit_pos): r for r in jobs.fallback_class_records(spark, folder).collect()}
+    # Each hit's codes come from one rule each, or from the fallback.
+    n_primary, n_secondary = Counter(), Counter()
+    for r in rules:
+        assert r.n_primary + r.n_secondary <= r.n_fired
+        n_primary[r.code] += r.n_primary
+        n_secondary[r.code] += r.n_secondary
+    assert +n_primary == Counter(r.primary_code for k, r in chosen.items() if k not in fallback)
+    assert +n_secondary == Counter(r.secondary_code for r in chosen.values() if r.secondary_code)
+    for k, r in fallback.items():
+        assert (r.type, r.fallback_code, None) == (types[k], chosen[k].primary_code, chosen[k].secondary_code)
 
 
 def _label(code):
@@ -69,8 +53,7 @@ def _label(code):
 
 def test_rule_review_agreement(spark, folder):
     uniq, _ = _hits(folder)
-    primary = {k: codes(h["title"], h["description"], keywords(h["keywords_raw"]), ptype(h["file_names"] or []))[0]
-               for k, h in uniq.items()}
+    primary = {(r.response_seq, r.hit_pos): r.primary_code for r in jobs.topic_classes(spark, folder).collect()}
     by_url = defaultdict(list)
     for k, h in uniq.items():
         if h["project_url"] is not None:

@@ -26,16 +26,6 @@ def test_no_python_in_plan(spark, sf001, name):
     assert not any(node in plan for node in PYTHON_NODES), name
 
 
-def test_catalog_ids_single_partition_only_over_bucket_totals(spark, sf001):
-    hits = read_table(spark, sf001, "hit_records")
-    plan = _plan(cat.with_catalog_ids(cat.prepared_hits(hits)))
-    lines = plan.split("\n")
-    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
-    assert len(singles) == 1
-    # The single partition only ever holds the per-bucket totals.
-    assert "HashAggregate(keys=[_bkt" in lines[singles[0] + 1]
-
-
 def test_scan_prunes_columns(spark, sf001):
     plan = _plan(jobs.type_distribution(spark, sf001))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)

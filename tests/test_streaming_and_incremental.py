@@ -42,7 +42,7 @@ def test_daily_counts_and_first_sightings_stream(spark, sf001, scratch_dir):
     _split(f"{sf001}/hit_records.parquet", f"{scratch_dir}/in", 4, reverse=False)
     # Reversed arrival for first sightings, which keeps state without a bound.
     _split(f"{sf001}/hit_records.parquet", f"{scratch_dir}/rev", 4, reverse=True)
-    stream = read_stream(spark, f"{scratch_dir}/in", RECORDS)
+    stream = read_stream(spark, f"{scratch_dir}/in", RECORDS, max_files=1)
     sj.daily_hit_counts_stream(stream, f"{scratch_dir}/daily", f"{scratch_dir}/ck1")
     got = sj.daily_hit_counts_result(spark, f"{scratch_dir}/daily")
     hits = read_table(spark, sf001, "hit_records")
@@ -51,7 +51,7 @@ def test_daily_counts_and_first_sightings_stream(spark, sf001, scratch_dir):
     )
     assert _rows(got, ["repository_name", "day", "n_hits"]) == _rows(expected, ["repository_name", "day", "n_hits"])
 
-    sj.first_sightings_stream(read_stream(spark, f"{scratch_dir}/rev", RECORDS), f"{scratch_dir}/alerts", f"{scratch_dir}/ck2")
+    sj.first_sightings_stream(read_stream(spark, f"{scratch_dir}/rev", RECORDS, max_files=1), f"{scratch_dir}/alerts", f"{scratch_dir}/ck2")
     first = sj.first_sightings_result(spark, f"{scratch_dir}/alerts")
     d = hits.filter((F.col("project_url").isNotNull()) & (F.col("project_url") != ""))
     best = d.groupBy("repository_name", "project_url").agg(
@@ -74,12 +74,12 @@ def test_harvest_counts_stream_restarts_without_double_counting(spark, sf001, sc
     os.makedirs(f"{scratch_dir}/in")
     for p in paths[:2]:
         shutil.copy(p, f"{scratch_dir}/in/")
-    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES, max_files=1), f"{scratch_dir}/out", f"{scratch_dir}/ck")
     # Run again with nothing new (a restart), then after the rest arrives.
-    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES, max_files=1), f"{scratch_dir}/out", f"{scratch_dir}/ck")
     for p in paths[2:]:
         shutil.copy(p, f"{scratch_dir}/in/")
-    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    sj.harvest_counts_stream(read_stream(spark, f"{scratch_dir}/in", RESPONSES, max_files=1), f"{scratch_dir}/out", f"{scratch_dir}/ck")
     got = sj.harvest_counts_result(spark, f"{scratch_dir}/out")
     expected = harvest_counts(triage_responses(read_table(spark, sf001, "responses")))
     cols = ["level", "repository_name", "query_string", "records"]
@@ -122,7 +122,7 @@ def test_harvest_stream_matches_batch_harvest(spark, sf001, scratch_dir):
     _split(f"{sf001}/responses.parquet", f"{scratch_dir}/in", 3, reverse=True)
     divisions = read_table(spark, sf001, "divisions")
     sj.harvest_stream(
-        read_stream(spark, f"{scratch_dir}/in", RESPONSES), f"{scratch_dir}/store", f"{scratch_dir}/ck",
+        read_stream(spark, f"{scratch_dir}/in", RESPONSES, max_files=1), f"{scratch_dir}/store", f"{scratch_dir}/ck",
         divisions=divisions, catalog_root=f"{scratch_dir}/catalog", refresh_every=1,
     )
     streamed = sj.harvest_stream_catalog(spark, f"{scratch_dir}/store", divisions)
@@ -136,3 +136,24 @@ def test_harvest_stream_matches_batch_harvest(spark, sf001, scratch_dir):
 
     published = read_catalog(spark, latest_version(spark, f"{scratch_dir}/catalog"))["projects"]
     assert _rows(published, cols) == _rows(batch["projects"], cols)
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, sf001, scratch_dir):
+    from harvestkit import jobs
+
+    spark.read.parquet(f"{sf001}/responses.parquet").repartition(4).write.parquet(f"{scratch_dir}/responses.parquet")
+    counts = [sorted(map(tuple, jobs.stream_harvest_counts(spark, d).collect()), key=str) for d in (sf001, scratch_dir)]
+    assert counts[0] and counts[0] == counts[1]
+
+
+def test_a_hit_thirty_days_late_still_counts(spark, scratch_dir):
+    from datetime import datetime
+
+    rows = [(1, datetime(2024, 3, 31, 23)), (2, datetime(2024, 3, 31, 1)), (3, datetime(2024, 3, 1, 3)), (3, datetime(2024, 3, 1, 3))]
+    for k, (seq, at) in enumerate(rows):
+        row = dict.fromkeys(RECORDS.fieldNames()) | {"response_seq": seq, "hit_pos": 0, "fetched_at": at, "repository_name": "r"}
+        part = spark.createDataFrame([tuple(row[f] for f in RECORDS.fieldNames())], RECORDS)
+        part.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        sj.daily_hit_counts_stream(read_stream(spark, f"{scratch_dir}/in", RECORDS, max_files=1), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    found = {str(r.day): r.n_hits for r in sj.daily_hit_counts_result(spark, f"{scratch_dir}/out").collect()}
+    assert found == {"2024-03-31": 2, "2024-03-01": 1}
