@@ -10,8 +10,6 @@ rare-first prefixes keep the per-token candidate groups small.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

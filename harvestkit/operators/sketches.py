@@ -1,53 +1,23 @@
-"""Bounded-memory frequent-item summaries (Misra-Gries), merged across tasks."""
+"""Frequent items from a bounded-memory sketch."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestkit.session import ship_by_value
-
-
-def _summarise(batches: Iterator[pd.DataFrame], col: str, capacity: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    total = 0
-    for batch in batches:
-        values = batch[col].dropna()
-        total += len(batch)
-        counts = counts.add(values.value_counts(), fill_value=0)
-        if len(counts) > capacity:
-            # Misra-Gries step: subtract the (capacity+1)-th largest count from
-            # every counter and forget counters that drop to zero or below.
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts - cut
-            counts = counts[counts > 0]
-    out = pd.DataFrame({"item": counts.index.astype(str), "count": counts.values.astype("int64")})
-    out = pd.concat([out, pd.DataFrame({"item": [None], "count": [total]})], ignore_index=True)
-    yield out
+# Items that the sketch can follow at once; its error is about rows / tracked.
+TRACKED_ITEMS = 65_536
 
 
-def frequent_items(df: DataFrame, col: str, min_share: float, capacity: int = 50_000) -> DataFrame:
+def frequent_items(df: DataFrame, col: str, min_share: float, tracked: int = TRACKED_ITEMS) -> DataFrame:
     """Items whose share of rows is at least ``min_share``, with estimated counts.
 
-    Every task keeps at most ``capacity`` counters (Misra-Gries), so memory is
-    bounded whatever the number of distinct items.  Each estimate undercounts
-    by at most rows / (capacity + 1).  Summaries of all tasks are summed by a
-    small aggregation.  An item is reported when its estimate reaches
-    ``min_share`` minus that bound, so no item at or above ``min_share`` is
-    missed.  Returns (item, est_rows).
+    One aggregation merges the sketches of all tasks.  Items are reported from
+    nine tenths of ``min_share`` on, so that an estimate slightly too low drops
+    none at or above it.  Returns (item, est_rows).
     """
-    ship_by_value(sys.modules[__name__])
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(
-        lambda it: _summarise(it, col, capacity), "item string, count long"
+    least = 0.9 * min_share
+    found = df.agg(F.expr(f"approx_top_k(`{col}`, {int(1 / least) + 1}, {tracked})").alias("top"), F.count(col).alias("n"))
+    return found.select("n", F.inline("top")).filter(F.col("count") >= least * F.col("n")).select(
+        "item", F.col("count").cast("double").alias("est_rows")
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("c")).checkpoint(eager=True)
-    total = merged.filter(F.col("item").isNull()).select("c").first()
-    n = int(total[0]) if total and total[0] is not None else 0
-    slack = n / (capacity + 1)
-    return merged.filter(
-        F.col("item").isNotNull() & (F.col("c") >= F.lit(min_share * n - slack))
-    ).select(F.col("item"), (F.col("c") + F.lit(slack / 2)).cast("double").alias("est_rows"))

@@ -114,7 +114,7 @@ def test_frequent_items_bounds(spark):
     items = ["hot"] * 500 + ["warm"] * 60 + [f"cold{i}" for i in range(3000)] + ["edge"] * 20
     rng.shuffle(items)
     df = spark.createDataFrame([(x,) for x in items], "k string").repartition(4)
-    got = {r.item: r.est_rows for r in frequent_items(df, "k", 0.005, capacity=200).collect()}
+    got = {r.item: r.est_rows for r in frequent_items(df, "k", 0.005).collect()}
     n = len(items)
     assert "hot" in got and "warm" in got
     assert all(c / n >= 0.004 for c in [items.count(k) for k in got])

@@ -5,8 +5,6 @@ import re
 import pytest
 
 from harvestkit import jobs
-from harvestkit.plans import catalog as cat
-from harvestkit.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
