@@ -3,20 +3,24 @@
 The folder holds one ``<table>.parquet`` per input table (hit_records,
 responses, the stored catalog tables, reviewed_classes, divisions).  Each job
 reads what it needs with the declared schemas, runs one plan and returns the
-result as a DataFrame.  Jobs that publish tables write them below the shared
-``spark.checkpoint.dir`` folder, in a fresh folder per run.
+result as a DataFrame.  Jobs that write tables take the folder as ``output``;
+without it they use a fresh folder below the shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestkit.plans import catalog as cat
-from harvestkit.plans import feed, harvest, relations, reports, reviews
+from harvestkit.plans import curation, feed, harvest, planning, relations, reports, reviews
 from harvestkit.session import ensure_checkpoint_dir, new_work_dir
 from harvestkit.sources import adapters, catalog_io, responses as resp
 from harvestkit.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
@@ -24,10 +28,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _published_projects(spark: SparkSession, folder: str) -> DataFrame:
-    from harvestkit.schemas import PROJECTS
-    from harvestkit.sources.tables import read_parquet
-
-    return read_parquet(spark, f"{folder}/projects", PROJECTS)
+    return catalog_io.read_published(spark, folder, "projects", catalog_io.CATALOG["projects"])
 
 
 def _catalog(spark: SparkSession, base: str) -> dict[str, DataFrame]:
@@ -136,18 +137,18 @@ def repository_overlap(spark: SparkSession, base: str) -> DataFrame:
     return reports.repository_overlap(_t(spark, base, "projects"))
 
 
-def classification_sheet(spark: SparkSession, base: str) -> DataFrame:
+def classification_sheet(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """The classification sheet over the stored catalog: exported as delimited
-    text to a fresh run folder, and returned in reading order."""
+    text, and returned in reading order."""
     sheet = reports.classification_sheet(_t(spark, base, "projects"), _t(spark, base, "project_files"))
-    catalog_io.export_delimited(sheet, new_work_dir(spark, "classification_sheet"))
+    catalog_io.export_delimited(sheet, output or new_work_dir(spark, "classification_sheet"))
     return sheet
 
 
-def repository_report(spark: SparkSession, base: str) -> DataFrame:
+def repository_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write every section of the repository report; return the findings."""
     sections = reports.repository_report(_t(spark, base, "projects"))
-    folder = catalog_io.write_tables(sections, new_work_dir(spark, "repository_report"))
+    folder = catalog_io.write_tables(sections, output or new_work_dir(spark, "repository_report"))
     return spark.read.parquet(f"{folder}/findings").orderBy("repository_id", "repository_name")
 
 
@@ -194,10 +195,10 @@ def rule_hit_counts(spark: SparkSession, base: str) -> DataFrame:
     return feed.rule_hit_counts(_hits(spark, base))
 
 
-def record_checks(spark: SparkSession, base: str) -> DataFrame:
+def record_checks(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Check every hit; flagged hits are written to a review table."""
     checks = feed.record_checks(_hits(spark, base)).checkpoint(eager=True)
-    feed.flagged_records(checks).write.parquet(new_work_dir(spark, "record_review"))
+    feed.flagged_records(checks).write.parquet(output or new_work_dir(spark, "record_review"))
     return checks
 
 
@@ -237,10 +238,10 @@ def approx_description_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return feed.approx_description_quantiles(_hits(spark, base))
 
 
-def catalog_build(spark: SparkSession, base: str) -> DataFrame:
+def catalog_build(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Load the hit feed into a new catalog version; return its projects."""
     tables = cat.build_catalog(_hits(spark, base), _t(spark, base, "divisions"))
-    folder = catalog_io.write_catalog(tables, new_work_dir(spark, "catalog"))
+    folder = catalog_io.write_catalog(tables, output or new_work_dir(spark, "catalog"))
     return _published_projects(spark, folder)
 
 
@@ -275,10 +276,10 @@ def load_responses(spark: SparkSession, base: str) -> DataFrame:
     return resp.read_responses(spark, f"{base.rstrip('/')}/responses.parquet")
 
 
-def response_triage(spark: SparkSession, base: str) -> DataFrame:
+def response_triage(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Label every response; the non-ok ones are written to a quarantine table."""
     triaged = resp.triage_responses(_responses(spark, base)).checkpoint(eager=True)
-    resp.quarantine(triaged).write.parquet(new_work_dir(spark, "quarantine"))
+    resp.quarantine(triaged).write.parquet(output or new_work_dir(spark, "quarantine"))
     return triaged.select("response_seq", "outcome")
 
 
@@ -314,18 +315,19 @@ def harvest_counts(spark: SparkSession, base: str) -> DataFrame:
     return harvest.harvest_counts(resp.triage_responses(_responses(spark, base)))
 
 
-def harvest_catalog(spark: SparkSession, base: str) -> DataFrame:
+def harvest_catalog(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Harvest the stored responses into a new catalog version; return projects."""
     tables = harvest.harvest_catalog(_responses(spark, base), _t(spark, base, "divisions"))
-    folder = harvest.publish_harvest(tables, new_work_dir(spark, "catalog"), new_work_dir(spark, "harvest_runs"))
+    run = output or new_work_dir(spark, "harvest_catalog")
+    folder = harvest.publish_harvest(tables, f"{run}/catalog", f"{run}/harvest")
     return _published_projects(spark, folder)
 
 
-def full_run(spark: SparkSession, base: str) -> DataFrame:
+def full_run(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Harvest into a fresh catalog, then export the classification sheet and
     the repository report from it; returns the sheet rows."""
     tables = harvest.harvest_catalog(_responses(spark, base), _t(spark, base, "divisions"))
-    run = new_work_dir(spark, "full_run")
+    run = output or new_work_dir(spark, "full_run")
     folder = harvest.publish_harvest(tables, f"{run}/catalog", f"{run}/harvest")
     stored = catalog_io.read_catalog(spark, folder)
     harvest.export_reports(stored["projects"], stored["project_files"], f"{run}/reports")
@@ -416,16 +418,30 @@ def first_sightings_stream(spark: SparkSession, base: str) -> DataFrame:
     return sj.first_sightings_result(spark, f"{run}/alerts")
 
 
-def harvest_stream(spark: SparkSession, base: str) -> DataFrame:
-    """The harvest fed by a response stream; returns the projects derived from
-    everything that arrived."""
+def harvest_stream(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The harvest fed by a response stream, publishing a catalog version after
+    every batch; returns the projects of the last one."""
     from harvestkit.streaming import jobs as sj
 
-    run = new_work_dir(spark, "harvest_stream")
-    sj.harvest_stream(_stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint")
-    tables = sj.harvest_stream_catalog(spark, f"{run}/store", _t(spark, base, "divisions"))
-    folder = catalog_io.write_catalog(tables, f"{run}/catalog")
-    return _published_projects(spark, folder)
+    run = output or new_work_dir(spark, "harvest_stream")
+    sj.harvest_stream(
+        _stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint", _t(spark, base, "divisions"), f"{run}/catalog", 1
+    )
+    return _published_projects(spark, catalog_io.latest_version(spark, f"{run}/catalog"))
+
+
+def stream_catalog_refresh(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Append the hit feed, read as a stream, to the stored catalog; return the added projects.
+
+    Run again on the same ``output``, it adds only hits that are new since.
+    """
+    from harvestkit.plans.incremental import appended_projects
+    from harvestkit.streaming import jobs as sj
+
+    run = output or new_work_dir(spark, "stream_catalog_refresh")
+    hits, divisions = _stream(spark, base, "hit_records"), _t(spark, base, "divisions")
+    sj.catalog_refresh_stream(hits, _catalog(spark, base), divisions, f"{run}/catalog", f"{run}/checkpoint")
+    return appended_projects(spark, f"{run}/catalog")
 
 
 # -- incremental loads -----------------------------------------------------------
@@ -452,28 +468,78 @@ def latest_dataset_versions(spark: SparkSession, base: str, output: str | None =
     return merge_latest_versions(spark, _hits(spark, base), output or new_work_dir(spark, "latest_dataset_versions"))
 
 
+def dataset_history(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Merge the hit feed into the metadata history in ``output``, by default a new one; return the history."""
+    from harvestkit.plans.history import merge_history
+
+    return merge_history(spark, _hits(spark, base), output or new_work_dir(spark, "dataset_history"))
+
+
+# -- upkeep and planning ------------------------------------------------------------
+
+
+def archive_export(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write one nested record per dataset, split by repository, and return the records.
+
+    A further export to the same folder becomes its newest version, which is
+    what readers get.  The log names the folder written.
+    """
+    c = _catalog(spark, base)
+    records = curation.archive_records(
+        c["projects"], c["project_licenses"], c["project_files"], c["project_keywords"], c["person_role"]
+    )
+    root = output or new_work_dir(spark, "archive_export")
+    folder = catalog_io.write_tables({"datasets": records}, root, split_by={"datasets": "download_repository_folder"})
+    LOG.info("archive records written to %s/datasets", folder)
+    return catalog_io.read_published(spark, folder, "datasets", records.schema)
+
+
+def catalog_reclassify(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Write the projects with type and classes by today's rules; return old and new values."""
+    rows = curation.reclassified(
+        _t(spark, base, "projects"), _t(spark, base, "project_files"), _t(spark, base, "project_keywords"), _t(spark, base, "divisions")
+    ).checkpoint(eager=True)
+    projects = rows.select(*catalog_io.CATALOG["projects"].fieldNames())
+    catalog_io.write_tables({"projects": projects}, output or new_work_dir(spark, "catalog_reclassify"))
+    return rows.select(
+        "id", "old_type", "type", "old_primary_class", "primary_class", "old_secondary_class", "secondary_class", "changed"
+    )
+
+
+def refetch_plan(spark: SparkSession, base: str) -> DataFrame:
+    return planning.refetch_plan(_responses(spark, base))
+
+
+def search_term_plan(spark: SparkSession, base: str) -> DataFrame:
+    return planning.search_term_plan(_hits(spark, base))
+
+
+def license_normalisation(spark: SparkSession, base: str) -> DataFrame:
+    return curation.license_normalisation(_t(spark, base, "project_licenses"), resp.triage_responses(_responses(spark, base)))
+
+
 # -- learned models ----------------------------------------------------------------
 
 
-def division_classifier(spark: SparkSession, base: str) -> DataFrame:
+def division_classifier(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Train the division classifier on review labels, store the model and the
     held-out accuracy report, and predict a code for every hit."""
     from harvestkit.plans import learning
 
     hits = _hits(spark, base)
     model, data = learning.train_division_classifier(hits, _t(spark, base, "reviewed_classes"))
-    run = new_work_dir(spark, "division_classifier")
+    run = output or new_work_dir(spark, "division_classifier")
     model.write().save(f"{run}/model")
     learning.holdout_accuracy(model, data, hits).write.parquet(f"{run}/holdout_accuracy")
     return learning.division_predictions(model, hits)
 
 
-def description_topics(spark: SparkSession, base: str) -> DataFrame:
+def description_topics(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Topic of every stored project's description from an LDA model."""
     from harvestkit.plans import learning
 
     assignments, topics = learning.description_topics(_t(spark, base, "projects"))
-    topics.write.parquet(f"{new_work_dir(spark, 'description_topics')}/topics")
+    topics.write.parquet(f"{output or new_work_dir(spark, 'description_topics')}/topics")
     return assignments
 
 

@@ -184,10 +184,10 @@ def project_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(*_project_columns())
 
 
-def loadable_rows(enriched: DataFrame) -> DataFrame:
+def loadable_rows(enriched: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Project columns (already cut and derived) plus what the child tables
-    need; raw fields the catalog does not store are dropped."""
-    extra = [c for c in ("license_start",) if c in enriched.columns]
+    need and any ``keep`` columns; other raw fields are dropped."""
+    extra = [c for c in ("license_start",) if c in enriched.columns] + (keep or [])
     return enriched.select(*_project_columns(), *CHILD_COLUMNS, *extra)
 
 

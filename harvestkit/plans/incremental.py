@@ -1,20 +1,15 @@
 """Incremental loads: appending hits to a stored catalog, and upserting the
 latest fetch of every dataset.
 
-Both keep their state as versioned folders plus a ``_versions`` log (see
-:mod:`harvestkit.sources.catalog_io`).  A run writes its new rows into a new
-version folder and commits by appending one log row; a run that stops before
-the commit leaves an unreferenced folder that later runs ignore, so a restart
-neither loses nor repeats rows.
+Both keep their state as committed loads (see :mod:`harvestkit.sources.loads`):
+a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from harvestkit.plans.catalog import (
     HIT_KEY,
@@ -26,30 +21,14 @@ from harvestkit.plans.catalog import (
     with_class_labels,
     with_topic_codes,
 )
-from harvestkit.schemas import CATALOG
-from harvestkit.sources.catalog_io import VERSION_LOG, new_version
+from harvestkit.schemas import CATALOG, RECORDS
+from harvestkit.sources.loads import newest_load, read_loads, store_load
 from harvestkit.taxonomy import TOPIC_RULES
 
-LOADED = "_loaded"
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[str]:
-    """Version names committed under ``root``, oldest first."""
-    try:
-        rows = spark.read.parquet(f"{root}/{VERSION_LOG}").select("version").distinct().collect()
-    except AnalysisException:
-        return []
-    return sorted(r[0] for r in rows)
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def _commit(spark: SparkSession, root: str, version: str, tables: str) -> None:
-    spark.createDataFrame([(version, tables)], "version string, tables string").write.mode("append").parquet(
-        f"{root}/{VERSION_LOG}"
-    )
+# The hits that earlier loads brought; for the catalog, with their project ids.
+LOADED = "loaded_hits"
+MERGED_HITS = T.StructType([RECORDS[c] for c in HIT_KEY])
+LOADED_HITS = T.StructType([*MERGED_HITS.fields, CATALOG["projects"]["id"]])
 
 
 # -- catalog append ------------------------------------------------------------
@@ -57,21 +36,10 @@ def _commit(spark: SparkSession, root: str, version: str, tables: str) -> None:
 
 def appended_catalog(spark: SparkSession, stored: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """The stored tables plus every committed append under ``root``."""
-    versions = committed_versions(spark, root)
-    out = {}
-    for name, schema in CATALOG.items():
-        parts = [stored[name].select(*schema.fieldNames())]
-        parts += [spark.read.schema(schema).parquet(f"{root}/{v}/{name}") for v in versions]
-        out[name] = _union(parts)
-    return out
-
-
-def loaded_hits(spark: SparkSession, root: str) -> DataFrame | None:
-    """(response_seq, hit_pos) of every hit already appended under ``root``."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return _union([spark.read.parquet(f"{root}/{v}/{LOADED}") for v in versions])
+    return {
+        name: stored[name].select(*schema.fieldNames()).unionByName(read_loads(spark, root, name, schema))
+        for name, schema in CATALOG.items()
+    }
 
 
 def append_hits(
@@ -91,9 +59,7 @@ def append_hits(
     """
     current = appended_catalog(spark, stored, root)
     new = distinct_hits(hits)
-    seen = loaded_hits(spark, root)
-    if seen is not None:
-        new = new.join(seen, HIT_KEY, "left_anti")
+    new = new.join(read_loads(spark, root, LOADED, LOADED_HITS), HIT_KEY, "left_anti")
     new = prepare_records(new).checkpoint(eager=True)
     if new.isEmpty():
         return current
@@ -107,81 +73,56 @@ def append_hits(
     ):
         maxima[col] = int(current[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
     enriched = with_catalog_ids(with_class_labels(with_topic_codes(new, rules), divisions), maxima)
-    enriched = loadable_rows(enriched).checkpoint(eager=True)
-    version = new_version()
-    for name, df in catalog_tables(enriched).items():
-        df.select(*CATALOG[name].fieldNames()).write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
-    new.select(*HIT_KEY).write.mode("errorifexists").parquet(f"{root}/{version}/{LOADED}")
-    _commit(spark, root, version, ",".join(CATALOG))
+    enriched = loadable_rows(enriched, keep=HIT_KEY).checkpoint(eager=True)
+    tables = {name: df.select(*CATALOG[name].fieldNames()) for name, df in catalog_tables(enriched).items()}
+    store_load(tables | {LOADED: enriched.select(*LOADED_HITS.fieldNames())}, root)
     return appended_catalog(spark, stored, root)
 
 
+def appended_projects(spark: SparkSession, root: str) -> DataFrame:
+    """The projects appended under ``root``, with the hit that each came from."""
+    hits = read_loads(spark, root, LOADED, LOADED_HITS)
+    return hits.join(read_loads(spark, root, "projects", CATALOG["projects"]), "id").select(
+        *HIT_KEY, *CATALOG["projects"].fieldNames()
+    )
+
+
 # -- latest dataset versions ---------------------------------------------------
 
 DATASET_KEY = ["repository_name", "project_url"]
 LATEST_FIELDS = ["fetched_at", "response_seq", "hit_pos", "title", "doi", "license", "file_names"]
 LATEST_COLS = DATASET_KEY + ["response_seq", "hit_pos", "fetched_at", "title", "doi", "license", "file_names", "n_fetches"]
+LATEST = T.StructType([*[RECORDS[c] for c in LATEST_COLS[:-1]], T.StructField("n_fetches", T.LongType())])
 
 
 def _filled(c: str):
     return F.col(c).isNotNull() & (F.col(c) != "")
 
 
-def latest_versions_table(spark: SparkSession, root: str) -> DataFrame | None:
-    """The dataset table of the newest committed merge, or None."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/{versions[-1]}/datasets").select(*LATEST_COLS)
-
-
 def merge_latest_versions(spark: SparkSession, hits: DataFrame, root: str) -> DataFrame:
     """Merge a batch of hits into the dataset table keyed by (repository,
     project_url): a newer fetch replaces the row, an older one only adds to
     n_fetches.  Hits already merged (by response_seq, hit_pos) are skipped,
     so re-running a batch changes nothing, and the result does not depend on
     the order or grouping of batches."""
-    versions = committed_versions(spark, root)
     batch = distinct_hits(
         hits.select(*HIT_KEY, "repository_name", "project_url", "fetched_at", "title", "doi", "license", "file_names")
     ).filter(_filled("project_url"))
-    if versions:
-        seen = _union([spark.read.parquet(f"{root}/{v}/{LOADED}") for v in versions])
-        batch = batch.join(seen, HIT_KEY, "left_anti")
-    batch = batch.checkpoint(eager=True)
-    current = latest_versions_table(spark, root)
+    batch = batch.join(read_loads(spark, root, LOADED, MERGED_HITS), HIT_KEY, "left_anti").checkpoint(eager=True)
+    current = newest_load(spark, root, "datasets", LATEST)
     if batch.isEmpty():
-        return current if current is not None else spark.createDataFrame([], _latest_schema(hits))
+        return current
     incoming = batch.groupBy(*DATASET_KEY).agg(
         F.max(F.struct(*LATEST_FIELDS)).alias("l_new"), F.count(F.lit(1)).alias("n_new")
     )
-    if current is None:
-        merged = incoming.select(*DATASET_KEY, F.col("l_new").alias("l"), F.col("n_new").alias("n_fetches"))
-    else:
-        old = current.select(*DATASET_KEY, F.struct(*LATEST_FIELDS).alias("l_old"), F.col("n_fetches").alias("n_old"))
-        joined = old.join(incoming, DATASET_KEY, "full")
-        merged = joined.select(
-            *DATASET_KEY,
-            F.when(F.col("l_old").isNull(), F.col("l_new"))
-            .when(F.col("l_new").isNull(), F.col("l_old"))
-            .when(F.col("l_new") > F.col("l_old"), F.col("l_new"))
-            .otherwise(F.col("l_old"))
-            .alias("l"),
-            (F.coalesce("n_old", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_fetches"),
-        )
+    old = current.select(*DATASET_KEY, F.struct(*LATEST_FIELDS).alias("l_old"), F.col("n_fetches").alias("n_old"))
+    merged = old.join(incoming, DATASET_KEY, "full").select(
+        *DATASET_KEY,
+        F.greatest("l_old", "l_new").alias("l"),
+        (F.coalesce("n_old", F.lit(0)) + F.coalesce("n_new", F.lit(0))).alias("n_fetches"),
+    )
     table = merged.select(*DATASET_KEY, *[F.col(f"l.{c}").alias(c) for c in LATEST_FIELDS], "n_fetches").select(
         *LATEST_COLS
     )
-    version = new_version()
-    table.write.mode("errorifexists").parquet(f"{root}/{version}/datasets")
-    batch.select(*HIT_KEY).write.mode("errorifexists").parquet(f"{root}/{version}/{LOADED}")
-    _commit(spark, root, version, "datasets")
-    return latest_versions_table(spark, root)
-
-
-def _latest_schema(hits: DataFrame):
-    from pyspark.sql import types as T
-
-    f = {x.name: x.dataType for x in hits.schema.fields}
-    cols = [T.StructField(c, f[c]) for c in LATEST_COLS if c != "n_fetches"]
-    return T.StructType(cols + [T.StructField("n_fetches", T.LongType())])
+    store_load({"datasets": table, LOADED: batch.select(*HIT_KEY)}, root)
+    return newest_load(spark, root, "datasets", LATEST)

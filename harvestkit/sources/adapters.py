@@ -8,6 +8,8 @@ the default of each odd field instead of being dropped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -260,6 +262,26 @@ def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFr
     return attach_listed_files(github_base(triaged), github_files(listings))
 
 
+def needed_listings(triaged: DataFrame) -> DataFrame:
+    """(repository_name, listing_key) of every Dataverse and GitHub hit that names its listing."""
+    h = F.col("h")
+    dataverse = _hits(triaged, "dataverse", "$.data.items").select(
+        "repository_name", v_string(h, "$.global_id", "").alias("listing_key")
+    )
+    github = _hits(triaged, "github", "$.items").select(
+        "repository_name", v_string(h, "$.owner.login", "").alias("owner"), v_string(h, "$.name", "").alias("name")
+    )
+    github = github.filter((F.col("owner") != "") & (F.col("name") != ""))
+    github = github.select("repository_name", F.concat_ws("/", "owner", "name").alias("listing_key"))
+    return dataverse.filter(F.col("listing_key") != "").unionByName(github)
+
+
+def harvested_licenses(triaged: DataFrame) -> DataFrame:
+    """The license of every record; file listings are not needed for it."""
+    frames = [zenodo_records(triaged), dataverse_base(triaged), github_base(triaged)]
+    return reduce(DataFrame.unionByName, [f.select("license") for f in frames])
+
+
 def dataverse_records(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
     """Records of ok Dataverse search responses (``data.items``), every site."""
     return dataverse_hits(triaged, listings).select(*RECORD_COLS)

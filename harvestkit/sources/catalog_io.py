@@ -13,9 +13,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from harvestkit.schemas import CATALOG
-from harvestkit.sources.tables import read_parquet
 
 VERSION_LOG = "_versions"
 
@@ -25,16 +25,22 @@ def new_version() -> str:
     return f"v{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, version: str | None = None) -> str:
+def write_tables(
+    tables: dict[str, DataFrame], root: str, version: str | None = None, split_by: dict[str, str] | None = None
+) -> str:
     """Write each table to ``root/<version>/<name>`` and publish the version.
 
-    Returns the version folder.  The write of each table is a normal
+    ``split_by`` names a column per table; readers that filter on it read only
+    its folders.  Returns the version folder.  The write of each table is a normal
     distributed Parquet write; publication is one appended log row.
     """
     version = version or new_version()
     spark = next(iter(tables.values())).sparkSession
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
+        writer = df.write.mode("errorifexists")
+        if split_by and name in split_by:
+            writer = writer.partitionBy(split_by[name])
+        writer.parquet(f"{root}/{version}/{name}")
     spark.createDataFrame(
         [(version, ",".join(sorted(tables)))], "version string, tables string"
     ).write.mode("append").parquet(f"{root}/{VERSION_LOG}")
@@ -54,12 +60,18 @@ def write_catalog(tables: dict[str, DataFrame], root: str) -> str:
     missing = set(CATALOG) - set(tables)
     if missing:
         raise ValueError(f"catalog tables missing: {sorted(missing)}")
-    return write_tables({name: tables[name].select(*CATALOG[name].fieldNames()) for name in CATALOG}, root)
+    chosen = {name: tables[name].select(*CATALOG[name].fieldNames()) for name in CATALOG}
+    return write_tables(chosen, root, split_by={"projects": "repository_id"})
+
+
+def read_published(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
+    """Table ``name`` of a version folder, its columns in the schema's order."""
+    return spark.read.schema(schema).parquet(f"{folder}/{name}").select(*schema.fieldNames())
 
 
 def read_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five catalog tables of one version folder, with their fixed schemas."""
-    return {name: read_parquet(spark, f"{folder}/{name}", schema) for name, schema in CATALOG.items()}
+    return {name: read_published(spark, folder, name, schema) for name, schema in CATALOG.items()}
 
 
 # Token written for SQL NULL in delimited exports, so that an empty string

@@ -23,6 +23,7 @@ from harvestkit.sources.adapters import (
     listed_names,
     zenodo_records,
 )
+from harvestkit.plans.incremental import append_hits
 from harvestkit.sources.catalog_io import write_catalog
 from harvestkit.sources.responses import triage_responses
 from harvestkit.streaming.common import batch_sink, latest_per_key, run_available, write_batch
@@ -176,6 +177,24 @@ def first_sightings_result(spark: SparkSession, alerts: str) -> DataFrame:
     )
 
 
+# -- the stored catalog, kept current -------------------------------------------
+
+
+def catalog_refresh_stream(
+    hits: DataFrame, stored: dict[str, DataFrame], divisions: DataFrame, root: str, checkpoint: str
+) -> None:
+    """Append each new hit of the feed once to the catalog, under a lasting id.
+
+    ``root`` keeps the appended rows and which hits they came from.  A batch that
+    is replayed after a stop finds its hits there and adds nothing.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        append_hits(batch.sparkSession, stored, batch, divisions, root)
+
+    run_available(hits.writeStream.foreachBatch(sink), checkpoint)
+
+
 # -- the harvest as a stream ---------------------------------------------------
 
 
