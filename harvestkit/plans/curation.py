@@ -11,7 +11,7 @@ from harvestkit.functions.classify import file_class
 from harvestkit.operators.graph import membership_components
 from harvestkit.plans.catalog import with_class_labels, with_topic_codes
 from harvestkit.schemas import PROJECTS
-from harvestkit.sources.adapters import harvested_licenses
+from harvestkit.sources.adapters import base_records
 
 CLASS_COLUMNS = ["type", "primary_class", "secondary_class"]
 
@@ -96,7 +96,7 @@ def license_id(license: Column) -> Column:
 def license_normalisation(licenses: DataFrame, triaged: DataFrame) -> DataFrame:
     """Every license string in use, with its identifier and its stored and harvested rows."""
     stored = licenses.select("license", F.lit(1).alias("s"), F.lit(0).alias("h"))
-    harvested = harvested_licenses(triaged).select("license", F.lit(0).alias("s"), F.lit(1).alias("h"))
+    harvested = base_records(triaged).select("license", F.lit(0).alias("s"), F.lit(1).alias("h"))
     counts = stored.unionByName(harvested).filter(F.col("license").isNotNull()).groupBy("license")
     return counts.agg(F.sum("s").alias("n_stored"), F.sum("h").alias("n_harvested")).select(
         "license", license_id(F.col("license")).alias("license_id"), "n_stored", "n_harvested"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from harvestkit.plans.catalog import build_catalog
 from harvestkit.plans.reports import classification_sheet, repository_report
+from harvestkit.session import new_work_dir
 from harvestkit.sources.adapters import hits_per_response, source_records
 from harvestkit.sources.catalog_io import export_delimited, write_catalog, write_tables
 from harvestkit.sources.responses import quarantine, triage_responses
@@ -33,7 +34,12 @@ def harvest_catalog(responses: DataFrame, divisions: DataFrame, rules=TOPIC_RULE
     """Triage responses, flatten every dialect's hits with their listings and
     load the five catalog tables.  Also returns the quarantined responses and
     the harvest counters under ``quarantine`` and ``harvest_counts``."""
-    triaged = triage_responses(responses).checkpoint(eager=True)
+    spark = responses.sparkSession
+    parsed = new_work_dir(spark, "parsed_responses")
+    # Parsed once; only unusable responses keep their raw body.
+    triaged = triage_responses(responses).withColumn("body", F.when(F.col("outcome") != "ok", F.col("body")))
+    triaged.write.parquet(parsed)
+    triaged = spark.read.parquet(parsed)
     # One record per (search response, position): no de-duplication shuffle.
     tables = build_catalog(source_records(triaged), divisions, rules, deduplicate=False)
     tables["quarantine"] = quarantine(triaged)

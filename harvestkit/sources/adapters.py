@@ -8,19 +8,19 @@ the default of each odd field instead of being dropped.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestkit.functions.text import strip_tags
 from harvestkit.schemas import CREATOR, RECORDS
-from harvestkit.sources.responses import latest_listings, parsed_body
 from harvestkit.taxonomy import DEFAULT_LICENSE, GUESSED_FILE_EXTENSIONS
 
 RESPONSE_COLS = ["response_seq", "fetched_at", "repository_id", "repository_name", "repository_url", "query_string"]
 RECORD_COLS = RECORDS.fieldNames()
 
+# Path of the hit array in each dialect's search body.
+HIT_ARRAYS = {"zenodo": "$.hits.hits", "dataverse": "$.data.items", "github": "$.items"}
+
 
 def _v(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
@@ -48,13 +48,18 @@ def v_string_list(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "array<string>")
 
 
-def _hits(triaged: DataFrame, dialect: str, path: str) -> DataFrame:
-    search = triaged.filter(
-        (F.col("dialect") == dialect) & (F.col("kind") == "search") & (F.col("outcome") == "ok")
+def _hits(triaged: DataFrame, *dialects: str) -> DataFrame:
+    """One row per hit (``h``) of the ok search responses of the given dialects."""
+    search = triaged.filter(F.col("dialect").isin(*dialects) & (F.col("kind") == "search") & (F.col("outcome") == "ok"))
+    found = _by_dialect({d: F.try_variant_get("doc", HIT_ARRAYS[d], "array<variant>") for d in dialects})
+    return search.select(*RESPONSE_COLS, "dialect", F.posexplode(found).alias("hit_pos", "h")).withColumn(
+        "hit_pos", F.col("hit_pos").cast("int")
     )
-    return search.select(
-        *RESPONSE_COLS, F.posexplode(F.try_variant_get("doc", path, "array<variant>")).alias("hit_pos", "h")
-    ).withColumn("hit_pos", F.col("hit_pos").cast("int"))
+
+
+def _by_dialect(values: dict[str, Column]) -> Column:
+    """The value of the row's own dialect."""
+    return F.coalesce(*[F.when(F.col("dialect") == dialect, value) for dialect, value in values.items()])
 
 
 def _object_id_license(obj: Column) -> Column:
@@ -85,9 +90,7 @@ def _placeholder_files(files: Column, doi: Column) -> Column:
     return F.when(F.size(files) > 0, files).otherwise(fallback)
 
 
-def zenodo_records(triaged: DataFrame) -> DataFrame:
-    """Records of ok Zenodo search responses (``hits.hits``)."""
-    hits = _hits(triaged, "zenodo", "$.hits.hits")
+def _zenodo_fields() -> dict[str, Column]:
     m = _v(F.col("h"), "$.metadata")
     files = F.transform(
         F.coalesce(F.try_variant_get("h", "$.files", "array<variant>"), F.array().cast("array<variant>")),
@@ -100,25 +103,20 @@ def zenodo_records(triaged: DataFrame) -> DataFrame:
         ),
     )
     rid = F.try_variant_get(_v(F.col("h"), "$.id"), "$", "string")
-    out = hits.select(
-        *RESPONSE_COLS,
-        "hit_pos",
-        v_string(m, "$.title", "Untitled").alias("title"),
-        strip_tags(v_string(m, "$.description", "")).alias("description"),
-        F.concat("repository_url", F.lit("record/"), F.coalesce(rid, F.lit(""))).alias("project_url"),
-        v_string(m, "$.doi", "").alias("doi"),
-        v_string(m, "$.publication_date", "", null_stays_null=True).alias("upload_date"),
-        v_string(m, "$.language", "en", null_stays_null=True).alias("language"),
-        zenodo_license(m).alias("license"),
-        F.coalesce(F.array_join(v_string_list(m, "$.keywords"), ", "), F.lit("")).alias("keywords_raw"),
-        files.alias("_files"),
-        creators.cast(f"array<{CREATOR.simpleString()}>").alias("creators"),
-    )
-    return out.withColumn("file_names", _placeholder_files(F.col("_files"), F.col("doi"))).select(*RECORD_COLS)
-
-
-def _listing_docs(listings: DataFrame) -> DataFrame:
-    return listings.select("repository_name", "listing_key", parsed_body("body").alias("ldoc"))
+    doi = v_string(m, "$.doi", "")
+    return {
+        "title": v_string(m, "$.title", "Untitled"),
+        "description": strip_tags(v_string(m, "$.description", "")),
+        "project_url": F.concat("repository_url", F.lit("record/"), F.coalesce(rid, F.lit(""))),
+        "doi": doi,
+        "upload_date": v_string(m, "$.publication_date", "", null_stays_null=True),
+        "language": v_string(m, "$.language", "en", null_stays_null=True),
+        "license": zenodo_license(m),
+        "keywords_raw": F.coalesce(F.array_join(v_string_list(m, "$.keywords"), ", "), F.lit("")),
+        "creators": creators.cast(f"array<{CREATOR.simpleString()}>"),
+        "listing_key": F.lit(None).cast("string"),
+        "fallback_files": _placeholder_files(files, doi),
+    }
 
 
 def dataverse_listed_names(doc: Column) -> Column:
@@ -147,14 +145,18 @@ def listed_names(dialect: Column, doc: Column) -> Column:
     )
 
 
-def dataverse_files(listings: DataFrame) -> DataFrame:
-    """(repository_name, listing_key, listed) from Dataverse dataset listings."""
-    return _listing_docs(listings).select("repository_name", "listing_key", dataverse_listed_names(F.col("ldoc")).alias("listed"))
+def listing_rows(triaged: DataFrame) -> DataFrame:
+    """Usable listings with their parsed file names."""
+    ok = triaged.filter((F.col("kind") == "listing") & (F.col("outcome") == "ok"))
+    return ok.select(
+        "repository_name", "listing_key", "fetched_at", "response_seq", listed_names(F.col("dialect"), F.col("doc")).alias("listed")
+    )
 
 
-def github_files(listings: DataFrame) -> DataFrame:
-    """(repository_name, listing_key, listed) from GitHub contents listings."""
-    return _listing_docs(listings).select("repository_name", "listing_key", github_listed_names(F.col("ldoc")).alias("listed"))
+def latest_listed_files(listings: DataFrame) -> DataFrame:
+    """(repository_name, listing_key, listed): the file names of each key's newest listing."""
+    newest = F.max(F.struct("fetched_at", "response_seq", "listed")).getField("listed")
+    return listings.groupBy("repository_name", "listing_key").agg(newest.alias("listed"))
 
 
 def attach_listed_files(base: DataFrame, listed: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -164,10 +166,14 @@ def attach_listed_files(base: DataFrame, listed: DataFrame, keep: list[str] | No
     ``fallback_files``; ``listed`` has (repository_name, listing_key, listed).
     The left join keeps every record.  Many records may point at one listing
     (a dataset found by many searches); adaptive execution splits such a
-    skewed key across tasks.  Returns the record columns, ``files_listed``
+    skewed key across tasks.  Records without a key match nothing and are
+    spread by their own number.  Returns the record columns, ``files_listed``
     and any ``keep`` columns.
     """
-    joined = base.join(listed, ["repository_name", "listing_key"], "left")
+    alone = F.when(F.col("listing_key").isNull(), F.col("response_seq")).otherwise(F.lit(-1).cast("long"))
+    joined = base.withColumn("alone", alone).join(
+        listed.withColumn("alone", F.lit(-1).cast("long")), ["repository_name", "listing_key", "alone"], "left"
+    )
     has = F.coalesce(F.size("listed"), F.lit(0)) > 0
     return (
         joined.withColumn("files_listed", has)
@@ -176,10 +182,7 @@ def attach_listed_files(base: DataFrame, listed: DataFrame, keep: list[str] | No
     )
 
 
-def dataverse_base(triaged: DataFrame) -> DataFrame:
-    """Dataverse records before file attachment, with ``listing_key`` (the
-    global id, null when empty) and ``fallback_files``."""
-    hits = _hits(triaged, "dataverse", "$.data.items")
+def _dataverse_fields() -> dict[str, Column]:
     it = F.col("h")
     authors = F.try_variant_get(it, "$.authors", "array<variant>")
     first_author = F.get(authors, 0)
@@ -192,27 +195,19 @@ def dataverse_base(triaged: DataFrame) -> DataFrame:
     lic_kind = _kind(_v(it, "$.license"))
     lic = v_string(it, "$.license", DEFAULT_LICENSE)
     doi = v_string(it, "$.global_id", "")
-    return hits.select(
-        *RESPONSE_COLS,
-        "hit_pos",
-        v_string(it, "$.name", "Untitled").alias("title"),
-        v_string(it, "$.description", "").alias("description"),
-        v_string(it, "$.url", "", null_stays_null=True).alias("project_url"),
-        doi.alias("doi"),
-        F.substring(v_string(it, "$.published_at", ""), 1, 10).alias("upload_date"),
-        F.lit("en").alias("language"),
-        F.when(lic_kind == "VOID", F.lit("unknown")).when(lic == "", F.lit("unknown")).otherwise(lic).alias("license"),
-        F.coalesce(F.array_join(v_string_list(it, "$.subjects"), ", "), F.lit("")).alias("keywords_raw"),
-        F.array(F.struct(name.alias("name"), F.lit("AUTHOR").alias("role"))).alias("creators"),
-        F.when(doi != "", doi).alias("listing_key"),
-        F.array(F.lit("dataset.zip")).alias("fallback_files"),
-    )
-
-
-def dataverse_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Dataverse records plus ``files_listed`` (names came from a listing)."""
-    listings = latest_listings(triaged) if listings is None else listings
-    return attach_listed_files(dataverse_base(triaged), dataverse_files(listings))
+    return {
+        "title": v_string(it, "$.name", "Untitled"),
+        "description": v_string(it, "$.description", ""),
+        "project_url": v_string(it, "$.url", "", null_stays_null=True),
+        "doi": doi,
+        "upload_date": F.substring(v_string(it, "$.published_at", ""), 1, 10),
+        "language": F.lit("en"),
+        "license": F.when(lic_kind == "VOID", F.lit("unknown")).when(lic == "", F.lit("unknown")).otherwise(lic),
+        "keywords_raw": F.coalesce(F.array_join(v_string_list(it, "$.subjects"), ", "), F.lit("")),
+        "creators": F.array(F.struct(name.alias("name"), F.lit("AUTHOR").alias("role"))),
+        "listing_key": F.when(doi != "", doi),
+        "fallback_files": F.array(F.lit("dataset.zip")),
+    }
 
 
 def guessed_files(title: Column, description: Column, exts=GUESSED_FILE_EXTENSIONS) -> Column:
@@ -225,10 +220,7 @@ def guessed_files(title: Column, description: Column, exts=GUESSED_FILE_EXTENSIO
     return out
 
 
-def github_base(triaged: DataFrame) -> DataFrame:
-    """GitHub records before file attachment, with ``listing_key``
-    (owner/name) and ``fallback_files`` (guessed from the text)."""
-    hits = _hits(triaged, "github", "$.items")
+def _github_fields() -> dict[str, Column]:
     it = F.col("h")
     spdx = v_string(it, "$.license.spdx_id", "")
     lang = v_string(it, "$.language", "")
@@ -237,38 +229,46 @@ def github_base(triaged: DataFrame) -> DataFrame:
     login_for_key = v_string(it, "$.owner.login", "")
     title = v_string(it, "$.name", "")
     description = v_string(it, "$.description", "")
-    return hits.select(
-        *RESPONSE_COLS,
-        "hit_pos",
-        title.alias("title"),
-        description.alias("description"),
-        v_string(it, "$.html_url", "", null_stays_null=True).alias("project_url"),
-        F.lit("").alias("doi"),
-        F.substring(v_string(it, "$.updated_at", ""), 1, 10).alias("upload_date"),
-        F.when(lang == "", F.lit("unknown")).otherwise(lang).alias("language"),
-        F.when(spdx.isin("NOASSERTION", "none", ""), F.lit("unknown")).otherwise(spdx).alias("license"),
-        F.when(F.coalesce(F.size(topics), F.lit(0)) > 0, F.array_join(topics, ", "))
+    return {
+        "title": title,
+        "description": description,
+        "project_url": v_string(it, "$.html_url", "", null_stays_null=True),
+        "doi": F.lit(""),
+        "upload_date": F.substring(v_string(it, "$.updated_at", ""), 1, 10),
+        "language": F.when(lang == "", F.lit("unknown")).otherwise(lang),
+        "license": F.when(spdx.isin("NOASSERTION", "none", ""), F.lit("unknown")).otherwise(spdx),
+        "keywords_raw": F.when(F.coalesce(F.size(topics), F.lit(0)) > 0, F.array_join(topics, ", "))
         .otherwise(F.col("query_string"))
-        .alias("keywords_raw"),
-        F.array(F.struct(login.alias("name"), F.lit("AUTHOR").alias("role"))).alias("creators"),
-        F.concat(login_for_key, F.lit("/"), title).alias("listing_key"),
-        guessed_files(title, description).alias("fallback_files"),
-    )
+        ,
+        "creators": F.array(F.struct(login.alias("name"), F.lit("AUTHOR").alias("role"))),
+        "listing_key": F.concat(login_for_key, F.lit("/"), title),
+        "fallback_files": guessed_files(title, description),
+    }
 
 
-def github_hits(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """GitHub records plus ``files_listed`` (names came from a listing)."""
-    listings = latest_listings(triaged) if listings is None else listings
-    return attach_listed_files(github_base(triaged), github_files(listings))
+DIALECT_FIELDS = {"zenodo": _zenodo_fields, "dataverse": _dataverse_fields, "github": _github_fields}
+
+
+def base_records(triaged: DataFrame, *dialects: str) -> DataFrame:
+    """Records of the given dialects (by default all) before file attachment.
+
+    ``listing_key`` names the record's file listing, null if it has none, and
+    ``fallback_files`` are its file names without one.  All dialects are read
+    in one scan.
+    """
+    dialects = dialects or tuple(DIALECT_FIELDS)
+    fields = {d: DIALECT_FIELDS[d]() for d in dialects}
+    columns = [_by_dialect({d: fields[d][name] for d in dialects}).alias(name) for name in fields[dialects[0]]]
+    return _hits(triaged, *dialects).select(*RESPONSE_COLS, "hit_pos", *columns)
 
 
 def needed_listings(triaged: DataFrame) -> DataFrame:
     """(repository_name, listing_key) of every Dataverse and GitHub hit that names its listing."""
     h = F.col("h")
-    dataverse = _hits(triaged, "dataverse", "$.data.items").select(
+    dataverse = _hits(triaged, "dataverse").select(
         "repository_name", v_string(h, "$.global_id", "").alias("listing_key")
     )
-    github = _hits(triaged, "github", "$.items").select(
+    github = _hits(triaged, "github").select(
         "repository_name", v_string(h, "$.owner.login", "").alias("owner"), v_string(h, "$.name", "").alias("name")
     )
     github = github.filter((F.col("owner") != "") & (F.col("name") != ""))
@@ -276,54 +276,40 @@ def needed_listings(triaged: DataFrame) -> DataFrame:
     return dataverse.filter(F.col("listing_key") != "").unionByName(github)
 
 
-def harvested_licenses(triaged: DataFrame) -> DataFrame:
-    """The license of every record; file listings are not needed for it."""
-    frames = [zenodo_records(triaged), dataverse_base(triaged), github_base(triaged)]
-    return reduce(DataFrame.unionByName, [f.select("license") for f in frames])
+def _with_files(triaged: DataFrame, *dialects: str) -> DataFrame:
+    return attach_listed_files(base_records(triaged, *dialects), latest_listed_files(listing_rows(triaged)))
 
 
-def dataverse_records(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Records of ok Dataverse search responses (``data.items``), every site."""
-    return dataverse_hits(triaged, listings).select(*RECORD_COLS)
+def zenodo_records(triaged: DataFrame) -> DataFrame:
+    """Records of ok Zenodo search responses (``hits.hits``)."""
+    return base_records(triaged, "zenodo").withColumnRenamed("fallback_files", "file_names").select(*RECORD_COLS)
 
 
-def github_records(triaged: DataFrame, listings: DataFrame | None = None) -> DataFrame:
-    """Records of ok GitHub search responses (``items``)."""
-    return github_hits(triaged, listings).select(*RECORD_COLS)
+def dataverse_records(triaged: DataFrame) -> DataFrame:
+    """Records of ok Dataverse search responses (``data.items``), every site."""
+    return _with_files(triaged, "dataverse").select(*RECORD_COLS)
 
 
-def union_sources(*frames: DataFrame) -> DataFrame:
-    """Bag union of record frames, no de-duplication."""
-    out = frames[0].select(*RECORD_COLS)
-    for f in frames[1:]:
-        out = out.unionByName(f.select(*RECORD_COLS))
-    return out
+def github_records(triaged: DataFrame) -> DataFrame:
+    """Records of ok GitHub search responses (``items``)."""
+    return _with_files(triaged, "github").select(*RECORD_COLS)
 
 
 def source_records(triaged: DataFrame) -> DataFrame:
-    """Records of all three dialects; listings are chosen once and shared."""
-    listings = latest_listings(triaged)
-    return union_sources(
-        zenodo_records(triaged), dataverse_records(triaged, listings), github_records(triaged, listings)
-    )
+    """Records of all three dialects, no de-duplication."""
+    return _with_files(triaged).select(*RECORD_COLS)
 
 
 def listing_coverage(triaged: DataFrame) -> DataFrame:
     """Per Dataverse or GitHub site: records, records with listed file names
     and records that fell back to placeholder or guessed names."""
-    listings = latest_listings(triaged)
-    both = dataverse_hits(triaged, listings).unionByName(github_hits(triaged, listings))
-    return both.groupBy("repository_name").agg(
+    return _with_files(triaged, "dataverse", "github").groupBy("repository_name").agg(
         F.count(F.lit(1)).alias("n_hits"),
         F.count_if("files_listed").alias("n_listed"),
         F.count_if(~F.col("files_listed")).alias("n_fallback"),
     )
 
 
-# Path of the hit array in each dialect's search body.
-HIT_ARRAYS = {"zenodo": "$.hits.hits", "dataverse": "$.data.items", "github": "$.items"}
-
-
 def hits_per_response() -> Column:
     """Number of records an ok search response yields (0 when not ok)."""
     n = F.lit(0)

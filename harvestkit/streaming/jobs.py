@@ -17,11 +17,10 @@ from harvestkit.plans.catalog import build_catalog_from_fired, with_fired_codes
 from harvestkit.schemas import RECORDS
 from harvestkit.sources.adapters import (
     attach_listed_files,
-    dataverse_base,
-    github_base,
+    base_records,
     hits_per_response,
-    listed_names,
-    zenodo_records,
+    latest_listed_files,
+    listing_rows,
 )
 from harvestkit.plans.incremental import append_hits
 from harvestkit.sources.catalog_io import write_catalog
@@ -202,22 +201,7 @@ def classified_base_records(triaged: DataFrame, rules=TOPIC_RULES) -> DataFrame:
     """Search hits of all three dialects before file attachment, with
     ``listing_key``, ``fallback_files``, cleaned ``keywords`` and ``fired``
     (the text-only rule results)."""
-    zen = (
-        zenodo_records(triaged)
-        .withColumn("listing_key", F.lit(None).cast("string"))
-        .withColumn("fallback_files", F.col("file_names"))
-        .drop("file_names")
-    )
-    base = zen.unionByName(dataverse_base(triaged)).unionByName(github_base(triaged))
-    return with_fired_codes(base.withColumn("keywords", clean_keywords("keywords_raw")), rules)
-
-
-def listing_rows(triaged: DataFrame) -> DataFrame:
-    """Usable listings with their parsed file names."""
-    ok = triaged.filter((F.col("kind") == "listing") & (F.col("outcome") == "ok"))
-    return ok.select(
-        "repository_name", "listing_key", "fetched_at", "response_seq", listed_names(F.col("dialect"), F.col("doc")).alias("listed")
-    )
+    return with_fired_codes(base_records(triaged).withColumn("keywords", clean_keywords("keywords_raw")), rules)
 
 
 def harvest_stream(
@@ -286,12 +270,7 @@ def harvest_stream_catalog(spark: SparkSession, store: str, divisions: DataFrame
     ids).  A newer listing changes its hits' files, type and classes here.
     """
     hits = spark.read.schema(_hit_store_schema()).parquet(f"{store}/hits").drop("batch_id")
-    listed = (
-        spark.read.schema(LISTING_STORE).parquet(f"{store}/listings")
-        .groupBy("repository_name", "listing_key")
-        .agg(F.max(F.struct("fetched_at", "response_seq", "listed")).alias("l"))
-        .select("repository_name", "listing_key", F.col("l.listed").alias("listed"))
-    )
+    listed = latest_listed_files(spark.read.schema(LISTING_STORE).parquet(f"{store}/listings"))
     records = attach_listed_files(hits, listed, keep=["keywords", "fired"])
     return build_catalog_from_fired(records, divisions)
 
