@@ -527,11 +527,12 @@ def division_classifier(spark: SparkSession, base: str, output: str | None = Non
     from harvestkit.plans import learning
 
     hits = _hits(spark, base)
-    model, data = learning.train_division_classifier(hits, _t(spark, base, "reviewed_classes"))
+    features = learning.hit_features(hits).checkpoint(eager=True)
+    model, data = learning.train_division_classifier(features, _t(spark, base, "reviewed_classes"))
     run = output or new_work_dir(spark, "division_classifier")
     model.write().save(f"{run}/model")
     learning.holdout_accuracy(model, data, hits).write.parquet(f"{run}/holdout_accuracy")
-    return learning.division_predictions(model, hits)
+    return learning.division_predictions(model, features)
 
 
 def description_topics(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -549,5 +550,6 @@ def classifier_holdout_report(spark: SparkSession, base: str) -> DataFrame:
     from harvestkit.plans import learning
 
     hits = _hits(spark, base)
-    model, data = learning.train_division_classifier(hits, _t(spark, base, "reviewed_classes"))
+    features = learning.hit_features(hits).checkpoint(eager=True)
+    model, data = learning.train_division_classifier(features, _t(spark, base, "reviewed_classes"))
     return learning.holdout_accuracy(model, data, hits)

@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Groups with more distinct items than this are "heavy": their pairs are never
-# enumerated unless the pair also qualifies through another group.
-HEAVY_GROUP_ITEMS = 1000
-
-
 def _members(members: DataFrame, item: str, group: str) -> DataFrame:
     return (
         members.select(F.col(group).alias("g"), F.col(item).alias("i"))
@@ -18,61 +13,26 @@ def _members(members: DataFrame, item: str, group: str) -> DataFrame:
     )
 
 
-def _pairs_within(m: DataFrame) -> DataFrame:
-    a = m.select("g", F.col("i").alias("item_a"))
-    b = m.select("g", F.col("i").alias("item_b"))
-    return a.join(b, "g").filter(F.col("item_a") < F.col("item_b"))
-
-
-def cooccurring_pairs(
-    members: DataFrame, item: str, group: str, min_groups: int = 1, heavy_items: int = HEAVY_GROUP_ITEMS
-) -> DataFrame:
+def cooccurring_pairs(members: DataFrame, item: str, group: str, min_groups: int = 1) -> DataFrame:
     """Unordered pairs of different items sharing at least ``min_groups`` groups.
 
     Returns (item_a, item_b, n_groups) with item_a < item_b.  (group, item) is
     de-duplicated first, so an item repeated within a group neither pairs with
     itself nor counts twice.
 
-    With ``min_groups`` = 1 every pair within a group is part of the answer,
-    so pairs are enumerated by a self-join on the group (output-sized; a large
-    group is split across tasks by adaptive skew-join handling).
-
-    With ``min_groups`` >= 2 groups above ``heavy_items`` items are never
-    expanded into all their pairs.  Pairs come from the light groups, plus the
-    pairs inside the intersection of two heavy groups (a pair that qualifies
-    only through heavy groups lies in two of them); each candidate's heavy
-    groups are then counted through membership joins.  The result is exact,
-    and the work is the light groups' pairs plus the qualifying pairs.
+    Items in fewer than ``min_groups`` groups can be in no pair and are left out.
+    Groups that then hold the same items become one group that counts for all of
+    them, so copies of a large group do not list its pairs again.  The self-join
+    on the group can be split by adaptive execution.
     """
     m = _members(members, item, group)
-    if min_groups <= 1:
-        return _pairs_within(m).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_groups"))
-    sizes = m.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
-    heavy_ids = sizes.filter(F.col("n") > heavy_items).select("g")
-    light = m.join(heavy_ids, "g", "left_anti")
-    heavy = m.join(heavy_ids, "g").checkpoint(eager=True)
-
-    light_counts = _pairs_within(light).groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_light"))
-    # Items shared by two heavy groups, and the pairs within each such overlap.
-    h1 = heavy.select(F.col("i"), F.col("g").alias("h1"))
-    h2 = heavy.select(F.col("i"), F.col("g").alias("h2"))
-    shared = h1.join(h2, "i").filter(F.col("h1") < F.col("h2"))
-    sa = shared.select("h1", "h2", F.col("i").alias("item_a"))
-    sb = shared.select("h1", "h2", F.col("i").alias("item_b"))
-    heavy_only = sa.join(sb, ["h1", "h2"]).filter(F.col("item_a") < F.col("item_b")).select("item_a", "item_b")
-    candidates = light_counts.select("item_a", "item_b").unionByName(heavy_only).distinct()
-    in_a = heavy.select(F.col("i").alias("item_a"), "g")
-    in_b = heavy.select(F.col("i").alias("item_b"), "g")
-    heavy_counts = (
-        candidates.join(in_a, "item_a")
-        .join(in_b, ["item_b", "g"])
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("n_heavy"))
-    )
-    total = F.coalesce("n_light", F.lit(0)) + F.coalesce("n_heavy", F.lit(0))
-    return (
-        candidates.join(light_counts, ["item_a", "item_b"], "left")
-        .join(heavy_counts, ["item_a", "item_b"], "left")
-        .select("item_a", "item_b", total.alias("n_groups"))
-        .filter(F.col("n_groups") >= min_groups)
-    )
+    if min_groups > 1:
+        common = m.groupBy("i").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_groups)
+        m = m.join(common.select("i"), "i", "left_semi")
+    sets = m.groupBy("g").agg(F.array_sort(F.collect_list("i")).alias("items")).filter(F.size("items") > 1)
+    sets = sets.groupBy("items").agg(F.min("g").alias("g"), F.count(F.lit(1)).alias("n"))
+    merged = sets.select("g", "n", F.explode("items").alias("item_a")).checkpoint(eager=True)
+    other = merged.select("g", F.col("item_a").alias("item_b"))
+    pairs = merged.join(other, "g").filter(F.col("item_a") < F.col("item_b"))
+    counts = pairs.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_groups"))
+    return counts.filter(F.col("n_groups") >= min_groups)

@@ -134,7 +134,7 @@ def test_sample_per_group(spark):
     assert len({r.id for r in a}) == len(a)
 
 
-def test_cooccurring_pairs_with_heavy_groups(spark):
+def test_cooccurring_pairs_with_large_groups(spark):
     rng = random.Random(9)
     items = [f"k{i:02d}" for i in range(30)]
     rows = []
@@ -154,5 +154,5 @@ def test_cooccurring_pairs_with_heavy_groups(spark):
                 want[(a, b)] = want.get((a, b), 0) + 1
         want = {k: v for k, v in want.items() if v >= threshold}
         got = {(r.item_a, r.item_b): r.n_groups
-               for r in cooccurring_pairs(df, "i", "g", threshold, heavy_items=6).collect()}
+               for r in cooccurring_pairs(df, "i", "g", threshold).collect()}
         assert got == want, threshold

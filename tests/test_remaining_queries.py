@@ -37,11 +37,12 @@ def test_catalog_licenses(spark, data_dir):
 def test_division_classifier_not_worse_than_rules(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     hits = read_table(spark, folder, "hit_records")
-    model, data = learning.train_division_classifier(hits, read_table(spark, folder, "reviewed_classes"))
+    features = learning.hit_features(hits).checkpoint(eager=True)
+    model, data = learning.train_division_classifier(features, read_table(spark, folder, "reviewed_classes"))
     acc = learning.holdout_accuracy(model, data, hits).first()
     assert acc.n_datasets > 0
     assert acc.model_accuracy >= acc.rules_accuracy
-    pred = learning.division_predictions(model, hits)
+    pred = learning.division_predictions(model, features)
     targets = {r.target for r in data.select("target").distinct().collect()}
     assert {r.predicted_code for r in pred.select("predicted_code").distinct().collect()} <= targets
     assert pred.count() == hits.select("response_seq", "hit_pos").distinct().count()
@@ -52,5 +53,8 @@ def test_description_topics(spark, data_dir):
     assignments, topics = learning.description_topics(projects, k=4, max_iter=5)
     rows = assignments.collect()
     assert len(rows) == projects.count()
-    assert all(0 <= r.topic < 4 for r in rows if r.weight > 0)
+    # A project without a usable word has neither topic nor weight.
+    tagged = [r for r in rows if r.topic is not None]
+    assert tagged and all(0 <= r.topic < 4 and r.weight > 0 for r in tagged)
+    assert all(r.weight is None for r in rows if r.topic is None)
     assert topics.count() == 4
