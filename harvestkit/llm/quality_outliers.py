@@ -119,19 +119,29 @@ def text_statistics(docs: DataFrame, text: str, keep: dict[str, Column]) -> Data
     )
 
 
-def _grouped(stats: DataFrame, lang: str, source: str, min_group: int) -> DataFrame:
-    """Adds ``grp``: language and source, or the language, or everything, whichever
-    first has ``min_group`` texts; null is a language or source of its own."""
+def _groups(stats: DataFrame, lang: str, source: str, min_group: int) -> tuple[DataFrame, DataFrame]:
+    """Per language ``_l`` and source ``_r``: ``grp``, whose estimate judges its texts, and
+    a row per ``grp`` whose estimate its texts take part in.
+
+    The judging group is the source, all of its language, or everything, whichever first
+    has ``min_group`` texts; null is a language or source of its own.  Estimates that
+    judge nothing are left out.
+    """
     sizes = stats.filter(~F.col("base_failed")).groupBy(lang, source).agg(F.count(F.lit(1)).alias("_n"))
     sizes = sizes.withColumn("_of_lang", F.sum("_n").over(Window.partitionBy(lang)))
-    name = (
-        F.when(F.col("_n") >= min_group, F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s"), F.lit(1))))
-        .when(F.col("_of_lang") >= min_group, F.to_json(F.struct(F.col(lang).alias("l"))))
-        .otherwise(F.lit(""))
-    )
-    sizes = sizes.select(F.col(lang).alias("_l"), F.col(source).alias("_r"), name.alias("grp"))
+    of_source = F.to_json(F.struct(F.col(lang).alias("l"), F.col(source).alias("s"), F.lit(1)))
+    of_lang = F.to_json(F.struct(F.col(lang).alias("l")))
+    name = F.when(F.col("_n") >= min_group, of_source).when(F.col("_of_lang") >= min_group, of_lang).otherwise(F.lit(""))
+    key = [F.col(lang).alias("_l"), F.col(source).alias("_r")]
+    sizes = sizes.select(*key, name.alias("grp"), F.array(of_source, of_lang, F.lit("")).alias("_all")).checkpoint()
+    used = sizes.select("grp").distinct()
+    parts = sizes.select("_l", "_r", F.explode("_all").alias("grp")).join(used, "grp", "left_semi")
+    return sizes.drop("_all"), parts
+
+
+def _with_group(rows: DataFrame, groups: DataFrame, lang: str, source: str, how: str) -> DataFrame:
     match = F.col(lang).eqNullSafe(F.col("_l")) & F.col(source).eqNullSafe(F.col("_r"))
-    return stats.join(broadcast_if_small(sizes, 20_000), match, "left").drop("_l", "_r").fillna("", ["grp"])
+    return rows.join(broadcast_if_small(groups, 20_000), match, how).drop("_l", "_r")
 
 
 def _factor(moments: DataFrame, names: list[str], floors: list[float]) -> DataFrame:
@@ -215,8 +225,9 @@ def judge_quality(
     A text fails the base rules if it has under 20 words or if over 30 percent
     of its words lie in repeated runs of eight words; so an empty or null text
     fails.  The others are kept if their squared distance to the estimate of
-    their language and source is at most ``cutoff``.  Groups under
-    ``min_group`` texts are judged by their language, or else by all texts.
+    their language and source is at most ``cutoff``.  Sources under
+    ``min_group`` texts are judged by all texts of their language, or else by
+    all texts of the table.
     Repeated rows get the same verdict; an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -226,11 +237,12 @@ def judge_quality(
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     stats = stats.withColumn("base_failed", failed).checkpoint()
     names = list(FEATURES)
-    rows = _grouped(stats, "_lang", "_source", min_group)
-    rows = rows.withColumns({n: F.when(~F.col("base_failed"), F.expr(f)) for n, (f, _) in FEATURES.items()})
-    usable = rows.filter(~F.col("base_failed")).select("grp", *names).checkpoint()
+    judges, parts = _groups(stats, "_lang", "_source", min_group)
+    rows = stats.withColumns({n: F.when(~F.col("base_failed"), F.expr(f)) for n, (f, _) in FEATURES.items()})
+    usable = _with_group(rows.filter(~F.col("base_failed")), parts, "_lang", "_source", "inner")
+    usable = usable.select("grp", *names).checkpoint()
     fit = covariance_estimates(usable, names, [floor for _, floor in FEATURES.values()])
-    judged = _distance(rows, fit, names)
+    judged = _distance(_with_group(rows, judges, "_lang", "_source", "left"), fit, names)
     kept = ~F.col("base_failed") & (F.col("distance") <= cutoff)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     return judged.select(
