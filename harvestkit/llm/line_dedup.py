@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from harvestkit.llm.components import connected_components
 from harvestkit.session import ensure_checkpoint_dir
 
-SHINGLE_CHARS = 12
+SHINGLE_CHARS = 5
 SIMILARITY = 0.8
-# Lines of similarity 0.8 share a band with probability 1 - (1 - 0.8^3)^8 = 0.997.
-BANDS = 8
-BAND_ROWS = 3
+# Lines of similarity 0.8 share a band with probability 1 - (1 - 0.8^5)^15 = 0.997.
+# Unrelated lines share some short shingles, but hardly ever five minima.
+BANDS = 15
+BAND_ROWS = 5
 SEED = 42
 # Candidates compared at once; larger groups are compared block by block.
 BLOCK = 128
@@ -51,15 +52,14 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     one ^= one >> np.uint64(31)
     two = _mix(one[:-1], one[1:], 0)
     four = _mix(two[:-2], two[2:], 1)
-    eight = _mix(four[:-4], four[4:], 2)
-    twelve = _mix(eight[:-4], four[8:], 3)
+    five = _mix(four[:-1], one[4:], 2)
     sizes = np.array([len(p) for p in padded])
     stops = np.cumsum(sizes)
     inside = np.ones(len(codes), bool)
     for k in range(1, SHINGLE_CHARS):
         inside[stops - k] = False
     counts = sizes - (SHINGLE_CHARS - 1)
-    return twelve[inside[: len(twelve)]], np.concatenate([[0], np.cumsum(counts)[:-1]])
+    return five[inside[: len(five)]], np.concatenate([[0], np.cumsum(counts)[:-1]])
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
