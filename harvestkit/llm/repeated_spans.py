@@ -25,7 +25,9 @@ SPAN = 400
 REACH = 256
 GRAM = 16
 BLOCK = 32
+# Longer texts are hashed in pieces with so many window starts each.
 CHUNK_BYTES = 1 << 21
+# Positions in a piece, or in short texts together, fit in these bits.
 PLACE = np.uint64((1 << 24) - 1)
 
 _random = np.random.default_rng(400)
@@ -65,12 +67,19 @@ def _whole(span: np.ndarray, first: np.ndarray, last: np.ndarray, shared: np.nda
     return _mix(_mix(span[first], span[last], 0), form, 2).view(np.int64)
 
 
-def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+def _pieces(data: bytes, chunk: int) -> Iterator[tuple[int, bytes]]:
+    """Offset and bytes of each piece; every window starts in exactly one piece's first ``chunk`` bytes."""
+    for at in range(0, max(len(data) - SPAN + 1, 1), chunk):
+        yield at, data[at : at + chunk + SPAN + REACH]
+
+
+def runs_of(texts: list[bytes], chunk: int = CHUNK_BYTES) -> tuple[np.ndarray, ...]:
     """Owner, place, and two hashes of each run of the texts.
 
     The place holds the run's first window start, how far its last one and its
     anchor lie behind it.  The first hash covers what all equal windows share,
-    the second the whole run.
+    the second the whole run.  Only windows that start in a text's first ``chunk``
+    bytes count.
     """
     sizes = np.array([len(t) for t in texts])
     begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -84,7 +93,7 @@ def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         width *= 2
     anchor = (least[:n] & PLACE).astype(np.int64)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    starts = np.flatnonzero(np.arange(n) + SPAN <= (begins + sizes)[owner])
+    starts = np.flatnonzero(np.arange(n) < np.minimum(begins + sizes - SPAN + 1, begins + chunk)[owner])
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     new = np.append(True, (np.diff(starts) > 1) | (np.diff(anchor[starts]) != 0) | (np.diff(owner[starts]) != 0))
@@ -95,10 +104,10 @@ def runs_of(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return who, place, common[at].view(np.int64), _whole(span, first, last, at)
 
 
-def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
+def _chunks(texts: list[bytes], chunk: int) -> Iterator[tuple[int, int]]:
     low, held = 0, 0
     for k, t in enumerate(texts):
-        if held and held + len(t) > CHUNK_BYTES:
+        if held and held + len(t) > chunk:
             yield low, k
             low, held = k, 0
         held += len(t)
@@ -106,21 +115,23 @@ def _chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield low, len(texts)
 
 
-def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _runs(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFrame]:
     for b in batches:
-        texts, docs = b["data"].tolist(), b["doc"].to_numpy()
-        for low, high in _chunks(texts):
-            who, place, common, whole = runs_of(texts[low:high])
+        pieces = [(doc, at, piece) for doc, data in zip(b["doc"], b["data"]) for at, piece in _pieces(data, chunk)]
+        docs, offsets = np.array([p[0] for p in pieces], np.int64), np.array([p[1] for p in pieces], np.int64)
+        texts = [p[2] for p in pieces]
+        for low, high in _chunks(texts, chunk):
+            who, place, common, whole = runs_of(texts[low:high], chunk)
+            place = place + (offsets[low:high][who] << 16)
             yield pd.DataFrame({"doc": docs[low:high][who], "place": place, "common": common, "whole": whole})
 
 
-def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _blocks(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFrame]:
     """The asked runs of each text in blocks, with the hash of every window."""
     for b in batches:
-        for doc, data, asked in zip(b["doc"], b["data"], b["asked"]):
+        for doc, at, data, place, often in _asked_pieces(b, chunk):
             _, _, common, span = window_hashes(np.frombuffer(data + bytes(SPAN + REACH), np.uint8))
-            place, often = np.array([(r["place"], r["often"]) for r in asked], np.int64).T
-            first = place >> 16
+            first = (place >> 16) - at
             last, anchor = first + (place >> 8) % 256, first + place % 256
             # Blocks are counted from the anchor, so equal windows lie in equal blocks.
             low, high = (anchor - last) // BLOCK, (anchor - first) // BLOCK
@@ -133,8 +144,8 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "doc": doc,
-                    "first": first,
-                    "last": last,
+                    "first": first + at,
+                    "last": last + at,
                     "common": common[shared].view(np.int64),
                     "whole": _whole(span, first, last, shared),
                     "often": often[run] > 0,
@@ -143,6 +154,16 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             )
 
 
+def _asked_pieces(rows: pd.DataFrame, chunk: int) -> Iterator[tuple[int, int, bytes, np.ndarray, np.ndarray]]:
+    """Each piece with asked runs: its text's key, offset, bytes, and the runs' places and marks."""
+    for doc, data, asked in zip(rows["doc"], rows["data"], rows["asked"]):
+        place, often = np.array([(r["place"], r["often"]) for r in asked], np.int64).T
+        nth = (place >> 16) // chunk
+        for k in np.unique(nth):
+            at = int(k) * chunk
+            yield doc, at, data[at : at + chunk + SPAN + REACH], place[nth == k], often[nth == k]
+
+
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Removes the union of each text's repeated windows."""
     for b in batches:
@@ -162,12 +183,12 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield found
 
 
-def repeated_runs(texts: DataFrame) -> DataFrame:
+def repeated_runs(texts: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
     """(doc, first, last): window starts from first to last that also occur elsewhere.
 
     ``texts`` has the columns doc, a key of the text's content, and data, its bytes.
     """
-    runs = texts.mapInPandas(_runs, "doc bigint, place bigint, common bigint, whole bigint").checkpoint()
+    runs = texts.mapInPandas(lambda b: _runs(b, chunk), "doc bigint, place bigint, common bigint, whole bigint").checkpoint()
     shared = runs.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
     runs = runs.join(shared, "common", "left_semi").checkpoint()
     # One of each kind of run stands for its copies.
@@ -181,7 +202,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     asked = kinds.join(_in_several_kinds(kinds), "common", "left_semi")
     asked = asked.groupBy("run.doc").agg(F.collect_list(F.struct("run.place", "often")).alias("asked"))
     blocks = texts.join(asked, "doc").dropDuplicates(["doc"]).mapInPandas(
-        _blocks,
+        lambda b: _blocks(b, chunk),
         "doc bigint, first bigint, last bigint, common bigint, whole bigint, often boolean, spans array<bigint>",
     )
     blocks = blocks.checkpoint()
@@ -205,7 +226,9 @@ def _in_several_kinds(kinds: DataFrame) -> DataFrame:
     return kinds.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", chunk: int = CHUNK_BYTES
+) -> DataFrame:
     """(id, n_bytes, n_removed, n_spans, kept) per row, ``kept`` being the remaining bytes.
 
     A byte goes if any :data:`SPAN` bytes around it also start anywhere else, in
@@ -214,7 +237,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("id", F.xxhash64("text").alias("doc"), F.encode("text", "UTF-8").alias("data"))
-    repeated = repeated_runs(rows.filter(F.length("data") >= SPAN).select("doc", "data"))
+    repeated = repeated_runs(rows.filter(F.length("data") >= SPAN).select("doc", "data"), chunk)
     repeated = repeated.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("repeated"))
     kind = docs.schema[id_col].dataType.simpleString()
     return rows.join(repeated, "doc", "left").select("id", "data", "repeated").mapInPandas(
