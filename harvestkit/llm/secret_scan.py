@@ -35,8 +35,8 @@ LEARNED = "learned"
 KINDS = [kind for kind, *_ in PATTERNS] + [LEARNED]
 
 TOKEN = re.compile(r"\w+(?:[+/.-]+\w+)*=*|[^\w\s]")
-# Tokens that can be secrets at all: eight characters or more, a digit among them.
-CANDIDATE = re.compile(r"\b(?=[\w+/.-]*\d)(?=[\w+/.-]{8})\w+(?:[+/.-]+\w+)*=*")
+# Tokens that look like many secrets do; the model trains on all that surrounds them.
+TELLING = re.compile(r"\b(?=[\w+/.-]*\d)(?=[\w+/.-]{8})\w+(?:[+/.-]+\w+)*=*")
 OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 14
 # Neighbours whose words count, relative to the token.
@@ -45,8 +45,10 @@ AROUND = (-3, -2, -1, 1)
 TRAIN_TEXTS = 1_000
 TRAIN_STRETCHES = 4_000
 STRETCH = 24
-# Characters around a token in which its neighbours are looked up.
-NEAR_CHARS = 80
+# Besides, every so many tokens one stretch of ordinary text.
+PLAIN_EVERY = 480
+# Different tokens whose scores are kept at once.
+KNOWN_TOKENS = 300_000
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -66,7 +68,8 @@ def _shape(token: str) -> list[str]:
     """What a token looks like: the kinds of characters, its length and how often kinds change."""
     size = f"{min(len(token) // 4, 8)}"
     if token.isalpha():
-        return ["a" + size, "alpha", "n" + size]
+        humps = min(sum(a.islower() and b.isupper() for a, b in zip(token, token[1:])) // 2, 4)
+        return [f"a{size}{humps}", f"alpha{humps}", "n" + size]
     kinds = ["0" if c.isdigit() else "a" if c.isalpha() else "-" for c in token]
     changes = min(sum(a != b for a, b in zip(kinds, kinds[1:])) // 3, 4)
     mix = "".join(sorted(set(kinds)))
@@ -163,45 +166,78 @@ def viterbi(scores: np.ndarray, moves: np.ndarray, before: bool, after: bool) ->
 
 
 class Scanner:
-    """Applies a tagger to whole texts.
+    """Applies a tagger to all tokens of whole texts.
 
-    Only candidates can be secrets; every other token is outside, so the chain
-    falls into runs of neighbouring candidates that are decoded by themselves.
+    A token's scores are sums over its shape and its neighbours' words, so what each
+    different token adds is looked up once.  Where outside beats the other tags by more
+    than any neighbours could make up for, it is part of every best path; the chain falls
+    into the runs between such tokens, which are decoded by themselves.
     """
 
     def __init__(self, weights: np.ndarray, moves: np.ndarray):
         self.weights, self.moves = weights, moves
+        self.edges = [weights[_bucket(f"{k}edge")] for k in AROUND]
+        into = (moves - moves[:, [OUTSIDE]]).max(0).clip(0)
+        out_of = (moves - moves[OUTSIDE]).max(1).clip(0)
+        self.most_gain = into + out_of
+        self.known: dict[str, int] = {}
+        self.added = np.empty((1024, 1 + len(AROUND), 3))
+
+    def _learn(self, tokens: list[str]) -> None:
+        """Stores what each token adds to its own scores and to those of its neighbours."""
+        low, high = len(self.known), len(self.known) + len(tokens)
+        while high > len(self.added):
+            self.added = np.concatenate([self.added, np.empty_like(self.added)])
+        self.known.update(zip(tokens, range(low, high)))
+        words = [t.lower()[:20] for t in tokens]
+        seen = [[_bucket(f) for f in (*_shape(t), *[f"{k}{w}" for k in AROUND])] for t, w in zip(tokens, words)]
+        weights = self.weights[np.array(seen)]
+        self.added[low:high, 0] = weights[:, : -len(AROUND)].sum(1)
+        self.added[low:high, 1:] = weights[:, -len(AROUND) :]
+
+    def scores(self, text: str, tokens: list[str]) -> np.ndarray:
+        """The scores of each tag for each token of the text."""
+        if len(self.known) > KNOWN_TOKENS:
+            self.known.clear()
+        known = self.known
+        if fresh := set(tokens).difference(known):
+            self._learn(list(fresh))
+        added = self.added[[known[t] for t in tokens]]
+        scores = added[:, 0] + self.weights[[_bucket(f) for f in _file_features(text)]].sum(0)
+        for nth, k in enumerate(AROUND):
+            if k < 0:
+                scores[-k:] += added[:k, nth + 1]
+                scores[:-k] += self.edges[nth]
+            else:
+                scores[:-k] += added[k:, nth + 1]
+                scores[-k:] += self.edges[nth]
+        return scores
 
     def spans(self, text: str) -> list[tuple[int, int]]:
         """Start and end of each tagged secret."""
-        runs: list[list[tuple[int, int]]] = []
-        for m in CANDIDATE.finditer(text):
-            if runs and text[runs[-1][-1][1] : m.start()].isspace():
-                runs[-1].append(m.span())
-            else:
-                runs.append([m.span()])
-        if not runs:
+        tokens = TOKEN.findall(text)
+        if not tokens:
             return []
-        shared = self.weights[[_bucket(f) for f in _file_features(text)]].sum(0)
+        scores = self.scores(text, tokens)
+        unsure = np.flatnonzero((scores + self.most_gain >= scores[:, [OUTSIDE]])[:, [BEGIN, INSIDE]].any(1))
+        if not len(unsure):
+            return []
+        places = [m.span() for m in TOKEN.finditer(text)]
         found: list[tuple[int, int]] = []
-        for run in runs:
-            scores = np.array([shared + self.weights[self._seen(text, a, z)].sum(0) for a, z in run])
-            tags = viterbi(scores, self.moves, run[0][0] > 0, run[-1][1] < len(text))
-            for k, (a, z) in enumerate(run):
+        for run in np.split(unsure, np.flatnonzero(np.diff(unsure) > 1) + 1):
+            tags = viterbi(scores[run], self.moves, run[0] > 0, run[-1] < len(tokens) - 1)
+            for k, at in enumerate(run):
+                a, z = places[at]
                 if tags[k] == INSIDE and k and tags[k - 1] != OUTSIDE:
                     found[-1] = (found[-1][0], z)
                 elif tags[k] != OUTSIDE:
                     found.append((a, z))
         return found
 
-    @staticmethod
-    def _seen(text: str, a: int, z: int) -> list[int]:
-        before = TOKEN.findall(text, max(0, a - NEAR_CHARS), a)
-        return _features(text[a:z], before, TOKEN.findall(text, z, z + NEAR_CHARS))
-
 
 def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
-    """Stretches of tokens around each candidate, with tags from the pattern finds."""
+    """Stretches of tokens around secrets and what looks like them, and of ordinary text,
+    with tags from the pattern finds."""
     secrets = [(m.start(g), m.end(g)) for _, p, g, least in PATTERNS for m in p.finditer(text) if len(m.group(g)) >= least]
     places = [m.span() for m in TOKEN.finditer(text)]
     if len(places) < STRETCH:
@@ -213,7 +249,7 @@ def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
         tags[held[:1]], tags[held[1:]] = BEGIN, INSIDE
     shared = [_bucket(f) for f in _file_features(text)]
     found = []
-    for centre in [i for i, w in enumerate(words) if CANDIDATE.fullmatch(w)]:
+    for centre in [i for i, w in enumerate(words) if tags[i] or i % PLAIN_EVERY == 0 or TELLING.fullmatch(w)]:
         a = min(max(0, centre - STRETCH // 2), len(words) - STRETCH)
         rows = [_features(words[i], words[max(0, i - 3) : i], words[i + 1 : i + 2]) + shared for i in range(a, a + STRETCH)]
         found.append((bool(tags[centre]), np.array(rows, np.int32).tobytes(), tags[a : a + STRETCH].tobytes()))
@@ -221,7 +257,8 @@ def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
 
 
 def train(docs: DataFrame, text: str = "text", max_texts: int = TRAIN_TEXTS) -> Tagger | None:
-    """A tagger from at most ``max_texts`` texts with digits, those with pattern finds first.
+    """A tagger from at most ``max_texts`` texts, those with likely pattern finds first, then
+    those with long tokens that have digits.
 
     None if the patterns find nothing to learn from.
     """
@@ -230,10 +267,11 @@ def train(docs: DataFrame, text: str = "text", max_texts: int = TRAIN_TEXTS) ->
         for b in batches:
             yield pd.DataFrame([s for t in b["t"] for s in _tagged_stretches(t)], columns=["has", "features", "tags"])
 
-    texts = docs.select(F.col(text).alias("t")).filter(F.rlike("t", F.lit(r"\d[\w+/.-]{7}|[\w+/.-]{7}\d")))
+    texts = docs.select(F.col(text).alias("t")).filter(F.col("t").isNotNull())
+    telling = F.rlike("t", F.lit(r"\d[\w+/.-]{7}|[\w+/.-]{7}\d"))
     likely = F.rlike("t", F.lit("oken|ecret|assw|AKIA|[0-9a-f]{32}"))
     # The order by a hash makes the choice the same in every run.
-    chosen = texts.orderBy(F.desc(likely), F.xxhash64("t")).limit(max_texts)
+    chosen = texts.orderBy(likely.desc(), telling.desc(), F.xxhash64("t")).limit(max_texts)
     found = chosen.mapInPandas(stretches, "has boolean, features binary, tags binary").limit(TRAIN_STRETCHES).toPandas()
     if not found["has"].any():
         return None
