@@ -1,7 +1,9 @@
 """Main text of web pages by text-to-tag ratio.
 
 The standard library's streaming parser turns a page into lines, one per block
-element.  Lines of an article have much text for few tags.  The ratio per line
+element.  Forms and blocks with telling names, such as comments, are left out
+unless they hold an article or most of the page's text.  Lines of an article
+have much text for few tags.  The ratio per line
 is smoothed with a Gaussian, lines above a threshold form clusters, and the
 region that holds the clusters is the article.
 """
@@ -47,46 +49,59 @@ class Line:
 
     region: int
     tags: int = 1
-    parts: list[str] = field(default_factory=list)
+    parts: list[tuple[str, int]] = field(default_factory=list)  # text, doubtful block around it
 
     def text(self) -> str:
-        return " ".join("".join(self.parts).split())
+        return " ".join("".join(part for part, _ in self.parts).split())
 
 
 class LineParser(HTMLParser):
-    """Collects the lines of a page outside elements that never hold article text."""
+    """Collects the lines of a page outside elements that never hold article text.
+
+    Blocks that only their name, role or form element speaks against are numbered;
+    :meth:`kept_lines` decides on them when the whole page is known.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, is it other text, region
-        self.regions = 0
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, is it other text, region, doubtful block
         self.lines = [Line(0)]
+        self.region_blocks = [0]  # the doubtful block around each region
+        self.block_parents = [0]
+        self.minor = [False]  # per doubtful block, whether it or one around it lacks most of the text
 
-    def _around(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _around(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0)
 
     def _new_line(self) -> None:
         region = self._around()[1]
         if self.lines[-1].parts or self.lines[-1].region != region:
             self.lines.append(Line(region))
 
-    def _is_other(self, tag: str, attrs: list[tuple[str, str | None]], region: int) -> bool:
-        if tag in OTHER or (tag == "header" and not region):
+    def _is_other(self, tag: str, given: dict[str, str | None], region: int) -> bool:
+        if (tag in OTHER and tag != "form") or (tag == "header" and not region):
             return True
+        return tag not in ("html", "body", *REGIONS) and ("hidden" in given or given.get("aria-hidden") == "true")
+
+    def _is_doubtful(self, tag: str, given: dict[str, str | None]) -> bool:
         if tag in ("html", "body", *REGIONS):
             return False
-        given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().replace("-", " ").replace("_", " ")
-        hidden = "hidden" in given or given.get("aria-hidden") == "true"
-        return hidden or (given.get("role") or "").lower() in OTHER_ROLES or not OTHER_NAMES.isdisjoint(names.split())
+        role = (given.get("role") or "").lower()
+        return tag == "form" or role in OTHER_ROLES or not OTHER_NAMES.isdisjoint(names.split())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        other, region = self._around()
+        other, region, block = self._around()
         if tag not in VOID:
+            given = dict(attrs)
             if tag in REGIONS and not region and not other:
-                self.regions += 1
-                region = self.regions
-            self.open.append((tag, other or self._is_other(tag, attrs, region), region))
+                region = len(self.region_blocks)
+                self.region_blocks.append(block)
+            other = other or self._is_other(tag, given, region)
+            if not other and self._is_doubtful(tag, given):
+                self.block_parents.append(block)
+                block = len(self.block_parents) - 1
+            self.open.append((tag, other, region, block))
         if tag in BLOCKS:
             self._new_line()
         self.lines[-1].tags += 1
@@ -108,8 +123,43 @@ class LineParser(HTMLParser):
         self.lines[-1].tags += 1
 
     def handle_data(self, data: str) -> None:
-        if not self._around()[0]:
-            self.lines[-1].parts.append(data)
+        other, _, block = self._around()
+        if not other:
+            self.lines[-1].parts.append((data, block))
+
+    def _dropped_blocks(self) -> list[bool]:
+        """Per doubtful block, whether it or one around it holds neither an article nor most of the text."""
+        sizes, holds = [0] * len(self.block_parents), [False] * len(self.block_parents)
+        for line in self.lines:
+            for part, block in line.parts:
+                sizes[block] += len(part.strip())
+        for block in self.region_blocks[1:]:
+            holds[block] = True
+        for block in range(len(sizes) - 1, 0, -1):
+            parent = self.block_parents[block]
+            sizes[parent] += sizes[block]
+            holds[parent] = holds[parent] or holds[block]
+        dropped, self.minor = [False], [False]
+        for block, parent in enumerate(self.block_parents[1:], 1):
+            small = 2 * sizes[block] <= sizes[0]
+            self.minor.append(self.minor[parent] or small)
+            dropped.append(dropped[parent] or (small and not holds[block]))
+        return dropped
+
+    def kept_lines(self) -> list[Line]:
+        """The lines without the doubtful blocks that hold no article; their tags count to the line before."""
+        if len(self.block_parents) == 1:
+            return self.lines
+        dropped = self._dropped_blocks()
+        kept: list[Line] = []
+        for line in self.lines:
+            parts = [p for p in line.parts if not dropped[p[1]]]
+            if kept and not kept[-1].parts and kept[-1].region == line.region:
+                kept[-1].tags += line.tags - 1
+                kept[-1].parts = parts
+            else:
+                kept.append(Line(line.region, line.tags, parts))
+        return kept
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING) -> np.ndarray:
@@ -124,12 +174,13 @@ def extract(html: str) -> str:
 
     The region with most text in content lines wins: an ``article`` or ``main``
     element, taken whole, or else the text from the first to the last content line
-    outside such elements.
+    outside such elements.  An ``article`` inside a smaller block named like comments
+    has no such precedence: it wins only with more text than the rest.
     """
     parser = LineParser()
     parser.feed(html)
     parser.close()
-    lines = [(line.region, line.tags, text) for line in parser.lines if (text := line.text())]
+    lines = [(line.region, line.tags, text) for line in parser.kept_lines() if (text := line.text())]
     if not lines:
         return ""
     regions = np.array([r for r, _, _ in lines])
@@ -137,7 +188,8 @@ def extract(html: str) -> str:
     ratios = smoothed(sizes / np.array([n for _, n, _ in lines]))
     content = ratios >= min(THRESHOLD * ratios.std(), ratios.max())
     weight = np.bincount(regions, sizes * content)
-    best = int(weight[1:].argmax()) + 1 if weight[1:].any() else 0
+    clear = weight * [not parser.minor[b] for b in parser.region_blocks[: len(weight)]]
+    best = int(clear[1:].argmax()) + 1 if clear[1:].any() else int(weight.argmax())
     chosen = np.flatnonzero((regions == best) & (content | (best > 0)))
     return " ".join(lines[k][2] for k in range(chosen[0], chosen[-1] + 1) if regions[k] == best)
 
