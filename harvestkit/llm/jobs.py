@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,11 @@ from harvestkit.llm import (
     line_dedup,
     main_text,
     packing,
+    pivot_clustering,
     quality_outliers,
     repeated_spans,
     secret_scan,
+    shingle_join,
     simhash_dedup,
     toxicity,
 )
@@ -91,3 +95,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without lines that nearly repeat an earlier one."""
     return line_dedup.dedup_lines(_documents(spark, folder)).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their word shingles."""
+    return shingle_join.join_similar(_documents(spark, folder)).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id")
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's cluster, with the spread and the centre of the cluster."""
+    found, centroids = pivot_clustering.cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    found = found.checkpoint()
+    spread = dict(found.groupBy("cluster").agg(F.sum("distance")).collect())
+    total = sum(spread.values())
+    centres = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centroids]
+    about = [(c, n, total, centres[c]) for c, n in spread.items()]
+    about = spark.createDataFrame(about, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return found.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
