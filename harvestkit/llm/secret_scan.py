@@ -41,7 +41,7 @@ OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 14
 # Neighbours whose words count, relative to the token.
 AROUND = (-3, -2, -1, 1)
-# The model trains on at most so many texts.
+# The model trains on at most so many texts, and stretches of their tokens.
 TRAIN_TEXTS = 1_000
 TRAIN_STRETCHES = 4_000
 STRETCH = 24
@@ -91,7 +91,7 @@ def _features(token: str, before: list[str], after: list[str]) -> list[int]:
     words = []
     for k in AROUND:
         side, i = (before, k) if k < 0 else (after, k - 1)
-        words.append(f"{k}{side[i].lower()[:20]}" if -len(side) <= i < len(side) else f"{k}edge")
+        words.append(f"{k}{side[i].lower()}" if -len(side) <= i < len(side) else f"{k}edge")
     return [_bucket(f) for f in _shape(token) + words]
 
 
@@ -189,7 +189,7 @@ class Scanner:
         while high > len(self.added):
             self.added = np.concatenate([self.added, np.empty_like(self.added)])
         self.known.update(zip(tokens, range(low, high)))
-        words = [t.lower()[:20] for t in tokens]
+        words = [t.lower() for t in tokens]
         seen = [[_bucket(f) for f in (*_shape(t), *[f"{k}{w}" for k in AROUND])] for t, w in zip(tokens, words)]
         weights = self.weights[np.array(seen)]
         self.added[low:high, 0] = weights[:, : -len(AROUND)].sum(1)
@@ -256,9 +256,12 @@ def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
     return found
 
 
-def train(docs: DataFrame, text: str = "text", max_texts: int = TRAIN_TEXTS) -> Tagger | None:
-    """A tagger from at most ``max_texts`` texts, those with likely pattern finds first, then
-    those with long tokens that have digits.
+def train(
+    docs: DataFrame, text: str = "text", max_texts: int = TRAIN_TEXTS, max_stretches: int = TRAIN_STRETCHES
+) -> Tagger | None:
+    """A tagger from at most ``max_texts`` different texts, those with likely pattern finds first,
+    then those with long tokens that have digits, and at most ``max_stretches`` of their
+    stretches, those around a find first.
 
     None if the patterns find nothing to learn from.
     """
@@ -268,11 +271,16 @@ def train(docs: DataFrame, text: str = "text", max_texts: int = TRAIN_TEXTS) ->
             yield pd.DataFrame([s for t in b["t"] for s in _tagged_stretches(t)], columns=["has", "features", "tags"])
 
     texts = docs.select(F.col(text).alias("t")).filter(F.col("t").isNotNull())
-    telling = F.rlike("t", F.lit(r"\d[\w+/.-]{7}|[\w+/.-]{7}\d"))
-    likely = F.rlike("t", F.lit("oken|ecret|assw|AKIA|[0-9a-f]{32}"))
-    # The order by a hash makes the choice the same in every run.
-    chosen = texts.orderBy(likely.desc(), telling.desc(), F.xxhash64("t")).limit(max_texts)
-    found = chosen.mapInPandas(stretches, "has boolean, features binary, tags binary").limit(TRAIN_STRETCHES).toPandas()
+    # Texts are ranked by these columns alone; the order by a hash makes the choice the same in every run.
+    ranked = texts.select(
+        F.rlike("t", F.lit("oken|ecret|assw|AKIA|[0-9a-f]{32}")).alias("likely"),
+        F.rlike("t", F.lit(r"\d[\w+/.-]{7}|[\w+/.-]{7}\d")).alias("telling"),
+        F.xxhash64("t").alias("key"),
+    )
+    chosen = ranked.distinct().orderBy(F.desc("likely"), F.desc("telling"), "key").limit(max_texts).select("key")
+    chosen = texts.withColumn("key", F.xxhash64("t")).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
+    found = chosen.select("t").mapInPandas(stretches, "has boolean, features binary, tags binary")
+    found = found.orderBy(F.desc("has"), F.xxhash64("features"), "features").limit(max_stretches).toPandas()
     if not found["has"].any():
         return None
     features = [np.frombuffer(f, np.int32).reshape(STRETCH, -1) for f in found["features"]]

@@ -31,6 +31,11 @@ def _bucket(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "surrogatepass")) % BUCKETS
 
 
+def _words(sentence: str) -> set[str]:
+    """The different words in lower case; lower-casing the text first could move its sentences."""
+    return set(map(str.lower, WORD.findall(sentence)))
+
+
 def _features(word: str) -> tuple[int, int]:
     """Buckets of a word and of its stem, which inflected forms share."""
     return _bucket(word), _bucket(f"{word[:STEM]}-")
@@ -94,7 +99,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str, text: str, label: str
         for b in batches:
             rows = []
             for y, t in zip(b["y"], b["text"]):
-                found = [{f for w in set(WORD.findall(s)) for f in _features(w)} for s in SENTENCE.findall(t.lower())]
+                found = [{f for w in _words(s) for f in _features(w)} for s in SENTENCE.findall(t)]
                 found = [s for s in found if s] or [{_bucket("")}]
                 flat = np.array([w for s in found for w in s], np.int32)
                 rows.append((y, flat.tobytes(), np.array([len(s) for s in found], np.int32).tobytes()))
@@ -138,9 +143,8 @@ def score_documents(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id
         for b in batches:
             rows = []
             for t in b["text"]:
-                lower = t.lower() if len(t.lower()) == len(t) else t
-                spans = [m.span() for m in SENTENCE.finditer(lower)]
-                odds = [sum(map(weights.__getitem__, set(WORD.findall(lower, a, z)))) for a, z in spans]
+                spans = [m.span() for m in SENTENCE.finditer(t)]
+                odds = [sum(map(weights.__getitem__, _words(t[a:z]))) for a, z in spans]
                 p, none = noisy_or(np.array(odds or [0.0]) + bias, np.array([0]))
                 found = [f"{spans[k][0]}:{spans[k][1]}" for k in np.flatnonzero(p >= 0.5) if odds]
                 rows.append((-np.expm1(none[0]), ",".join(found)))
