@@ -29,8 +29,8 @@ PERCENT = 90
 PARTS = 3
 # Largest size in a group by the smallest, about.
 BAND_GROWTH = 1.4
-# Members of one signature that are compared in one piece.
-BLOCK = 1_000
+# About so many shingles make a block of sets; two blocks are compared at once.
+BLOCK = 2_000_000
 # Keys that a broadcast may hold; more are joined by a shuffle.
 SMALL = 1_000_000
 KNOWN = 1 << 20
@@ -172,30 +172,37 @@ def _groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]
         yield rest
 
 
-def _close_profiles(percent: int):
-    """Pairs of a piece that may be similar, are in different components and, if it has two blocks, in both."""
+def _missing_links(percent: int):
+    """Links (a, b) between components of a piece, one for every two that it joins.
+
+    Only members outside the largest component look for others, first by
+    profile, then by their shingles, until each component they touch is joined.
+    """
 
     def of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _groups(batches, "piece"):
-            sets, roots, blocks = rows["set"].to_numpy(), rows["root"].to_numpy(), rows["block"].to_numpy()
-            sizes = rows["n"].to_numpy()
+            sets, blocks, shingles = rows["set"].to_numpy(), rows["block"].to_numpy(), rows["shingles"].tolist()
+            sizes = np.array([len(s) for s in shingles])
             profiles = np.stack([np.frombuffer(p, np.uint16) for p in rows["profile"]])
-            values, counts = np.unique(roots, return_counts=True)
-            most = roots == values[counts.argmax()]
+            _, label, counts = np.unique(rows["root"].to_numpy(), return_inverse=True, return_counts=True)
+            small = label != counts.argmax()
             two = blocks.min() < blocks.max()
-            left, right = [], []
-            for i in np.flatnonzero(~most):
-                other = (roots != roots[i]) & (most | (sets > sets[i]))
+            links = []
+            for i in np.flatnonzero(small):
+                possible = (label != label[i]) & (~small | (np.arange(len(sets)) > i))
                 if two:
-                    other &= blocks != blocks[i]
-                other = np.flatnonzero(other)
-                apart = (profiles[other] != profiles[i]).sum(1)
-                other = other[(100 + percent) * apart <= (100 - percent) * (sizes[other] + sizes[i])]
-                left.append(np.full(len(other), sets[i]))
-                right.append(sets[other])
-            if left:
-                left, right = np.concatenate(left), np.concatenate(right)
-                yield pd.DataFrame({"a": np.minimum(left, right), "b": np.maximum(left, right)})
+                    possible &= blocks != blocks[i]
+                others = np.flatnonzero(possible)
+                apart = (profiles[others] != profiles[i]).sum(1)
+                near = (100 + percent) * apart <= (100 - percent) * (sizes[others] + sizes[i])
+                for j in others[near]:
+                    if label[j] == label[i]:
+                        continue
+                    both = len(np.intersect1d(shingles[i], shingles[j], assume_unique=True))
+                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                        links.append((int(sets[i]), int(sets[j])))
+                        label[label == label[j]] = label[i]
+            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     return of_batches
 
@@ -208,16 +215,17 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return rows.filter(100 * F.col("both") >= percent * (F.size("of_a") + F.size("of_b") - F.col("both"))).select("a", "b")
 
 
-def _in_pieces(members: DataFrame) -> DataFrame:
-    """Cuts each signature's members into blocks; a piece holds two blocks, or one if all fit into it."""
-    sizes = members.groupBy("signature").agg(
-        F.count(F.lit(1)).alias("members"), F.min("root").alias("low"), F.max("root").alias("high")
+def _in_pieces(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """Cuts each hub's members into blocks; a piece holds two blocks, or one if all fit into it."""
+    sizes = members.groupBy("hub", "band").agg(
+        F.sum("n").alias("shingles"), F.min("root").alias("low"), F.max("root").alias("high")
     )
-    sizes = sizes.filter("low < high").select("signature", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-    rows = members.join(sizes, "signature").withColumn("block", F.expr("pmod(xxhash64(set), blocks)"))
+    sizes = sizes.filter("low < high").select("hub", "band", F.ceil(F.col("shingles") / BLOCK).alias("blocks"))
+    rows = members.join(sizes, ["hub", "band"]).withColumn("block", F.expr("pmod(xxhash64(set), blocks)"))
     rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    piece = F.xxhash64("signature", F.least("block", "with"), F.greatest("block", "with"))
-    return rows.select(piece.alias("piece"), "block", "set", "root", "n", "profile")
+    piece = F.xxhash64("hub", "band", F.least("block", "with"), F.greatest("block", "with"))
+    profile = F.filter("profiles", lambda p: p["band"] == F.col("band"))[0]["profile"]
+    return rows.join(compared, "set").select(piece.alias("piece"), "block", "set", "root", "shingles", profile.alias("profile"))
 
 
 def join_similar(
@@ -232,8 +240,8 @@ def join_similar(
     Two texts link if the shingles they share are at least ``percent`` percent
     of those that either has.  Letters A to Z match in either case.  Texts with
     equal sets, repeated rows included, are compared as one.  Each signature's
-    most copied set is compared with the others first; members that this leaves
-    in different components are then compared in blocks.  Texts that are null or
+    most copied set, its hub, is compared with the others first; what this leaves in
+    different components is then compared in blocks, hub by hub.  Texts that are null or
     have no words link with nothing; an empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -275,12 +283,11 @@ def join_similar(
     links = _similar(pairs, compared, percent).checkpoint()
 
     reached = connected_components(links, "a", "b").withColumnRenamed("node", "set")
-    profiles = compared.select("set", F.inline("profiles"))
-    members = members.join(reached, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    members = members.withColumn("band", F.col("signature").bitwiseAND(F.lit(255)).cast("int")).join(profiles, ["set", "band"])
-    pieces = _in_pieces(members).repartition("piece").sortWithinPartitions("piece")
-    close = pieces.mapInPandas(_close_profiles(percent), "a bigint, b bigint").distinct()
-    links = links.union(_similar(close, compared, percent))
+    members = members.join(hubs, "signature").withColumn("band", F.col("signature").bitwiseAND(F.lit(255)).cast("int"))
+    members = members.select("hub", "band", "set", "n").distinct().join(reached, "set", "left")
+    members = members.withColumn("root", F.coalesce("root", "set"))
+    pieces = _in_pieces(members, compared).repartition("piece").sortWithinPartitions("piece")
+    links = links.union(pieces.mapInPandas(_missing_links(percent), "a bigint, b bigint"))
 
     reached = connected_components(links, "a", "b").withColumnRenamed("node", "set")
     grouped = sets.join(reached, "set", "left").withColumn("root", F.coalesce("root", "set"))
