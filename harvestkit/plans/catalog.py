@@ -124,24 +124,18 @@ def with_catalog_ids(records: DataFrame, offsets: dict[str, Column | int] | None
 
 
 def classified_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
-    """Distinct, prepared and classified hits, checkpointed.
+    """Distinct, prepared and classified hits.
 
     Classification runs right after the de-duplication shuffle, spread over
     all its partitions, and before ids are numbered.
     """
     recs = distinct_hits(hits) if deduplicate else hits
-    recs = with_class_labels(with_topic_codes(prepare_records(recs), rules), divisions)
-    return recs.checkpoint(eager=True)
-
-
-def enrich_hits(hits: DataFrame, divisions: DataFrame, rules=TOPIC_RULES, deduplicate: bool = True) -> DataFrame:
-    """Distinct hits with type, codes, labels, project id and child start ids."""
-    return with_catalog_ids(classified_hits(hits, divisions, rules, deduplicate))
+    return with_class_labels(with_topic_codes(prepare_records(recs), rules), divisions)
 
 
 def _project_columns() -> list[Column]:
+    """Every column of a projects row but its id."""
     return [
-        F.col("id"),
         F.col("query_string"),
         F.col("repository_id"),
         F.col("repository_url"),
@@ -170,25 +164,21 @@ PROJECT_COLUMNS = [
     "download_repository_folder", "download_project_folder", "download_version_folder", "download_method",
 ]
 
-CHILD_COLUMNS = ["license", "file_names", "keywords", "creators", "file_start", "keyword_start", "person_start"]
+CHILD_COLUMNS = ["license", "file_names", "keywords", "creators"]
 
 
-def project_rows(enriched: DataFrame) -> DataFrame:
-    """The 20-column projects row of each enriched hit.
+def loadable_rows(classified: DataFrame) -> DataFrame:
+    """What the five tables need of each classified hit, without ids.
 
-    Classification has already seen the full text; the title is cut to 500
-    and the description to 1,000 characters only here.
+    Classification has already seen the full text; the title is cut to 500 and
+    the description to 1,000 characters here, before rows are moved to number them.
     """
-    if set(PROJECT_COLUMNS) <= set(enriched.columns):
-        return enriched.select(*PROJECT_COLUMNS)
-    return enriched.select(*_project_columns())
+    return classified.select(*HIT_KEY, *_project_columns(), *CHILD_COLUMNS)
 
 
-def loadable_rows(enriched: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Project columns (already cut and derived) plus what the child tables
-    need and any ``keep`` columns; other raw fields are dropped."""
-    extra = [c for c in ("license_start",) if c in enriched.columns] + (keep or [])
-    return enriched.select(*_project_columns(), *CHILD_COLUMNS, *extra)
+def project_rows(enriched: DataFrame) -> DataFrame:
+    """The 20-column projects row of each numbered row."""
+    return enriched.select(*PROJECT_COLUMNS)
 
 
 def license_rows(enriched: DataFrame) -> DataFrame:
@@ -257,8 +247,8 @@ def build_catalog_from_fired(records: DataFrame, divisions: DataFrame) -> dict[s
         .withColumn("creators", F.coalesce("creators", _empty_creators()))
         .withColumn("type", project_type("file_names"))
     )
-    recs = with_class_labels(with_codes_from_fired(recs), divisions).checkpoint(eager=True)
-    return catalog_tables(loadable_rows(with_catalog_ids(recs)).checkpoint(eager=True))
+    recs = loadable_rows(with_class_labels(with_codes_from_fired(recs), divisions)).checkpoint(eager=True)
+    return catalog_tables(with_catalog_ids(recs).checkpoint(eager=True))
 
 
 def build_catalog(
@@ -271,5 +261,5 @@ def build_catalog(
     classification runs once, the five projections read the stored result,
     and a lost executor costs a re-read instead of a recomputation.
     """
-    enriched = loadable_rows(enrich_hits(hits, divisions, rules, deduplicate)).checkpoint(eager=True)
-    return catalog_tables(enriched)
+    rows = loadable_rows(classified_hits(hits, divisions, rules, deduplicate)).checkpoint(eager=True)
+    return catalog_tables(with_catalog_ids(rows).checkpoint(eager=True))

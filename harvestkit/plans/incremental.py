@@ -72,8 +72,8 @@ def append_hits(
         ("person_role", "person_start"),
     ):
         maxima[col] = int(current[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
-    enriched = with_catalog_ids(with_class_labels(with_topic_codes(new, rules), divisions), maxima)
-    enriched = loadable_rows(enriched, keep=HIT_KEY).checkpoint(eager=True)
+    rows = loadable_rows(with_class_labels(with_topic_codes(new, rules), divisions))
+    enriched = with_catalog_ids(rows, maxima).checkpoint(eager=True)
     tables = {name: df.select(*CATALOG[name].fieldNames()) for name, df in catalog_tables(enriched).items()}
     store_load(tables | {LOADED: enriched.select(*LOADED_HITS.fieldNames())}, root)
     return appended_catalog(spark, stored, root)

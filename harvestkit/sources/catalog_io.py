@@ -79,15 +79,21 @@ def read_catalog(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 NULL_TOKEN = "\\N"
 
 
+def _strings(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+
+
 def export_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write a report as delimited text with a header row and no index column.
 
     Rows keep the DataFrame's order: a sorted frame is range-partitioned, so
     the part files in name order hold the rows in order.  Empty strings are
-    written as "" and nulls as \\N; use :func:`read_delimited` to read back.
+    written as "" and nulls as \\N; a text that starts with a backslash gets a
+    second one.  Use :func:`read_delimited` to read back.
     """
+    marked = {c: F.when(F.startswith(c, F.lit("\\")), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _strings(df.schema)}
     (
-        df.write.mode("errorifexists")
+        df.withColumns(marked).write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("nullValue", NULL_TOKEN)
@@ -109,9 +115,13 @@ def export_report(df: DataFrame, path: str, fmt: str = "csv") -> None:
         raise ValueError(f"unsupported format {fmt!r}")
 
 
-def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> DataFrame:
-    """Read a report written by :func:`export_delimited`."""
-    return (
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
+    """Read a report written by :func:`export_delimited`, its rows in the order written.
+
+    Rows follow each other by part file and place in it; a file is never split,
+    as values may hold line breaks.
+    """
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
@@ -123,3 +133,7 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",") -> Da
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    plain = {c: F.when(F.startswith(c, F.lit("\\")), F.substring(c, 2, 1 << 30)).otherwise(F.col(c)) for c in _strings(schema)}
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int")
+    placed = rows.select("*", part.alias("_part"), F.monotonically_increasing_id().alias("_place"))
+    return placed.orderBy("_part", "_place").withColumns(plain).select(*schema.fieldNames())

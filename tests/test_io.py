@@ -22,7 +22,7 @@ def test_read_with_schema_rejects_missing_and_mistyped(spark, sf001, scratch_dir
 
 def test_delimited_round_trip_keeps_nulls_and_odd_text(spark, scratch_dir):
     # Made-up titles with the characters that break naive CSV writers.
-    rows = [(1, ""), (2, None), (3, '  padded "quoted", text  '), (4, "line\nbreak\r\nand\ttab"), (5, "\\N-like")]
+    rows = [(1, ""), (2, None), (3, '  padded "quoted", text  '), (4, "line\nbreak\r\nand\ttab"), (5, "\\N-like"), (6, "\\N"), (7, "\\\\N"), (8, "\\")]
     schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("title", T.StringType())])
     df = spark.createDataFrame(rows, schema).orderBy("id")
     export_delimited(df, f"{scratch_dir}/sheet")
@@ -30,6 +30,14 @@ def test_delimited_round_trip_keeps_nulls_and_odd_text(spark, scratch_dir):
     assert [tuple(r) for r in back] == rows
 
 
+def test_delimited_rows_come_back_in_order(spark, scratch_dir):
+    # Part files of very different sizes, which Spark would read largest first.
+    rows = spark.range(3000).selectExpr("id", "repeat('x', cast(id as int)) as title").repartitionByRange(7, "id")
+    export_delimited(rows.sortWithinPartitions("id"), f"{scratch_dir}/sheet")
+    back = read_delimited(spark, f"{scratch_dir}/sheet", rows.schema).collect()
+    assert [r["id"] for r in back] == list(range(3000))
+
+
 def test_versions_publish_atomically(spark, scratch_dir):
     root = f"{scratch_dir}/catalog"
     first = write_tables({"t": spark.range(3)}, root)
