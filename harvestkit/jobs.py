@@ -14,7 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestkit.plans import catalog as cat
-from harvestkit.plans import curation, feed, harvest, planning, relations, reports, reviews
+from harvestkit.plans import curation, discovery, feed, harvest, monitoring, planning, relations, reports, reviews
 from harvestkit.session import ensure_checkpoint_dir, new_work_dir
 from harvestkit.sources import adapters, catalog_io, responses as resp
 from harvestkit.sources.tables import read_table
@@ -264,6 +264,27 @@ def rule_review_agreement(spark: SparkSession, base: str) -> DataFrame:
     return reviews.rule_review_agreement(_hits(spark, base), _t(spark, base, "reviewed_classes"))
 
 
+def reviewer_reliability(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Each reviewer's error rate; each dataset's likeliest division is written with its probability."""
+    from harvestkit.plans import reliability
+
+    rates, truths = reliability.reviewer_reliability(_t(spark, base, "reviewed_classes"))
+    truths.write.parquet(output or new_work_dir(spark, "reviewer_reliability"))
+    return rates
+
+
+def review_as_of(spark: SparkSession, base: str) -> DataFrame:
+    from harvestkit.plans import reliability
+
+    return reliability.review_as_of(_t(spark, base, "reviewed_classes"), _hits(spark, base))
+
+
+def keyword_division_rules(spark: SparkSession, base: str) -> DataFrame:
+    from harvestkit.plans import associations
+
+    return associations.keyword_division_rules(_hits(spark, base), _t(spark, base, "reviewed_classes"))
+
+
 # -- stored responses ----------------------------------------------------------
 
 
@@ -444,6 +465,27 @@ def stream_catalog_refresh(spark: SparkSession, base: str, output: str | None =
     return appended_projects(spark, f"{run}/catalog")
 
 
+def listing_delays_stream(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """How long each hit waits for its file listing, from the response stream.
+
+    Run again on the same ``output``, it goes on with the responses that are new since.
+    """
+    from harvestkit.streaming import requests
+
+    run = output or new_work_dir(spark, "listing_delays_stream")
+    requests.listing_delays_stream(_stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint")
+    return requests.listing_delays(spark, f"{run}/store")
+
+
+def retry_schedule_stream(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """When each failed request is due again, from the response stream; continues like the job above."""
+    from harvestkit.streaming import requests
+
+    run = output or new_work_dir(spark, "retry_schedule_stream")
+    requests.retry_schedule_stream(_stream(spark, base, "responses"), f"{run}/store", f"{run}/checkpoint")
+    return requests.retry_schedule_result(spark, f"{run}/store")
+
+
 # -- incremental loads -----------------------------------------------------------
 
 
@@ -514,6 +556,28 @@ def search_term_plan(spark: SparkSession, base: str) -> DataFrame:
     return planning.search_term_plan(_hits(spark, base))
 
 
+def outage_episodes(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.outage_episodes(_responses(spark, base))
+
+
+def harvest_volume_breaks(spark: SparkSession, base: str) -> DataFrame:
+    return monitoring.harvest_volume_breaks(_hits(spark, base))
+
+
+def search_term_suggestions(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return discovery.search_term_suggestions(_t(spark, base, "projects"), k)
+
+
+def related_datasets(spark: SparkSession, base: str) -> DataFrame:
+    return discovery.related_datasets(_t(spark, base, "projects"))
+
+
+def creator_identities(spark: SparkSession, base: str) -> DataFrame:
+    from harvestkit.plans import identities
+
+    return identities.creator_identities(_t(spark, base, "person_role"))
+
+
 def license_normalisation(spark: SparkSession, base: str) -> DataFrame:
     return curation.license_normalisation(_t(spark, base, "project_licenses"), resp.triage_responses(_responses(spark, base)))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from harvestkit.operators.runs import with_run_numbers
 from harvestkit.plans.catalog import HIT_KEY, distinct_hits
 from harvestkit.schemas import RECORDS
 from harvestkit.sources.loads import newest_load, read_loads, store_load
@@ -28,33 +29,12 @@ HISTORY = T.StructType(
 
 
 def periods(observed: DataFrame) -> DataFrame:
-    """One row per longest run of successive hits that show the same metadata.
-
-    Runs are numbered hour by hour: a window covers one dataset's hits of one
-    hour, and only one summary row per hour is ordered over the whole time.  A
-    dataset that every search finds is therefore spread over many tasks.
-    """
-    state = F.struct(*SHOWN)
-    hits = observed.select(
-        *DATASET, *ORDER, state.alias("state"), F.substring(F.col("fetched_at").cast("string"), 1, 13).alias("hour")
-    )
-    within = Window.partitionBy(*DATASET, "hour").orderBy(*ORDER)
-    changed = (F.row_number().over(within) > 1) & ~F.lag("state").over(within).eqNullSafe(F.col("state"))
-    hits = hits.withColumn("turn", changed.cast("long"))
-    hits = hits.withColumn("turns", F.sum("turn").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    hours = hits.groupBy(*DATASET, "hour").agg(
-        F.min_by("state", F.struct(*ORDER)).alias("first"),
-        F.max_by("state", F.struct(*ORDER)).alias("last"),
-        F.max("turns").alias("inner"),
-    )
-    across = Window.partitionBy(*DATASET).orderBy("hour")
-    opens = (F.row_number().over(across) == 1) | ~F.lag("last").over(across).eqNullSafe(F.col("first"))
-    hours = hours.withColumn("opens", opens.cast("long"))
-    runs_so_far = F.sum(F.col("opens") + F.col("inner")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hours = hours.select(*DATASET, "hour", (runs_so_far - F.col("inner")).alias("base"))
+    """One row per longest run of successive hits that show the same metadata."""
+    hour = F.substring(F.col("fetched_at").cast("string"), 1, 13)
+    hits = observed.select(*DATASET, *ORDER, F.struct(*SHOWN).alias("state"), hour.alias("hour"))
     runs = (
-        hits.join(hours, [*DATASET, "hour"])
-        .groupBy(*DATASET, (F.col("base") + F.col("turns")).alias("version_no"))
+        with_run_numbers(hits, DATASET, "hour", ORDER, "state", "version_no")
+        .groupBy(*DATASET, "version_no")
         .agg(F.min("fetched_at").alias("valid_from"), F.any_value("state").alias("state"), F.count(F.lit(1)).alias("n_hits"))
     )
     following = runs.select(*DATASET, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))

@@ -262,17 +262,18 @@ def base_records(triaged: DataFrame, *dialects: str) -> DataFrame:
     return _hits(triaged, *dialects).select(*RESPONSE_COLS, "hit_pos", *columns)
 
 
-def needed_listings(triaged: DataFrame) -> DataFrame:
-    """(repository_name, listing_key) of every Dataverse and GitHub hit that names its listing."""
+def needed_listings(triaged: DataFrame, *keep: str) -> DataFrame:
+    """(repository_name, listing_key) of every Dataverse and GitHub hit that names its
+    listing, with ``keep`` columns of the hit (hit_pos) and its response."""
     h = F.col("h")
     dataverse = _hits(triaged, "dataverse").select(
-        "repository_name", v_string(h, "$.global_id", "").alias("listing_key")
+        "repository_name", v_string(h, "$.global_id", "").alias("listing_key"), *keep
     )
     github = _hits(triaged, "github").select(
-        "repository_name", v_string(h, "$.owner.login", "").alias("owner"), v_string(h, "$.name", "").alias("name")
+        "repository_name", v_string(h, "$.owner.login", "").alias("owner"), v_string(h, "$.name", "").alias("name"), *keep
     )
     github = github.filter((F.col("owner") != "") & (F.col("name") != ""))
-    github = github.select("repository_name", F.concat_ws("/", "owner", "name").alias("listing_key"))
+    github = github.select("repository_name", F.concat_ws("/", "owner", "name").alias("listing_key"), *keep)
     return dataverse.filter(F.col("listing_key") != "").unionByName(github)
 
 
