@@ -39,10 +39,8 @@ def related_datasets(projects: DataFrame, k: int = 5, index_words: int = INDEX_W
     return found.select(F.col("a").alias("project_url"), F.col("b").alias("related_url"), "score")
 
 
-def _phrases(text: str, size: int = PHRASE_WORDS) -> Column:
+def _phrases(words: str, size: int = PHRASE_WORDS) -> Column:
     """All sequences of one to ``size`` successive words, joined by spaces."""
-    words = text_words(text)
-
     def of_length(n: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (n - 1), F.lit(1)))
         found = F.transform(starts, lambda i: F.array_join(F.slice(words, i, n), " "))
@@ -64,11 +62,13 @@ def search_term_suggestions(projects: DataFrame, k: int = 100, min_datasets: int
     """
     is_qda = F.col("type") == "QDA_PROJECT"
     datasets = stored_datasets(projects).select(
-        is_qda.alias("qda"), F.array_distinct(F.concat(_phrases("title"), _phrases("description"))).alias("phrases")
+        is_qda.alias("qda"), text_words("title").alias("title"), text_words("description").alias("description")
     )
+    # Stored, so that a text is not split again for each of its phrases.
     datasets = datasets.checkpoint()
     a, b = datasets.agg(F.count_if("qda"), F.count_if(~F.col("qda"))).first()
-    counts = datasets.select("qda", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(
+    phrases = F.array_distinct(F.concat(_phrases("title"), _phrases("description")))
+    counts = datasets.select("qda", F.explode(phrases).alias("phrase")).groupBy("phrase").agg(
         F.count_if("qda").alias("n_qda"), F.count_if(~F.col("qda")).alias("n_other")
     )
     if not a or not b:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestkit.operators.batches import grouped
 from harvestkit.session import ship_by_value
 
 ship_by_value(sys.modules[__name__])
@@ -77,10 +78,10 @@ def linked_forms(given: list[list[str]]) -> np.ndarray:
     return group
 
 
-def _linked(forms: pd.DataFrame) -> pd.DataFrame:
-    found = linked_forms([list(g) for g in forms["given"]])
-    smallest = forms["smallest"].groupby(found).transform("min")
-    return pd.DataFrame({"family": forms["family"], "given": forms["given"], "person": smallest})
+def _linked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for forms in grouped(batches, "group"):
+        found = linked_forms([list(g) for g in forms["given"]])
+        yield forms[["family", "given"]].assign(person=forms["smallest"].groupby(found).transform("min"))
 
 
 def creator_identities(people: DataFrame) -> DataFrame:
@@ -93,12 +94,12 @@ def creator_identities(people: DataFrame) -> DataFrame:
     rows = people.filter(F.col("name").isNotNull()).select("name", "project_id").distinct().checkpoint()
     names = rows.select("name").distinct().mapInPandas(_named, "name string, family string, given array<string>").checkpoint()
     forms = names.groupBy("family", "given").agg(F.min("name").alias("smallest"))
-    letter = F.substring(F.col("given")[0], 1, 1)
-    several = forms.filter(F.size("given") > 0).groupBy("family", letter.alias("letter")).applyInPandas(
-        _linked, "family string, given array<string>, person string"
-    )
-    alone = forms.filter(F.size("given") == 0).select("family", "given", F.col("smallest").alias("person"))
-    known = names.join(several.unionByName(alone), ["family", "given"]).select("name", "person").checkpoint()
+    forms = forms.withColumn("group", F.xxhash64("family", F.substring(F.get("given", F.lit(0)), 1, 1))).checkpoint()
+    several = forms.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("group")
+    linked = forms.join(several, "group").repartition("group").sortWithinPartitions("group")
+    linked = linked.mapInPandas(_linked, "family string, given array<string>, person string")
+    alone = forms.join(several, "group", "left_anti").select("family", "given", F.col("smallest").alias("person"))
+    known = names.join(linked.unionByName(alone), ["family", "given"]).select("name", "person").checkpoint()
     counts = known.groupBy("person").agg(F.count(F.lit(1)).alias("n_names"))
     projects = rows.join(known, "name").groupBy("person").agg(F.count_distinct("project_id").alias("n_projects"))
     return known.join(counts, "person").join(projects, "person").select("name", "person", "n_names", "n_projects")
