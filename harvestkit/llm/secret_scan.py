@@ -2,8 +2,9 @@
 
 Fixed patterns find secrets of known forms.  The random field learns from those
 finds what a secret looks like (its shape, the words around it, the kind of
-file) and tags each token as outside, begin or inside, which also finds secrets
-of other forms.  Tags are decoded by Viterbi.
+file) and tags each token as outside, begin or inside.  Each find is also shown
+with made-up values of other forms behind other key words, so that the field
+finds secrets that no pattern knows.  Tags are decoded by Viterbi.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from random import Random
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Kind, pattern, and the group whose length decides, with the least length.
@@ -43,13 +45,32 @@ BUCKETS = 1 << 14
 AROUND = (-3, -2, -1, 1)
 # The model trains on at most so many texts, and stretches of their tokens.
 TRAIN_TEXTS = 1_000
-TRAIN_STRETCHES = 4_000
+TRAIN_STRETCHES = 3_000
 STRETCH = 24
 # Besides, every so many tokens one stretch of ordinary text.
 PLAIN_EVERY = 480
 # Different tokens whose scores are kept at once.
 KNOWN_TOKENS = 300_000
 
+# Each find is also learned with so many made-up values.
+VARIANTS = 6
+# What may stand before a secret, and the characters and lengths of its forms.
+LEADS = [
+    *[(key, mark) for key in ("pwd", "pass", "db_pass", "auth", "credential", "private_key", "access_key", "token") for mark in "=:"],
+    (":", "Bearer"),
+    (":", "Basic"),
+    ("=", '"'),
+    (":", "'"),
+]
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+FORMS = [
+    (LOWER + UPPER + DIGITS, 16, 48),
+    (LOWER + UPPER, 16, 40),
+    (LOWER + DIGITS, 8, 32),
+    (UPPER + DIGITS, 12, 32),
+    ("abcdef" + DIGITS, 16, 64),
+]
+
 Span = tuple[int, int, int]  # start, kind, end
 
 
@@ -235,6 +256,19 @@ class Scanner:
         return found
 
 
+def _varied(words: list[str], at: int, random: Random) -> tuple[list[str], np.ndarray]:
+    """The words with a made-up secret at a place and a made-up lead before it, and their tags."""
+    letters, least, most = random.choice(FORMS)
+    value = "".join(random.choices(letters, k=random.randint(least, most)))
+    # Long values with digits are secrets anywhere.
+    lead = random.choice([(), random.choice(LEADS)]) if len(value) > 30 and letters[-1] == "9" else random.choice(LEADS)
+    lead = lead[max(0, len(lead) - at) :]
+    changed = [*words[: at - len(lead)], *lead, value, *words[at + 1 :]]
+    tags = np.zeros(len(changed), np.int8)
+    tags[at] = BEGIN
+    return changed, tags
+
+
 def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
     """Stretches of tokens around secrets and what looks like them, and of ordinary text,
     with tags from the pattern finds."""
@@ -248,11 +282,21 @@ def _tagged_stretches(text: str) -> list[tuple[bool, bytes, bytes]]:
         held = np.arange(np.searchsorted(starts, a), np.searchsorted(starts, z))
         tags[held[:1]], tags[held[1:]] = BEGIN, INSIDE
     shared = [_bucket(f) for f in _file_features(text)]
+    random = Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
     found = []
+
+    def learn(has: bool, words: list[str], tags: np.ndarray, a: int) -> None:
+        rows = [_features(words[i], words[max(0, i - 3) : i], words[i + 1 : i + 2]) + shared for i in range(a, a + STRETCH)]
+        found.append((has, np.array(rows, np.int32).tobytes(), tags[a : a + STRETCH].tobytes()))
+
     for centre in [i for i, w in enumerate(words) if tags[i] or i % PLAIN_EVERY == 0 or TELLING.fullmatch(w)]:
         a = min(max(0, centre - STRETCH // 2), len(words) - STRETCH)
-        rows = [_features(words[i], words[max(0, i - 3) : i], words[i + 1 : i + 2]) + shared for i in range(a, a + STRETCH)]
-        found.append((bool(tags[centre]), np.array(rows, np.int32).tobytes(), tags[a : a + STRETCH].tobytes()))
+        learn(bool(tags[centre]), words, tags, a)
+        if tags[centre] == BEGIN:
+            low, high = max(0, a - 3), a + STRETCH + 1
+            for _ in range(VARIANTS):
+                changed, new = _varied(words[low:high], centre - low, random)
+                learn(True, changed, new, a - low)
     return found
 
 
@@ -261,7 +305,7 @@ def train(
 ) -> Tagger | None:
     """A tagger from at most ``max_texts`` different texts, those with likely pattern finds first,
     then those with long tokens that have digits, and at most ``max_stretches`` of their
-    stretches, those around a find first.
+    stretches, half of them around finds.
 
     None if the patterns find nothing to learn from.
     """
@@ -279,8 +323,10 @@ def train(
     )
     chosen = ranked.distinct().orderBy(F.desc("likely"), F.desc("telling"), "key").limit(max_texts).select("key")
     chosen = texts.withColumn("key", F.xxhash64("t")).join(F.broadcast(chosen), "key").dropDuplicates(["key"])
-    found = chosen.select("t").mapInPandas(stretches, "has boolean, features binary, tags binary")
-    found = found.orderBy(F.desc("has"), F.xxhash64("features"), "features").limit(max_stretches).toPandas()
+    chosen = chosen.select("t").repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    found = chosen.mapInPandas(stretches, "has boolean, features binary, tags binary")
+    nth = F.row_number().over(Window.partitionBy("has").orderBy(F.xxhash64("features"), "features"))
+    found = found.withColumn("nth", nth).filter(F.col("nth") <= max_stretches // 2).toPandas()
     if not found["has"].any():
         return None
     features = [np.frombuffer(f, np.int32).reshape(STRETCH, -1) for f in found["features"]]

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from harvestkit.llm import periodic_runs, pivot_clustering, shingle_join, toxicity
+from harvestkit.llm import periodic_runs, pivot_clustering, secret_scan, shingle_join, toxicity
 from pyspark.sql import functions as F
 
 SCHEMA = "doc_id long, text string, n long, id string, set string, size long"
@@ -178,3 +178,21 @@ def test_toxic_words_count_in_capitals_beside_letters_that_change_length(spark):
     tests = table(spark, ["YOU GROBNAK PERSON", "İ. YOU GROBNAK PERSON", "YOU KIND PERSON İ"])
     scores = [r["score"] for r in toxicity.score_documents(tests, model).orderBy("id").collect()]
     assert min(scores[:2]) > 0.5 > scores[2]
+
+
+def test_secrets_of_forms_left_out_of_training_are_found(spark):
+    # All credentials here are made up for the test.
+    rng = random.Random(9)
+    prose = [" ".join(f"{rng.choice('abcdefgh')}{rng.choice(['ome', 'ill', 'ander', 'ight'])}" for _ in range(60)) for _ in range(150)]
+    known = "".join(rng.choices("abcdefgh0123456789", k=20))
+    texts = [f"{t} password = {known[k % 9:]}{k} {t}" if k % 3 else t for k, t in enumerate(prose)]
+    tagger = secret_scan.train(table(spark, texts))
+    scanner = secret_scan.Scanner(tagger.weights, tagger.moves)
+    found = 0
+    forms = ["passphrase: k3jf93kd02lq", "signing_key = 9fK2mLq8ZpR4tX7v", 'client_secret2 = "Zx81kd93mQpL20dkW"', "Authorization: Bearer AbCdEfGhIjKlMn4pQr"]
+    for secret in forms:
+        for t in prose[:25]:
+            text = f"{t} {secret} {t}"
+            found += any(len(t) < a < len(t) + 1 + len(secret) for a, _ in scanner.spans(text))
+    assert found >= 90
+    assert sum(bool(scanner.spans(t)) for t in prose) <= 3
