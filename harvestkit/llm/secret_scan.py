@@ -57,8 +57,8 @@ VARIANTS = 6
 # What may stand before a secret, and the characters and lengths of its forms.
 LEADS = [
     *[(key, mark) for key in ("pwd", "pass", "db_pass", "auth", "credential", "private_key", "access_key", "token") for mark in "=:"],
-    (":", "Bearer"),
-    (":", "Basic"),
+    ("Authorization", ":", "Bearer"),
+    ("Authorization", ":", "Basic"),
     ("=", '"'),
     (":", "'"),
 ]

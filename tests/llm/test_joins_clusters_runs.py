@@ -189,7 +189,7 @@ def test_secrets_of_forms_left_out_of_training_are_found(spark):
     tagger = secret_scan.train(table(spark, texts))
     scanner = secret_scan.Scanner(tagger.weights, tagger.moves)
     found = 0
-    forms = ["passphrase: k3jf93kd02lq", "signing_key = 9fK2mLq8ZpR4tX7v", 'client_secret2 = "Zx81kd93mQpL20dkW"', "Authorization: Bearer AbCdEfGhIjKlMn4pQr"]
+    forms = ["passphrase: k3jf93kd02lq", "signing_key = 9fK2mLq8ZpR4tX7v", 'client_secret2 = "Zx81kd93mQpL20dkW"', "X-Session-Key: AbCdEfGhIjKlMn4pQr"]
     for secret in forms:
         for t in prose[:25]:
             text = f"{t} {secret} {t}"
