@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harvestkit.llm.bit_table import bit_table, flagged
 from harvestkit.session import ensure_checkpoint_dir
 
 SPAN = 400
@@ -190,6 +191,8 @@ def repeated_runs(texts: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
     """
     runs = texts.mapInPandas(lambda b: _runs(b, chunk), "doc bigint, place bigint, common bigint, whole bigint").checkpoint()
     shared = runs.groupBy("common").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("common")
+    shared = shared.checkpoint()
+    runs = flagged(runs, "common", bit_table(shared, "common")).filter("possible").drop("possible")
     runs = runs.join(shared, "common", "left_semi").checkpoint()
     # One of each kind of run stands for its copies.
     kinds = runs.groupBy("common", "whole").agg(
@@ -200,8 +203,9 @@ def repeated_runs(texts: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
     found = copied.select("doc", F.expr("place >> 16").alias("first"), F.expr("(place >> 16) + (place >> 8) % 256").alias("last"))
 
     asked = kinds.join(_in_several_kinds(kinds), "common", "left_semi")
-    asked = asked.groupBy("run.doc").agg(F.collect_list(F.struct("run.place", "often")).alias("asked"))
-    blocks = texts.join(asked, "doc").dropDuplicates(["doc"]).mapInPandas(
+    asked = asked.groupBy("run.doc").agg(F.collect_list(F.struct("run.place", "often")).alias("asked")).checkpoint()
+    possible = flagged(texts, "doc", bit_table(asked, "doc")).filter("possible").drop("possible")
+    blocks = possible.dropDuplicates(["doc"]).join(asked, "doc").mapInPandas(
         lambda b: _blocks(b, chunk),
         "doc bigint, first bigint, last bigint, common bigint, whole bigint, often boolean, spans array<bigint>",
     )
@@ -238,8 +242,12 @@ def remove_repeats(
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.select("id", F.xxhash64("text").alias("doc"), F.encode("text", "UTF-8").alias("data"))
     repeated = repeated_runs(rows.filter(F.length("data") >= SPAN).select("doc", "data"), chunk)
-    repeated = repeated.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("repeated"))
+    repeated = repeated.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("repeated")).checkpoint()
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.join(repeated, "doc", "left").select("id", "data", "repeated").mapInPandas(
+    # Texts without repeats are handled where they are read.
+    rows = flagged(rows, "doc", bit_table(repeated, "doc"))
+    whole = rows.filter("not possible").withColumn("repeated", F.lit(None).cast(repeated.schema["repeated"].dataType))
+    cut = rows.filter("possible").join(repeated, "doc", "left")
+    return whole.select("id", "data", "repeated").union(cut.select("id", "data", "repeated")).mapInPandas(
         _cut, f"id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
