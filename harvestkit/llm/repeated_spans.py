@@ -128,7 +128,7 @@ def _runs(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFrame]
 
 
 def _blocks(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFrame]:
-    """The asked runs of each text in blocks, with the hash of every window."""
+    """The asked runs of each text in blocks, with the bytes around what all windows of a block share."""
     for b in batches:
         for doc, at, data, place, often in _asked_pieces(b, chunk):
             _, _, common, span = window_hashes(np.frombuffer(data + bytes(SPAN + REACH), np.uint8))
@@ -141,7 +141,7 @@ def _blocks(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFram
             nth = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[run]
             shared = anchor[run] - nth * BLOCK
             first, last = np.maximum(first[run], shared - BLOCK + 1), np.minimum(last[run], shared)
-            signed = span.view(np.int64)
+            core = SPAN - BLOCK + 1
             yield pd.DataFrame(
                 {
                     "doc": doc,
@@ -150,7 +150,11 @@ def _blocks(batches: Iterator[pd.DataFrame], chunk: int) -> Iterator[pd.DataFram
                     "common": common[shared].view(np.int64),
                     "whole": _whole(span, first, last, shared),
                     "often": often[run] > 0,
-                    "spans": pd.Series([signed[a : z + 1] for a, z in zip(first, last)], dtype=object),
+                    "before": shared - first,
+                    "around": [
+                        data[a:s] + data[s + core : z + SPAN]
+                        for a, z, s in zip(first.tolist(), last.tolist(), shared.tolist())
+                    ],
                 }
             )
 
@@ -207,7 +211,7 @@ def repeated_runs(texts: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
     possible = flagged(texts, "doc", bit_table(asked, "doc")).filter("possible").drop("possible")
     blocks = possible.dropDuplicates(["doc"]).join(asked, "doc").mapInPandas(
         lambda b: _blocks(b, chunk),
-        "doc bigint, first bigint, last bigint, common bigint, whole bigint, often boolean, spans array<bigint>",
+        "doc bigint, first bigint, last bigint, common bigint, whole bigint, often boolean, before bigint, around binary",
     )
     blocks = blocks.checkpoint()
     kinds = blocks.groupBy("common", "whole").agg(
@@ -217,10 +221,19 @@ def repeated_runs(texts: DataFrame, chunk: int = CHUNK_BYTES) -> DataFrame:
     found = found.union(copied.select("doc", "first", "last"))
 
     partly = blocks.join(_in_several_kinds(kinds), "common", "left_semi")
-    windows = partly.select("doc", "first", "often", F.posexplode("spans").alias("nth", "span"))
+    # Equal windows share the middle, lie alike around it and have the same other bytes.
+    nth = F.explode(F.sequence(F.lit(0), (F.col("last") - F.col("first")).cast("int")))
+    windows = partly.withColumn("nth", nth).select(
+        "doc",
+        "first",
+        "nth",
+        "often",
+        F.xxhash64("common", F.col("before") - F.col("nth"), F.substr("around", F.col("nth") + 1, F.lit(BLOCK - 1))).alias("span"),
+    )
     again = windows.groupBy("span").agg(F.count(F.lit(1)).alias("n"), F.max("often").alias("often"))
-    again = again.filter("n > 1 or often").select("span")
-    single = windows.filter("not often").join(again, "span", "left_semi")
+    again = again.filter("n > 1 or often").select("span").checkpoint()
+    single = flagged(windows.filter("not often"), "span", bit_table(again, "span")).filter("possible")
+    single = single.join(again, "span", "left_semi")
     at = F.col("first") + F.col("nth")
     return found.union(single.select("doc", at.alias("first"), at.alias("last")))
 
