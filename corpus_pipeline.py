@@ -24,7 +24,7 @@ def usual_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that nearly repeat an earlier one; every document stays."""
-    return _with_length(line_dedup.dedup_lines(docs), docs.columns)
+    return _with_length(line_dedup.dedup_lines(docs, counts=False), docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,10 @@
 Each line's character shingles get a MinHash signature.  Lines that agree in a
 band of it are candidates, their exact Jaccard similarity decides, and a
 distributed union-find joins what is similar.  One line of each component stays.
+
+The candidates of a band are first compared with one of them, its hub.  Only bands
+whose lines are then still in different components are looked at again, and there
+only lines outside the largest component look for others.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harvestkit.llm.bit_table import bit_table, flagged
 from harvestkit.llm.components import connected_components
 from harvestkit.session import ensure_checkpoint_dir
 
@@ -25,8 +30,11 @@ SIMILARITY = 0.8
 BANDS = 15
 BAND_ROWS = 5
 SEED = 42
-# Candidates compared at once; larger groups are compared block by block.
-BLOCK = 128
+# Candidates of a band that are looked at together; more are dealt to blocks, two at a time.
+BLOCK = 20_000
+# Pairs and characters compared at once.
+BATCH_PAIRS = 1 << 13
+BATCH_CHARS = 4_000_000
 BATCH_LINES = 2_000
 KNOWN_LINES = 500_000
 
@@ -102,91 +110,101 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": keys.ravel(), "line": np.repeat(ids[k : k + BATCH_LINES], BANDS)})
 
 
-def _blocks(lines: np.ndarray) -> list[np.ndarray]:
-    parts = [lines[k : k + BLOCK] for k in range(0, len(lines), BLOCK)]
-    if len(parts) == 1:
-        return parts
-    return [np.concatenate([a, b]) for k, a in enumerate(parts) for b in parts[k + 1 :]]
-
-
-def _in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(members) for every key with two lines or more, from rows sorted by key and line.
+def _to_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(key, hub, line) for every further line of a key, from rows sorted by key and line.
 
-    A large group is cut into blocks, and every two of them are compared, so no
-    group is ever held whole.
+    The hub is the key's first line.  No group is held, whatever its size.
     """
-
-    rest = None
+    before = np.zeros((0, 3), np.int64)  # the last key, its hub and its last line
     for b in batches:
-        b = b if rest is None else pd.concat([rest, b], ignore_index=True)
-        cut = int(np.searchsorted(b["key"].to_numpy(), b["key"].iloc[-1], "left"))
-        rest, done = b.iloc[cut:], b.iloc[:cut]
-        yield _members(done)
-    if rest is not None:
-        yield _members(rest)
+        if not len(b):
+            continue
+        keys = np.append(before[:, 0], b["key"].to_numpy())
+        lines = np.append(before[:, 2], b["line"].to_numpy())
+        first = np.append(True, keys[1:] != keys[:-1])
+        hubs = lines.copy()
+        hubs[: len(before)] = before[:, 1]
+        hubs = hubs[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
+        further = ~first & np.append(False, lines[1:] != lines[:-1])
+        yield pd.DataFrame({"key": keys[further], "hub": hubs[further], "line": lines[further]})
+        before = np.array([[keys[-1], hubs[-1], lines[-1]]])
+
+
+def _sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Each line's different shingles, marked with the line's number in the first bits, and how many there are."""
+    hashes, starts = shingle_hashes(lines)
+    owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
+    shift = np.uint64(64 - max(len(lines) - 1, 1).bit_length())
+    # The upper bits of a product are its best mixed ones.
+    marked = np.unique((owner << shift) | ((hashes * MIX[1]) >> (np.uint64(64) - shift)))
+    return marked, np.bincount((marked >> shift).astype(np.int64), minlength=len(lines))
 
 
-def _members(rows: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({"members": pd.Series([x for g in _groups(rows) for x in _blocks(g)], dtype=object)})
+def similar(one: list[str], two: list[str], similarity: float = SIMILARITY) -> np.ndarray:
+    """Whether each line of ``one`` is similar to the line at the same place of ``two``."""
+    a, size_a = _sets(one)
+    b, size_b = _sets(two)
+    shift = np.uint64(64 - max(len(one) - 1, 1).bit_length())
+    both = np.intersect1d(a, b, assume_unique=True)
+    both = np.bincount((both >> shift).astype(np.int64), minlength=len(one))
+    return both >= similarity * (size_a + size_b - both) - 1e-9
 
 
-def _groups(rows: pd.DataFrame) -> list[np.ndarray]:
-    """The different lines of each key that has two or more."""
-    keys, lines = rows["key"].to_numpy(), rows["line"].to_numpy()
-    if not len(keys):
-        return []
-    new = np.append(True, (keys[1:] != keys[:-1]) | (lines[1:] != lines[:-1]))
-    keys, lines = keys[new], lines[new]
-    edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    sizes = np.diff(np.append(edges, len(keys)))
-    return [lines[a : a + n] for a, n in zip(edges[sizes > 1], sizes[sizes > 1])]
+def _similar_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows (a, b) whose texts of_a and of_b are similar."""
+    for b in batches:
+        chars = (b["of_a"].str.len() + b["of_b"].str.len()).cumsum().to_numpy()
+        part = np.maximum(chars // BATCH_CHARS, np.arange(len(b)) // BATCH_PAIRS)
+        for _, rows in b.groupby(part):
+            yield rows.loc[similar(rows["of_a"].tolist(), rows["of_b"].tolist()), ["a", "b"]]
 
 
-def similar_links(ids: np.ndarray, lines: list[str], similarity: float = SIMILARITY) -> list[tuple[int, int]]:
-    """Links that connect what is similar: at most one per line, to the first line of its component.
+def similar_links(
+    ids: np.ndarray, lines: list[str], similarity: float = SIMILARITY, roots: np.ndarray | None = None
+) -> list[tuple[int, int]]:
+    """Links that join all components of similar lines, given those known so far.
 
-    Shared shingles of all pairs at once are the product of the line-shingle
-    table with itself, taken over a bounded number of shingles at a time.
+    Every line outside the largest known component is compared with all lines of
+    other components.
     """
-    hashes, starts = shingle_hashes(lines)
-    owner = np.repeat(np.arange(len(lines)), np.diff(np.append(starts, len(hashes))))
-    values, column = np.unique(hashes, return_inverse=True)
-    cells = np.unique(column.astype(np.int64) * len(lines) + owner)
-    column, owner = cells // len(lines), cells % len(lines)
-    shared = np.zeros((len(lines), len(lines)), np.float32)
-    step = 1 << 14
-    for low in range(0, len(values), step):
-        a, z = np.searchsorted(column, [low, low + step])
-        table = np.zeros((len(lines), min(step, len(values) - low)), np.float32)
-        table[owner[a:z], column[a:z] - low] = 1
-        shared += table @ table.T
-    sizes = np.bincount(owner, minlength=len(lines))
-    near = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-4
-    root = np.arange(len(lines))
-    while True:
-        lower = np.where(near, root, len(lines)).min(1)
-        if (lower == root).all():
-            break
-        root = lower
-    return [(int(ids[i]), int(ids[r])) for i, r in enumerate(root) if r != i]
-
-
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(a, b) links from rows (block, line, text) sorted by block."""
+    _, label, counts = np.unique(ids if roots is None else roots, return_inverse=True, return_counts=True)
+    marked, sizes = _sets(lines)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    shift = np.uint64(64 - max(len(lines) - 1, 1).bit_length())
+    values, column = np.unique(marked & ((np.uint64(1) << shift) - np.uint64(1)), return_inverse=True)
+    asked = np.zeros(len(values), np.int32)
+    links = []
+    for i in np.flatnonzero(label != counts.argmax()):
+        own = column[starts[i] : ends[i]]
+        asked[own] = 1
+        both = np.add.reduceat(asked[column], starts)
+        asked[own] = 0
+        near = (both >= similarity * (sizes + sizes[i] - both) - 1e-9) & (label != label[i])
+        for other in np.unique(label[near]):
+            links.append((int(ids[i]), int(ids[np.flatnonzero(near & (label == other))[0]])))
+            label[label == other] = label[i]
+    return links
+
+
+def _missing_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(a, b) links between components, from rows (piece, line, root, text) sorted by piece."""
     rest = None
     for b in batches:
         b = b if rest is None else pd.concat([rest, b], ignore_index=True)
-        last = b["block"].iloc[-1] if len(b) else None
-        rest, done = b[b["block"] == last], b[b["block"] != last]
+        last = b["piece"].iloc[-1] if len(b) else None
+        rest, done = b[b["piece"] == last], b[b["piece"] != last]
         yield _links_of(done)
     if rest is not None:
         yield _links_of(rest)
 
 
 def _links_of(rows: pd.DataFrame) -> pd.DataFrame:
-    block, ids, texts = rows["block"].to_numpy(), rows["line"].to_numpy(), rows["text"].tolist()
-    edges = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
-    links = [x for a, z in zip(edges, [*edges[1:], len(block)]) for x in similar_links(ids[a:z], texts[a:z])]
+    piece, ids, roots = (rows[c].to_numpy() for c in ("piece", "line", "root"))
+    texts = rows["text"].tolist()
+    edges = np.flatnonzero(np.append(True, piece[1:] != piece[:-1])) if len(piece) else []
+    spans = zip(edges, [*edges[1:], len(piece)])
+    links = [x for a, z in spans for x in similar_links(ids[a:z], texts[a:z], roots=roots[a:z])]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
@@ -194,24 +212,53 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _unsettled(stars: DataFrame, reached: DataFrame) -> DataFrame:
+    """(piece, line, root) of all keys whose lines are not yet in one component.
+
+    A key with more than :data:`BLOCK` lines is dealt to blocks; a piece holds two of them.
+    """
+    rows = stars.join(reached.withColumnRenamed("node", "line"), "line", "left")
+    rows = rows.withColumn("root", F.coalesce("root", "line")).checkpoint()
+    groups = rows.groupBy("key", "hub").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor("line").alias("lines"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    # Bands with the same lines are looked at once.
+    groups = groups.filter("low < high").groupBy("hub", "n", "lines").agg(F.min("key").alias("key"))
+    rows = rows.join(groups.select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "key")
+    rows = rows.withColumn("block", F.expr("pmod(xxhash64(line), blocks)"))
+    rows = rows.withColumn("with", F.explode(F.expr("sequence(0L, blocks - 1)"))).filter("blocks = 1 or block != with")
+    piece = F.xxhash64("key", F.least("block", "with"), F.greatest("block", "with"))
+    return rows.select(piece.alias("piece"), "line", "root")
+
+
 def similar_lines(texts: DataFrame) -> DataFrame:
     """(node, root) for every line hash in ``texts.text`` that is similar to a different line."""
     keys = texts.mapInPandas(_banded, "key bigint, line bigint")
-    groups = keys.repartition("key").sortWithinPartitions("key", "line").mapInPandas(_in_blocks, "members array<bigint>")
-    groups = groups.withColumn("block", F.xxhash64("members")).dropDuplicates(["block"]).checkpoint()
-    members = groups.select("block", F.explode("members").alias("line"))
+    stars = keys.repartition("key").sortWithinPartitions("key", "line")
+    stars = stars.mapInPandas(_to_hubs, "key bigint, hub bigint, line bigint").checkpoint()
+    pairs = stars.select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct()
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("line"))
     said = texts.select(F.explode(_lines(F.col("text"))).alias("text")).withColumn("line", F.xxhash64("text"))
-    said = said.join(members.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"])
-    candidates = members.join(said, "line").repartition("block").sortWithinPartitions("block", "line")
-    return connected_components(candidates.mapInPandas(_verified, "a bigint, b bigint"), "a", "b")
-
-
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    said = flagged(said, "line", bit_table(asked, "line")).filter("possible").select("line", "text")
+    said = said.dropDuplicates(["line"]).checkpoint()
+    compared = pairs.join(said.select(F.col("line").alias("a"), F.col("text").alias("of_a")), "a")
+    compared = compared.join(said.select(F.col("line").alias("b"), F.col("text").alias("of_b")), "b")
+    links = compared.mapInPandas(_similar_pairs, "a bigint, b bigint")
+    reached = connected_components(links, "a", "b")
+    pieces = _unsettled(stars, reached).join(said, "line").repartition("piece").sortWithinPartitions("piece")
+    more = pieces.mapInPandas(_missing_links, "a bigint, b bigint")
+    known = reached.select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(known.union(more), "a", "b")
+
+
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
     """``docs`` without lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
     Of each group of similar lines, followed from link to link, the first stays:
     smallest id, then highest up in the text.  Lines of white space stay.  Rows
-    that repeat a whole document count as that document.  Null texts stay null.
+    that repeat a whole document count as that document.  Null texts stay null; an
+    empty table stays empty.  The two counts replace columns of the same names;
+    without ``counts``, the columns are those of ``docs``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(text).alias("text")).filter(F.col("text").isNotNull())
@@ -220,23 +267,32 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     places = (
         docs.filter(F.col(text).isNotNull())
         .select(F.col(id_col).alias("id"), key.alias("doc"), F.posexplode(_lines(F.col(text))).alias("nth", "said"))
-        .select("id", "doc", "nth", F.when(F.rlike("said", F.lit(r"\S")), F.xxhash64("said")).alias("line"))
-        .checkpoint()
+        .filter(F.rlike("said", F.lit(r"\S")))
+        .select("id", "doc", "nth", F.xxhash64("said").alias("line"))
     )
     grouped = places.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    grouped = grouped.withColumn("root", F.coalesce("root", "line"))
+    grouped = grouped.select("id", "doc", "nth", F.coalesce("root", "line").alias("root")).checkpoint()
     place = F.struct(F.col("id").isNull().alias("last"), "id", "doc", "nth")
-    first = grouped.filter(F.col("root").isNotNull()).groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    extra = grouped.join(first.filter("n > 1").drop("n"), "root").filter(place != F.col("first"))
-    removed = extra.groupBy("doc").agg(F.sort_array(F.collect_set("nth")).alias("_removed"))
-    marked = docs.withColumn("_doc", key).join(removed.withColumnRenamed("doc", "_doc"), "_doc", "left")
-    lines = _lines(F.col(text))
-    return marked.select(
-        *[F.col(c) for c in docs.columns if c != text],
-        F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_removed"), F.lit(0)).cast("long").alias("n_removed"),
-        F.when(F.col("_removed").isNull(), F.col(text)).otherwise(without_positions(lines, F.col("_removed"))).alias(text),
-    )
+    first = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    first = first.filter("n > 1").drop("n").checkpoint()
+    extra = flagged(grouped, "root", bit_table(first, "root")).filter("possible").join(first, "root")
+    extra = extra.filter(place != F.col("first"))
+    removed = extra.groupBy("doc").agg(F.sort_array(F.collect_set("nth")).alias("removed")).checkpoint()
+
+    # Texts that lose nothing are not shuffled.
+    rows = flagged(docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc")), "doc", bit_table(removed, "doc"))
+    whole = rows.filter("not possible").select("row", F.lit(None).cast("array<int>").alias("removed"))
+    rows = whole.union(rows.filter("possible").join(removed, "doc", "left").select("row", "removed"))
+    said = F.col("row")[text]
+    lines = _lines(said)
+    cut = F.when(F.col("removed").isNull(), said).otherwise(without_positions(lines, F.col("removed")))
+    added = {
+        "n_lines": F.size(lines).cast("long"),
+        "n_removed": F.coalesce(F.size("removed"), F.lit(0)).cast("long"),
+    }
+    added = added if counts else {}
+    kept = [(cut if c == text else F.col("row")[c]).alias(c) for c in docs.columns if c not in added]
+    return rows.select(*kept, *[column.alias(name) for name, column in added.items()])
 
 
 def without_positions(lines: Column, removed: Column) -> Column:
