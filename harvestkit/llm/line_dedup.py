@@ -33,8 +33,8 @@ SEED = 42
 # Candidates of a band that are looked at together; more are dealt to blocks, two at a time.
 BLOCK = 20_000
 # Pairs and characters compared at once.
-BATCH_PAIRS = 1 << 13
-BATCH_CHARS = 4_000_000
+BATCH_PAIRS = 1 << 10
+BATCH_CHARS = 500_000
 BATCH_LINES = 2_000
 KNOWN_LINES = 500_000
 
@@ -136,7 +136,8 @@ def _sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     owner = np.repeat(np.arange(len(lines), dtype=np.uint64), np.diff(np.append(starts, len(hashes))))
     shift = np.uint64(64 - max(len(lines) - 1, 1).bit_length())
     # The upper bits of a product are its best mixed ones.
-    marked = np.unique((owner << shift) | ((hashes * MIX[1]) >> (np.uint64(64) - shift)))
+    marked = np.sort((owner << shift) | ((hashes * MIX[1]) >> (np.uint64(64) - shift)))
+    marked = marked[np.append(True, marked[1:] != marked[:-1])]
     return marked, np.bincount((marked >> shift).astype(np.int64), minlength=len(lines))
 
 
@@ -150,6 +151,14 @@ def similar(one: list[str], two: list[str], similarity: float = SIMILARITY) -> n
     return both >= similarity * (size_a + size_b - both) - 1e-9
 
 
+def _sized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines with the number of their different shingles."""
+    for b in batches:
+        part = np.maximum(b["text"].str.len().cumsum().to_numpy() // BATCH_CHARS, np.arange(len(b)) // BATCH_PAIRS)
+        for _, rows in b.groupby(part):
+            yield rows.assign(n=_sets(rows["text"].tolist())[1])
+
+
 def _similar_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows (a, b) whose texts of_a and of_b are similar."""
     for b in batches:
@@ -240,12 +249,16 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     asked = pairs.select(F.explode(F.array("a", "b")).alias("line"))
     said = texts.select(F.explode(_lines(F.col("text"))).alias("text")).withColumn("line", F.xxhash64("text"))
     said = flagged(said, "line", bit_table(asked, "line")).filter("possible").select("line", "text")
-    said = said.dropDuplicates(["line"]).checkpoint()
+    said = said.dropDuplicates(["line"]).mapInPandas(_sized, "line bigint, text string, n bigint").checkpoint()
+    # Sets of too different sizes can't be similar.
+    sizes = said.select("line", "n")
+    pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
+    pairs = pairs.filter(F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b") - 1e-9).select("a", "b").checkpoint()
     compared = pairs.join(said.select(F.col("line").alias("a"), F.col("text").alias("of_a")), "a")
     compared = compared.join(said.select(F.col("line").alias("b"), F.col("text").alias("of_b")), "b")
     links = compared.mapInPandas(_similar_pairs, "a bigint, b bigint")
     reached = connected_components(links, "a", "b")
-    pieces = _unsettled(stars, reached).join(said, "line").repartition("piece").sortWithinPartitions("piece")
+    pieces = _unsettled(stars, reached).join(said.select("line", "text"), "line").repartition("piece").sortWithinPartitions("piece")
     more = pieces.mapInPandas(_missing_links, "a bigint, b bigint")
     known = reached.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return connected_components(known.union(more), "a", "b")
