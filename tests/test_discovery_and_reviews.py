@@ -74,6 +74,24 @@ def test_related_datasets_in_blocks_and_of_nothing(spark, sf001, monkeypatch):
     assert whole == cut and len(whole) > 40
 
 
+def test_neighbours_with_common_words_keep_most_of_the_exact_scores(spark):
+    from harvestkit.operators import neighbours
+
+    rng = np.random.default_rng(3)
+    counts = rng.poisson(0.4, (1_500, 60))
+    said = [(k, f"w{w}") for k, row in enumerate(counts.tolist()) for w, n in enumerate(row) for _ in range(n)]
+    vectors = neighbours.word_weights(spark.createDataFrame(said, "k long, w string"), "k", "w")
+    table = counts * np.log(len(counts) / (counts > 0).sum(0))
+    table /= np.linalg.norm(table, axis=1, keepdims=True)
+    exact = table @ table.T
+    np.fill_diagonal(exact, 0)
+    # Every word is heavy in more than 100 rows.
+    rows = neighbours.most_similar(vectors, "k", 5, 8, block=50, longest=100).collect()
+    assert all(abs(exact[r["a"], r["b"]] - r["score"]) < 1e-9 for r in rows)
+    assert max(Counter(r["a"] for r in rows).values()) == 5
+    assert sum(r["score"] for r in rows) >= 0.95 * np.sort(exact, 1)[:, -5:].sum()
+
+
 def test_suggested_terms_equal_plain_counts(spark, sf01):
     rows = latest_projects(spark, sf01).values()
     a = sum(r.type == "QDA_PROJECT" for r in rows)
