@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from harvestkit.operators.graph import membership_components, pagerank, undirected_edges
@@ -109,6 +110,31 @@ def test_jaccard_join_is_exact(spark):
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
 
 
+@pytest.mark.parametrize("threshold", [0.7, 0.8])
+def test_jaccard_join_of_all_sizes(spark, threshold):
+    rng = random.Random(5)
+    sets = {}
+    for k in range(60):
+        s = rng.sample(range(130), rng.choice([1, 2, 3, 4, 5, 7, 9, 12, 17, 19, 21, 23, 50, 95]))
+        for copy in range(3):
+            sets[f"{k}-{copy}"] = {x for x in s if rng.random() > 0.05 * copy} | {rng.randrange(130) for _ in range(copy)}
+    df = spark.createDataFrame([(k, [f"w{x}" for x in s]) for k, s in sets.items()], "k string, toks array<string>")
+    got = [(r.key_a, r.key_b, round(r.jaccard, 9)) for r in jaccard_self_join(df, "k", "toks", threshold).collect()]
+    scored = [(a, b, len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)) for a, b in itertools.combinations(sorted(sets), 2)]
+    assert sorted(got) == [(a, b, round(j, 9)) for a, b, j in scored if j >= threshold - 1e-9]
+
+
+def test_jaccard_join_of_common_tokens(spark):
+    # 2,000 sets of five of 30 tokens: nearly every two share a token.
+    rng = random.Random(6)
+    rows = [(k, [f"w{x}" for x in rng.sample(range(30), 5)]) for k in range(2_000)]
+    found = jaccard_self_join(spark.createDataFrame(rows, "k int, toks array<string>"), "k", "toks", 0.8)
+    same = {}
+    for k, toks in rows:
+        same.setdefault(frozenset(toks), []).append(k)
+    assert found.count() == sum(len(v) * (len(v) - 1) // 2 for v in same.values())
+
+
 def test_frequent_items_bounds(spark):
     rng = random.Random(2)
     items = ["hot"] * 500 + ["warm"] * 60 + [f"cold{i}" for i in range(3000)] + ["edge"] * 20
