@@ -18,6 +18,12 @@ def _advance(new: DataFrame) -> DataFrame:
     return new.checkpoint(eager=True)
 
 
+def _sorted_join(df: DataFrame) -> DataFrame:
+    """``df``, to be joined by sorting.  A broadcast in every iteration would send
+    the nodes through the driver as many times."""
+    return df.hint("merge")
+
+
 def membership_components(members: DataFrame, max_iter: int | None = None) -> DataFrame:
     """Connected components of a membership graph.
 
@@ -43,13 +49,13 @@ def membership_components(members: DataFrame, max_iter: int | None = None) -> Da
     rounds = 0
     while True:
         rounds += 1
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("glabel"))
-        node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
-        hop = labels.join(node_min, "node", "left").select(
+        group_min = edges.join(_sorted_join(labels), "node").groupBy("group").agg(F.min("label").alias("glabel"))
+        node_min = edges.join(_sorted_join(group_min), "group").groupBy("node").agg(F.min("glabel").alias("nlabel"))
+        hop = labels.join(_sorted_join(node_min), "node", "left").select(
             "node", F.col("label").alias("old"), F.least("label", "nlabel").alias("hop")
         )
         parents = hop.select(F.col("node").alias("parent"), F.col("hop").alias("parent_label"))
-        jumped = hop.join(parents, hop["hop"] == parents["parent"], "left").select(
+        jumped = hop.join(_sorted_join(parents), hop["hop"] == parents["parent"], "left").select(
             "node", F.least("hop", "parent_label").alias("label"), "old"
         )
         updated = _advance(jumped.withColumn("changed", F.col("label") < F.col("old")).drop("old"))

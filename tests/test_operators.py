@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from harvestkit.operators import graph
 from harvestkit.operators.graph import membership_components, pagerank, undirected_edges
 from harvestkit.operators.ids import assign_dense_ids
 from harvestkit.operators.pairs import cooccurring_pairs
@@ -85,6 +86,18 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - r[idx[v]]) < 1e-7
 
 
+def plans_of_rounds(monkeypatch):
+    plans, advance = [], graph._advance
+    monkeypatch.setattr(graph, "_advance", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or advance(df))
+    return plans
+
+
+def test_components_send_no_nodes_through_the_driver(spark, monkeypatch):
+    plans = plans_of_rounds(monkeypatch)
+    membership_components(spark.createDataFrame([("a", 1), ("b", 1), ("b", 2), ("c", 2)], "node string, group int"))
+    assert plans and not any("Broadcast" in p for p in plans)
+
+
 def test_cooccurring_pairs(spark):
     rows = [(1, "x"), (1, "y"), (1, "y"), (2, "x"), (2, "y"), (2, "z"), (3, None)]
     got = {(r.item_a, r.item_b): r.n_groups for r in cooccurring_pairs(spark.createDataFrame(rows, "g int, i string"), "i", "g").collect()}
