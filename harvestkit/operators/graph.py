@@ -109,13 +109,13 @@ def pagerank(
     dangling = ranks.filter(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
         incoming = (
-            weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+            weighted.join(_sorted_join(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("w")).alias("inc"))
         )
         base = (1.0 - damping) / n + damping * dangling / n
         new = (
-            ranks.join(incoming, "node", "left")
+            ranks.join(_sorted_join(incoming), "node", "left")
             .select(
                 "node",
                 "has_out",

@@ -98,6 +98,13 @@ def test_components_send_no_nodes_through_the_driver(spark, monkeypatch):
     assert plans and not any("Broadcast" in p for p in plans)
 
 
+def test_ranks_send_no_nodes_through_the_driver(spark, monkeypatch):
+    plans = plans_of_rounds(monkeypatch)
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "b")], "src string, dst string")
+    pagerank(edges.select(F.col("src").alias("node")), edges, tol=0.01)
+    assert plans and not any("Broadcast" in p for p in plans)
+
+
 def test_cooccurring_pairs(spark):
     rows = [(1, "x"), (1, "y"), (1, "y"), (2, "x"), (2, "y"), (2, "z"), (3, None)]
     got = {(r.item_a, r.item_b): r.n_groups for r in cooccurring_pairs(spark.createDataFrame(rows, "g int, i string"), "i", "g").collect()}
