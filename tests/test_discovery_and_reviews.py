@@ -92,6 +92,17 @@ def test_neighbours_with_common_words_keep_most_of_the_exact_scores(spark):
     assert sum(r["score"] for r in rows) >= 0.95 * np.sort(exact, 1)[:, -5:].sum()
 
 
+def test_topic_model_reads_stored_word_counts(spark, sf001, monkeypatch):
+    from harvestkit.plans import learning
+
+    plans, fit = [], learning.LDA.fit
+    monkeypatch.setattr(
+        learning.LDA, "fit", lambda self, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or fit(self, df)
+    )
+    learning.description_topics(read_table(spark, sf001, "projects"), k=2, max_iter=2)
+    assert len(plans) == 1 and "UDF" not in plans[0]
+
+
 def test_suggested_terms_equal_plain_counts(spark, sf01):
     rows = latest_projects(spark, sf01).values()
     a = sum(r.type == "QDA_PROJECT" for r in rows)
