@@ -170,9 +170,10 @@ def attach_listed_files(base: DataFrame, listed: DataFrame, keep: list[str] | No
     spread by their own number.  Returns the record columns, ``files_listed``
     and any ``keep`` columns.
     """
-    alone = F.when(F.col("listing_key").isNull(), F.col("response_seq")).otherwise(F.lit(-1).cast("long"))
-    joined = base.withColumn("alone", alone).join(
-        listed.withColumn("alone", F.lit(-1).cast("long")), ["repository_name", "listing_key", "alone"], "left"
+    # On both sides a hash, as a join column that is constant on one side is not used to deal rows to tasks.
+    dealt = F.xxhash64("repository_name", "listing_key")
+    joined = base.withColumn("dealt", F.when(F.col("listing_key").isNull(), F.col("response_seq")).otherwise(dealt)).join(
+        listed.withColumn("dealt", dealt), ["repository_name", "listing_key", "dealt"], "left"
     )
     has = F.coalesce(F.size("listed"), F.lit(0)) > 0
     return (

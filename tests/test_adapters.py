@@ -7,8 +7,14 @@ import json
 from pyspark.sql import functions as F
 
 from harvestkit.plans.harvest import harvest_catalog, harvest_counts
-from harvestkit.schemas import RESPONSES
-from harvestkit.sources.adapters import dataverse_records, github_records, listing_coverage, zenodo_records
+from harvestkit.schemas import RECORDS, RESPONSES
+from harvestkit.sources.adapters import (
+    attach_listed_files,
+    dataverse_records,
+    github_records,
+    listing_coverage,
+    zenodo_records,
+)
 from harvestkit.sources.responses import response_triage, triage_responses
 
 T0 = dt.datetime(2024, 1, 1, 10, 0, 0, 123456)
@@ -134,3 +140,28 @@ def test_only_one_complete_json_value_is_ok(spark):
     rows = spark.createDataFrame([(b,) for b in cases], "body string").withColumn("doc", parsed_body("body"))
     got = {r.body: r.o for r in rows.select("body", outcome(F.lit(200), F.col("body"), F.col("doc")).alias("o")).collect()}
     assert got == cases
+
+
+def test_records_without_listing_are_dealt_to_many_tasks(spark):
+    """Records that name no listing must not meet in one task of the join with the listings."""
+    base = spark.range(2000).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in RECORDS.fields if f.name not in ("response_seq", "repository_name", "file_names")],
+        F.col("id").alias("response_seq"),
+        F.lit("site").alias("repository_name"),
+        F.when(F.col("id") < 10, F.lit("key")).alias("listing_key"),
+        F.array(F.lit("guess.txt")).alias("fallback_files"),
+    )
+    listed = spark.createDataFrame([("site", "key", ["a.csv"])], "repository_name string, listing_key string, listed array<string>")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = attach_listed_files(base, listed)
+        per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        names = {(r["response_seq"] < 10, r["file_names"][0]) for r in joined.select("response_seq", "file_names").collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(per_task) == 2000 and max(per_task) < 500
+    assert names == {(True, "a.csv"), (False, "guess.txt")}
