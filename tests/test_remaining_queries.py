@@ -58,3 +58,20 @@ def test_description_topics(spark, data_dir):
     assert tagged and all(0 <= r.topic < 4 and r.weight > 0 for r in tagged)
     assert all(r.weight is None for r in rows if r.topic is None)
     assert topics.count() == 4
+
+
+def test_hit_features_search_each_text_once(spark):
+    hits = spark.createDataFrame(
+        [(1, 0, "zebra and walrus"), (1, 1, "walrus"), (1, 2, "okapi and zebra"), (1, 3, None)],
+        "response_seq long, hit_pos int, title string",
+    ).selectExpr("*", "'u' AS project_url", "timestamp_ntz'2024-01-01' AS fetched_at", "'' AS description", "'' AS keywords_raw")
+    features = learning.hit_features(hits, [("01", ["walrus"]), ("02", ["zebra"]), ("01", ["okapi"])])
+    rows = features.orderBy("hit_pos").collect()
+    # The three rules, then whether the first that fires gives 01, 02 or nothing.
+    assert [r["rules_vec"].toArray().tolist() for r in rows] == [
+        [1, 1, 0, 1, 0, 0],
+        [1, 0, 0, 1, 0, 0],
+        [0, 1, 1, 0, 1, 0],
+        [0, 0, 0, 0, 0, 1],
+    ]
+    assert features._jdf.queryExecution().optimizedPlan().toString().count("walrus") == 1
