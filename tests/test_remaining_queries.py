@@ -75,3 +75,16 @@ def test_hit_features_search_each_text_once(spark):
         [0, 0, 0, 0, 0, 1],
     ]
     assert features._jdf.queryExecution().optimizedPlan().toString().count("walrus") == 1
+
+
+def test_holdout_report_reads_texts_of_reviewed_datasets_only(spark, data_dir, monkeypatch):
+    folder, seen = f"{data_dir}/sf0.001", []
+    monkeypatch.setattr(learning, "hit_features", lambda hits: seen.append(hits) or hits)
+    monkeypatch.setattr(learning, "train_division_classifier", lambda features, reviews: (None, None))
+    monkeypatch.setattr(learning, "holdout_accuracy", lambda model, data, hits: hits)
+    jobs.classifier_holdout_report(spark, folder)
+    reviews = pq.read_table(f"{folder}/reviewed_classes.parquet").to_pylist()
+    reviewed = {r["project_url"] for r in reviews if r["division_code"] is not None}
+    hits = pq.read_table(f"{folder}/hit_records.parquet").to_pylist()
+    want = sorted((h["response_seq"], h["hit_pos"]) for h in hits if h["project_url"] in reviewed)
+    assert sorted((r["response_seq"], r["hit_pos"]) for r in seen[0].collect()) == want
