@@ -110,6 +110,23 @@ def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"key": keys.ravel(), "line": np.repeat(ids[k : k + BATCH_LINES], BANDS)})
 
 
+def _shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows (key, line) whose key the row before or after also has, from rows sorted by key."""
+    held = None  # the last row, and whether the row before it has the same key
+    for b in batches:
+        if not len(b):
+            continue
+        keys, lines, same = b["key"].to_numpy(), b["line"].to_numpy(), False
+        if held is not None:
+            keys, lines, same = np.append(held[0], keys), np.append(held[1], lines), held[2]
+        like_next = keys[1:] == keys[:-1]
+        shared = np.append(same, like_next[:-1])[: len(like_next)] | like_next
+        yield pd.DataFrame({"key": keys[:-1][shared], "line": lines[:-1][shared]})
+        held = keys[-1], lines[-1], bool(like_next[-1]) if len(like_next) else same
+    if held is not None and held[2]:
+        yield pd.DataFrame({"key": [held[0]], "line": [held[1]]})
+
+
 def _to_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(key, hub, line) for every further line of a key, from rows sorted by key and line.
 
@@ -240,10 +257,17 @@ def _unsettled(stars: DataFrame, reached: DataFrame) -> DataFrame:
     return rows.select(piece.alias("piece"), "line", "root")
 
 
+def _needed(said: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """(line, text) of the lines in column ``key`` of ``rows``, and of few others, so that few texts are shuffled."""
+    return flagged(said, "line", bit_table(rows, key)).filter("possible").select("line", "text")
+
+
 def similar_lines(texts: DataFrame) -> DataFrame:
     """(node, root) for every line hash in ``texts.text`` that is similar to a different line."""
     keys = texts.mapInPandas(_banded, "key bigint, line bigint")
-    stars = keys.repartition("key").sortWithinPartitions("key", "line")
+    # Most keys have one line.  Sorting by the key alone is fast, and leaves few rows to sort by both.
+    shared = keys.repartition("key").sortWithinPartitions("key").mapInPandas(_shared_keys, "key bigint, line bigint")
+    stars = shared.sortWithinPartitions("key", "line")
     stars = stars.mapInPandas(_to_hubs, "key bigint, hub bigint, line bigint").checkpoint()
     pairs = stars.select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("line"))
@@ -254,11 +278,12 @@ def similar_lines(texts: DataFrame) -> DataFrame:
     sizes = said.select("line", "n")
     pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
     pairs = pairs.filter(F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b") - 1e-9).select("a", "b").checkpoint()
-    compared = pairs.join(said.select(F.col("line").alias("a"), F.col("text").alias("of_a")), "a")
-    compared = compared.join(said.select(F.col("line").alias("b"), F.col("text").alias("of_b")), "b")
+    of_a, of_b = (_needed(said, pairs, c).toDF(c, f"of_{c}") for c in ("a", "b"))
+    compared = pairs.join(of_a, "a").join(of_b, "b")
     links = compared.mapInPandas(_similar_pairs, "a bigint, b bigint")
     reached = connected_components(links, "a", "b")
-    pieces = _unsettled(stars, reached).join(said.select("line", "text"), "line").repartition("piece").sortWithinPartitions("piece")
+    pieces = _unsettled(stars, reached).checkpoint()
+    pieces = pieces.join(_needed(said, pieces, "line"), "line").repartition("piece").sortWithinPartitions("piece")
     more = pieces.mapInPandas(_missing_links, "a bigint, b bigint")
     known = reached.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return connected_components(known.union(more), "a", "b")
