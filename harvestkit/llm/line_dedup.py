@@ -12,15 +12,18 @@ only lines outside the largest component look for others.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestkit.llm.bit_table import bit_table, flagged
 from harvestkit.llm.components import connected_components
+from harvestkit.operators.batches import in_slices
 from harvestkit.session import ensure_checkpoint_dir
 
 SHINGLE_CHARS = 5
@@ -35,9 +38,12 @@ BLOCK = 20_000
 # Pairs and characters compared at once.
 BATCH_PAIRS = 1 << 10
 BATCH_CHARS = 500_000
-BATCH_LINES = 2_000
+# Characters whose band keys are made at once; their hashes fit a processor's cache.
+BAND_CHARS = 100_000
 KNOWN_LINES = 500_000
 
+ODD = ["odd0", "odd1", "odd2", "odd3"]
+
 _random = np.random.default_rng(SEED)
 FACTORS = _random.integers(1, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93, 0x9FB21C651E98DF25)]
@@ -92,22 +98,24 @@ def line_id(line: str) -> int:
     return _signed(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), SEED))
 
 
-def _banded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, line) for every band of every different line, once per task and memory span."""
     known: set[int] = set()
-    for b in batches:
+    for b in in_slices(batches):
         if len(known) > KNOWN_LINES:
             known.clear()
         fresh = {}
-        for text in b["text"]:
+        for text in b["text"].to_pylist():
             for line in text.split("\n"):
                 if line.strip() and (i := line_id(line)) not in known:
                     known.add(i)
                     fresh[i] = line
         ids, lines = np.array(list(fresh), np.int64), list(fresh.values())
-        for k in range(0, len(lines), BATCH_LINES):
-            keys = band_keys(lines[k : k + BATCH_LINES])
-            yield pd.DataFrame({"key": keys.ravel(), "line": np.repeat(ids[k : k + BATCH_LINES], BANDS)})
+        part = np.cumsum([len(line) for line in lines]) // BAND_CHARS
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lines)]
+        for low, high in pairwise(edges if lines else []):
+            keys = band_keys(lines[low:high])
+            yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "line": np.repeat(ids[low:high], BANDS)})
 
 
 def _shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,9 +136,10 @@ def _shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _to_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(key, hub, line) for every further line of a key, from rows sorted by key and line.
+    """(key, hub, line) for every further line of a key, from rows sorted by key, and by line within a batch.
 
-    The hub is the key's first line.  No group is held, whatever its size.
+    The hub is the key's first line.  No group is held, whatever its size, so a line
+    that comes in several batches is repeated.
     """
     before = np.zeros((0, 3), np.int64)  # the last key, its hub and its last line
     for b in batches:
@@ -142,11 +151,16 @@ def _to_hubs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hubs = lines.copy()
         hubs[: len(before)] = before[:, 1]
         hubs = hubs[np.maximum.accumulate(np.where(first, np.arange(len(keys)), 0))]
-        further = ~first & np.append(False, lines[1:] != lines[:-1])
+        further = ~first & np.append(False, lines[1:] != lines[:-1]) & (lines != hubs)
         yield pd.DataFrame({"key": keys[further], "hub": hubs[further], "line": lines[further]})
         before = np.array([[keys[-1], hubs[-1], lines[-1]]])
 
 
+def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(key, hub, line) for every further line of a key, from rows (key, line) sorted by key."""
+    return _to_hubs(b.sort_values(["key", "line"]) for b in _shared_keys(batches))
+
+
 def _sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each line's different shingles, marked with the line's number in the first bits, and how many there are."""
     hashes, starts = shingle_hashes(lines)
@@ -168,12 +182,26 @@ def similar(one: list[str], two: list[str], similarity: float = SIMILARITY) -> n
     return both >= similarity * (size_a + size_b - both) - 1e-9
 
 
+def _marks(lines: list[str]) -> dict[str, np.ndarray]:
+    """``n``, the number of each line's different shingles, and whether those in each of 256 classes are odd in number.
+
+    Two lines differ in at most as many classes as there are shingles that only one of them has.
+    """
+    marked, sizes = _sets(lines)
+    shift = 64 - max(len(lines) - 1, 1).bit_length()
+    kind = (marked >> np.uint64(shift - 8)) & np.uint64(255)
+    bit, word = np.uint64(1) << (kind & np.uint64(63)), kind >> np.uint64(6)
+    starts = np.cumsum(sizes) - sizes
+    odd = [np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
+    return {"n": sizes} | {name: bits for name, bits in zip(ODD, odd)}
+
+
 def _sized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines with the number of their different shingles."""
+    """Lines with their marks."""
     for b in batches:
         part = np.maximum(b["text"].str.len().cumsum().to_numpy() // BATCH_CHARS, np.arange(len(b)) // BATCH_PAIRS)
         for _, rows in b.groupby(part):
-            yield rows.assign(n=_sets(rows["text"].tolist())[1])
+            yield rows.assign(**_marks(rows["text"].tolist()))
 
 
 def _similar_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -262,22 +290,30 @@ def _needed(said: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return flagged(said, "line", bit_table(rows, key)).filter("possible").select("line", "text")
 
 
+def _possible_pairs(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs (a, b) without those whose marks show that they can't be similar."""
+    for side in ("a", "b"):
+        pairs = pairs.join(marks.select(F.col("line").alias(side), F.struct("n", *ODD).alias(f"of_{side}")), side)
+    n_a, n_b = F.col("of_a.n"), F.col("of_b.n")
+    apart = sum((F.bit_count(F.col(f"of_a.{c}").bitwiseXOR(F.col(f"of_b.{c}"))) for c in ODD), F.lit(0))
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (n_a + n_b) + 1e-6
+    return pairs.filter((F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (apart <= most)).select("a", "b")
+
+
 def similar_lines(texts: DataFrame) -> DataFrame:
     """(node, root) for every line hash in ``texts.text`` that is similar to a different line."""
-    keys = texts.mapInPandas(_banded, "key bigint, line bigint")
+    keys = texts.mapInArrow(_banded, "key bigint, line bigint")
     # Most keys have one line.  Sorting by the key alone is fast, and leaves few rows to sort by both.
-    shared = keys.repartition("key").sortWithinPartitions("key").mapInPandas(_shared_keys, "key bigint, line bigint")
-    stars = shared.sortWithinPartitions("key", "line")
-    stars = stars.mapInPandas(_to_hubs, "key bigint, hub bigint, line bigint").checkpoint()
+    stars = keys.repartition("key").sortWithinPartitions("key")
+    stars = stars.mapInPandas(_stars, "key bigint, hub bigint, line bigint").checkpoint()
     pairs = stars.select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("line"))
     said = texts.select(F.explode(_lines(F.col("text"))).alias("text")).withColumn("line", F.xxhash64("text"))
     said = flagged(said, "line", bit_table(asked, "line")).filter("possible").select("line", "text")
-    said = said.dropDuplicates(["line"]).mapInPandas(_sized, "line bigint, text string, n bigint").checkpoint()
-    # Sets of too different sizes can't be similar.
-    sizes = said.select("line", "n")
-    pairs = pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-    pairs = pairs.filter(F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b") - 1e-9).select("a", "b").checkpoint()
+    said = said.dropDuplicates(["line"]).mapInPandas(
+        _sized, "line bigint, text string, n bigint" + "".join(f", {c} bigint" for c in ODD)
+    ).checkpoint()
+    pairs = _possible_pairs(pairs, said.select("line", "n", *ODD)).checkpoint()
     of_a, of_b = (_needed(said, pairs, c).toDF(c, f"of_{c}") for c in ("a", "b"))
     compared = pairs.join(of_a, "a").join(of_b, "b")
     links = compared.mapInPandas(_similar_pairs, "a bigint, b bigint")
@@ -321,8 +357,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", cou
     rows = flagged(docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc")), "doc", bit_table(removed, "doc"))
     whole = rows.filter("not possible").select("row", F.lit(None).cast("array<int>").alias("removed"))
     rows = whole.union(rows.filter("possible").join(removed, "doc", "left").select("row", "removed"))
-    said = F.col("row")[text]
-    lines = _lines(said)
+    # Split once, in a column of its own, and only where the lines are asked for.
+    said, lines = F.col("row")[text], F.col("lines")
+    split = _lines(said) if counts else F.when(F.col("removed").isNotNull(), _lines(said))
+    rows = rows.select("row", "removed", split.alias("lines"))
     cut = F.when(F.col("removed").isNull(), said).otherwise(without_positions(lines, F.col("removed")))
     added = {
         "n_lines": F.size(lines).cast("long"),
