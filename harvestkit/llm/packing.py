@@ -15,13 +15,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from harvestkit.llm.bpe_codec import _byte_of_letter, vocabulary_path
+from harvestkit.operators.batches import in_slices
 from harvestkit.session import ensure_checkpoint_dir
 
 SEQUENCE_TOKENS = 2048
@@ -145,11 +146,11 @@ def token_pieces(
     pieces fill sequences better.  ``size`` is the length in steps, rounded up.
     A null text counts as empty: one piece, the end token."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordEncoder(vocabulary_path(vocabulary, folder))
-        for b in batches:
+        for b in in_slices(batches):
             rows = []
-            for i, t in zip(b["id"], b["text"]):
+            for nth, t in enumerate(b["text"].to_pylist()):
                 ids = np.append(words.encode(t), END_ID).astype("<u4")
                 n = len(ids)
                 cuts = [*range(0, n, capacity), n]
@@ -157,12 +158,14 @@ def token_pieces(
                     cuts.insert(-1, cuts[-2] + capacity // 2)
                 for start, stop in zip(cuts, cuts[1:]):
                     crc = zlib.crc32(ids[start:stop].tobytes())
-                    rows.append((i, start, stop - start, crc, n, -(-(stop - start) // STEP)))
-            yield pd.DataFrame(rows, columns=["id", "start", "length", "ids_crc32", "doc_tokens", "size"])
+                    rows.append((nth, start, stop - start, crc, n, -(-(stop - start) // STEP)))
+            nth, *numbers = np.array(rows, np.int64).T
+            names = ["id", "start", "length", "ids_crc32", "doc_tokens", "size"]
+            yield pa.RecordBatch.from_arrays([b["id"].take(pa.array(nth)), *map(pa.array, numbers)], names)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    return rows.mapInPandas(
+    return rows.mapInArrow(
         cut, f"id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, size bigint"
     )
 

@@ -17,9 +17,12 @@ from random import Random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from harvestkit.operators.batches import in_slices
+
 # Kind, pattern, and the group whose length decides, with the least length.
 PATTERNS = (
     (
@@ -388,10 +391,11 @@ def mask_secrets(docs: DataFrame, text: str = "text", mask: str = "[secret]") ->
     tagger = train(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(tagger and (tagger.weights, tagger.moves))
 
-    @F.pandas_udf("string")
-    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scanner = Scanner(*shared.value) if shared.value else None
-        for texts in batches:
-            yield texts.map(lambda t: t if t is None else masked(t, all_spans(t, scanner), mask))
+        for texts in in_slices(batches):
+            cleaned = [t if t is None else masked(t, all_spans(t, scanner), mask) for t in texts.to_pylist()]
+            yield pa.array(cleaned, pa.string())
 
     return docs.withColumn(text, clean(F.col(text)))
