@@ -11,7 +11,7 @@ only lines outside the largest component look for others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -41,8 +41,15 @@ BATCH_CHARS = 500_000
 # Characters whose band keys are made at once; their hashes fit a processor's cache.
 BAND_CHARS = 100_000
 KNOWN_LINES = 500_000
+# Band keys are moved in lists, one for each value of their first bits; the next 32 bits tell the keys of a part apart.
+PART_BITS = 14
+PACK_KEYS = 1 << 20
+# Keys that are sorted at once; a part with more is taken in several steps.
+SORT_KEYS = 1 << 20
 
-ODD = ["odd0", "odd1", "odd2", "odd3"]
+ODD = [f"odd{k}" for k in range(8)]
+# Of two similar lines' shingles together, at most this share is in one line only.
+MOST_APART = (1 - SIMILARITY) / (1 + SIMILARITY)
 
 _random = np.random.default_rng(SEED)
 FACTORS = _random.integers(1, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -98,9 +105,26 @@ def line_id(line: str) -> int:
     return _signed(xxhash.xxh64_intdigest(line.encode("utf-8", "surrogatepass"), SEED))
 
 
+def _packed(keys: list[np.ndarray], lines: list[np.ndarray]) -> pa.RecordBatch:
+    """(part, keys, lines) with the keys of a part, and their lines, in lists."""
+    keys, lines = np.concatenate(keys).view(np.uint64), np.concatenate(lines)
+    part = (keys >> np.uint64(64 - PART_BITS)).astype(np.uint16)
+    order = np.argsort(part, kind="stable")
+    part, lines = part[order], lines[order]
+    short = (keys[order] >> np.uint64(32 - PART_BITS)).astype(np.uint32).view(np.int32)
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+    stops = pa.array(np.append(starts, len(part)), pa.int32())
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array(part[starts].astype(np.int32)),
+        "keys": pa.ListArray.from_arrays(stops, pa.array(short)),
+        "lines": pa.ListArray.from_arrays(stops, pa.array(lines)),
+    })
+
+
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, line) for every band of every different line, once per task and memory span."""
+    """(part, keys, lines) for the bands of every different line, once per task and memory span."""
     known: set[int] = set()
+    keys, said, n = [], [], 0
     for b in in_slices(batches):
         if len(known) > KNOWN_LINES:
             known.clear()
@@ -114,8 +138,14 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = np.cumsum([len(line) for line in lines]) // BAND_CHARS
         edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(lines)]
         for low, high in pairwise(edges if lines else []):
-            keys = band_keys(lines[low:high])
-            yield pa.RecordBatch.from_pydict({"key": keys.ravel(), "line": np.repeat(ids[low:high], BANDS)})
+            keys.append(band_keys(lines[low:high]).ravel())
+            said.append(np.repeat(ids[low:high], BANDS))
+            n += len(keys[-1])
+        if n >= PACK_KEYS:
+            yield _packed(keys, said)
+            keys, said, n = [], [], 0
+    if n:
+        yield _packed(keys, said)
 
 
 def _shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -161,6 +191,48 @@ def _stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     return _to_hubs(b.sort_values(["key", "line"]) for b in _shared_keys(batches))
 
 
+def _part_stars(batches: Iterator[pa.RecordBatch], most: int = SORT_KEYS) -> Iterator[pa.RecordBatch]:
+    """(key, hub, line) for every further line of a key, from rows (part, keys, lines) sorted by part.
+
+    Of a part with many rows, only one line of each key is held from step to step.
+    """
+    hubs = pd.DataFrame({"key": np.zeros(0, np.int64), "hub": np.zeros(0, np.int64)})
+    held, n, last = [], 0, None
+
+    def found(goes_on: bool) -> pa.RecordBatch:
+        nonlocal hubs, held, n
+        rows = pd.DataFrame({"key": np.concatenate([k for k, _ in held]), "line": np.concatenate([x for _, x in held])})
+        rows = pd.concat([hubs.rename(columns={"hub": "line"}), rows])
+        rows = rows.sort_values(["key", "line"] if goes_on else "key")
+        none = pd.DataFrame({c: np.zeros(0, np.int64) for c in ("key", "hub", "line")})
+        stars = pd.concat([none, *_stars(iter([rows]))])
+        if len(hubs):
+            # A key's hub stays the same, and the smallest line takes the hub's place among the others.
+            old = stars["key"].map(hubs.set_index("key")["hub"]).astype("Int64")
+            old = old.fillna(stars["hub"]).astype("int64")
+            stars = stars.assign(hub=old, line=stars["line"].where(stars["line"] != old, stars["hub"]))
+        if goes_on:
+            rows = rows[rows["key"] // (1 << 32) == last].groupby("key", as_index=False)["line"].min().rename(columns={"line": "hub"})
+            hubs = pd.concat([hubs[hubs["key"] // (1 << 32) == last], rows]).drop_duplicates("key")
+        else:
+            hubs = hubs.iloc[:0]
+        held, n = [], 0
+        return pa.RecordBatch.from_pandas(stars, preserve_index=False)
+
+    for b in batches:
+        stops = b["keys"].offsets.to_numpy()
+        keys, lines = b["keys"].flatten().to_numpy(), b["lines"].flatten().to_numpy()
+        parts, stops = b["part"].to_numpy(), stops - stops[0]
+        full = np.repeat(parts.astype(np.int64) << 32, np.diff(stops)) | keys.view(np.uint32).astype(np.int64)
+        for low, high in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)] if len(parts) else []):
+            if n >= most:
+                yield found(bool(parts[low] == last))
+            held.append((full[stops[low] : stops[high]], lines[stops[low] : stops[high]]))
+            n, last = n + len(held[-1][0]), int(parts[low])
+    if n:
+        yield found(False)
+
+
 def _sets(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each line's different shingles, marked with the line's number in the first bits, and how many there are."""
     hashes, starts = shingle_hashes(lines)
@@ -183,27 +255,62 @@ def similar(one: list[str], two: list[str], similarity: float = SIMILARITY) -> n
 
 
 def _marks(lines: list[str]) -> dict[str, np.ndarray]:
-    """``n``, the number of each line's different shingles, and whether those in each of 256 classes are odd in number.
+    """``n``, the number of each line's different shingles, and whether those in each of 512 classes are odd in number.
 
     Two lines differ in at most as many classes as there are shingles that only one of them has.
     """
     marked, sizes = _sets(lines)
     shift = 64 - max(len(lines) - 1, 1).bit_length()
-    kind = (marked >> np.uint64(shift - 8)) & np.uint64(255)
-    bit, word = np.uint64(1) << (kind & np.uint64(63)), kind >> np.uint64(6)
-    starts = np.cumsum(sizes) - sizes
-    odd = [np.bitwise_xor.reduceat(np.where(word == k, bit, np.uint64(0)), starts).view(np.int64) for k in range(4)]
-    return {"n": sizes} | {name: bits for name, bits in zip(ODD, odd)}
+    kinds = 64 * len(ODD)
+    counts = np.bincount((marked >> np.uint64(shift - 9)).astype(np.int64), minlength=kinds * len(lines))
+    odd = np.packbits((counts & 1).astype(np.uint8).reshape(-1, kinds), axis=1, bitorder="little").view(np.int64)
+    return {"n": sizes} | dict(zip(ODD, odd.T))
 
 
 def _sized(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines with their marks."""
+    """Lines with their marks, once per batch."""
     for b in batches:
+        b = b.drop_duplicates("line")
         part = np.maximum(b["text"].str.len().cumsum().to_numpy() // BATCH_CHARS, np.arange(len(b)) // BATCH_PAIRS)
         for _, rows in b.groupby(part):
             yield rows.assign(**_marks(rows["text"].tolist()))
 
 
+def _near_others(marks: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Whether the marks of each line allow that it is similar to a line of another component."""
+    near = np.zeros(len(marks), bool)
+    sizes, bits = marks[:, 0], marks[:, 1:].view(np.uint64)
+    step = max(1, BATCH_CHARS // len(marks))
+    for low in range(0, len(marks), step):
+        n = sizes[low : low + step, None]
+        apart = sum(np.bitwise_count(bits[low : low + step, k, None] ^ bits[:, k]).astype(np.int16) for k in range(len(ODD)))
+        may = (apart <= MOST_APART * (n + sizes) + 1e-6) & (roots[low : low + step, None] != roots)
+        near[low : low + step] = (may & (np.minimum(n, sizes) >= SIMILARITY * np.maximum(n, sizes) - 1e-9)).any(axis=1)
+    return near
+
+
+def _open_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows (piece, line, root) that may be similar to one of another component, from rows with marks sorted by piece."""
+    for rows in _whole_pieces(batches):
+        piece, marks, roots = rows["piece"].to_numpy(), rows[["n", *ODD]].to_numpy(), rows["root"].to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(rows)]
+        near = [_near_others(marks[a:z], roots[a:z]) for a, z in pairwise(edges)]
+        yield rows.loc[np.concatenate(near), ["piece", "line", "root"]]
+
+
+def _whole_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows, sorted by piece, in batches that part no piece."""
+    rest = None
+    for b in batches:
+        b = b if rest is None else pd.concat([rest, b], ignore_index=True)
+        last = b["piece"].iloc[-1] if len(b) else None
+        rest, done = b[b["piece"] == last], b[b["piece"] != last]
+        if len(done):
+            yield done.reset_index(drop=True)
+    if rest is not None and len(rest):
+        yield rest.reset_index(drop=True)
+
+
 def _similar_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The rows (a, b) whose texts of_a and of_b are similar."""
     for b in batches:
@@ -243,14 +350,8 @@ def similar_links(
 
 def _missing_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(a, b) links between components, from rows (piece, line, root, text) sorted by piece."""
-    rest = None
-    for b in batches:
-        b = b if rest is None else pd.concat([rest, b], ignore_index=True)
-        last = b["piece"].iloc[-1] if len(b) else None
-        rest, done = b[b["piece"] == last], b[b["piece"] != last]
-        yield _links_of(done)
-    if rest is not None:
-        yield _links_of(rest)
+    for rows in _whole_pieces(batches):
+        yield _links_of(rows)
 
 
 def _links_of(rows: pd.DataFrame) -> pd.DataFrame:
@@ -285,9 +386,10 @@ def _unsettled(stars: DataFrame, reached: DataFrame) -> DataFrame:
     return rows.select(piece.alias("piece"), "line", "root")
 
 
-def _needed(said: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """(line, text) of the lines in column ``key`` of ``rows``, and of few others, so that few texts are shuffled."""
-    return flagged(said, "line", bit_table(rows, key)).filter("possible").select("line", "text")
+def _needed(said: DataFrame, rows: DataFrame, key: str, columns: tuple[str, ...] = ("text",)) -> DataFrame:
+    """The lines in column ``key`` of ``rows``, and few others, with the given columns, so that little is shuffled."""
+    found = flagged(said, "line", bit_table(rows, key)).filter("possible")
+    return found.select("line", *columns).dropDuplicates(["line"])
 
 
 def _possible_pairs(pairs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -296,35 +398,55 @@ def _possible_pairs(pairs: DataFrame, marks: DataFrame) -> DataFrame:
         pairs = pairs.join(marks.select(F.col("line").alias(side), F.struct("n", *ODD).alias(f"of_{side}")), side)
     n_a, n_b = F.col("of_a.n"), F.col("of_b.n")
     apart = sum((F.bit_count(F.col(f"of_a.{c}").bitwiseXOR(F.col(f"of_b.{c}"))) for c in ODD), F.lit(0))
-    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (n_a + n_b) + 1e-6
+    most = MOST_APART * (n_a + n_b) + 1e-6
     return pairs.filter((F.least(n_a, n_b) >= SIMILARITY * F.greatest(n_a, n_b) - 1e-9) & (apart <= most)).select("a", "b")
 
 
 def similar_lines(texts: DataFrame) -> DataFrame:
     """(node, root) for every line hash in ``texts.text`` that is similar to a different line."""
-    keys = texts.mapInArrow(_banded, "key bigint, line bigint")
-    # Most keys have one line.  Sorting by the key alone is fast, and leaves few rows to sort by both.
-    stars = keys.repartition("key").sortWithinPartitions("key")
-    stars = stars.mapInPandas(_stars, "key bigint, hub bigint, line bigint").checkpoint()
+    keys = texts.mapInArrow(_banded, "part int, keys array<int>, lines array<bigint>")
+    stars = keys.repartition("part").sortWithinPartitions("part")
+    stars = stars.mapInArrow(_part_stars, "key bigint, hub bigint, line bigint").checkpoint()
     pairs = stars.select(F.col("hub").alias("a"), F.col("line").alias("b")).distinct()
     asked = pairs.select(F.explode(F.array("a", "b")).alias("line"))
     said = texts.select(F.explode(_lines(F.col("text"))).alias("text")).withColumn("line", F.xxhash64("text"))
     said = flagged(said, "line", bit_table(asked, "line")).filter("possible").select("line", "text")
-    said = said.dropDuplicates(["line"]).mapInPandas(
-        _sized, "line bigint, text string, n bigint" + "".join(f", {c} bigint" for c in ODD)
-    ).checkpoint()
-    pairs = _possible_pairs(pairs, said.select("line", "n", *ODD)).checkpoint()
-    of_a, of_b = (_needed(said, pairs, c).toDF(c, f"of_{c}") for c in ("a", "b"))
-    compared = pairs.join(of_a, "a").join(of_b, "b")
+    # Texts stay where they are until the marks tell which of them must be compared.
+    said = said.mapInPandas(_sized, "line bigint, text string, n bigint" + "".join(f", {c} bigint" for c in ODD)).checkpoint()
+    marks = said.select("line", "n", *ODD).dropDuplicates(["line"])
+    pairs = _possible_pairs(pairs, marks).checkpoint()
+    needed = _needed(said, pairs.select(F.explode(F.array("a", "b")).alias("line")), "line")
+    compared = pairs.join(needed.toDF("a", "of_a"), "a").join(needed.toDF("b", "of_b"), "b")
     links = compared.mapInPandas(_similar_pairs, "a bigint, b bigint")
     reached = connected_components(links, "a", "b")
     pieces = _unsettled(stars, reached).checkpoint()
+    pieces = pieces.join(_needed(said, pieces, "line", ("n", *ODD)), "line")
+    pieces = pieces.repartition("piece").sortWithinPartitions("piece")
+    pieces = pieces.mapInPandas(_open_rows, "piece bigint, line bigint, root bigint").checkpoint()
     pieces = pieces.join(_needed(said, pieces, "line"), "line").repartition("piece").sortWithinPartitions("piece")
     more = pieces.mapInPandas(_missing_links, "a bigint, b bigint")
     known = reached.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return connected_components(known.union(more), "a", "b")
 
 
+def _text_packing() -> tuple[Callable[..., Column], Callable[..., Column]]:
+    """Functions that compress a column of texts, and restore it given the texts' sizes in bytes."""
+
+    @F.arrow_udf("binary")
+    def pack(texts: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd", compression_level=1)
+        parts = (part.cast(pa.binary()).to_pylist() for part in in_slices([texts]))
+        return pa.array([None if t is None else codec.compress(t, asbytes=True) for part in parts for t in part], pa.binary())
+
+    @F.arrow_udf("string")
+    def unpack(packed: pa.Array, sizes: pa.Array) -> pa.Array:
+        codec = pa.Codec("zstd")
+        pairs = zip(packed.to_pylist(), sizes.to_pylist())
+        return pa.array([None if t is None else codec.decompress(t, n, asbytes=True) for t, n in pairs], pa.binary()).view(pa.string())
+
+    return pack, unpack
+
+
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", counts: bool = True) -> DataFrame:
     """``docs`` without lines that nearly repeat an earlier one, plus ``n_lines`` and ``n_removed``.
 
@@ -340,12 +462,17 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", cou
     key = F.xxhash64(F.col(id_col), F.col(text))
     places = (
         docs.filter(F.col(text).isNotNull())
-        .select(F.col(id_col).alias("id"), key.alias("doc"), F.posexplode(_lines(F.col(text))).alias("nth", "said"))
+        .select(F.col(id_col).alias("id"), key.alias("doc"), _lines(F.col(text)).alias("lines"))
+        .select("id", "doc", F.posexplode("lines").alias("nth", "said"))
         .filter(F.rlike("said", F.lit(r"\S")))
         .select("id", "doc", "nth", F.xxhash64("said").alias("line"))
     )
-    grouped = places.join(groups.withColumnRenamed("node", "line"), "line", "left")
-    grouped = grouped.select("id", "doc", "nth", F.coalesce("root", "line").alias("root")).checkpoint()
+    groups = groups.checkpoint()
+    # Most lines resemble no other, and are their own root.
+    places = flagged(places, "line", bit_table(groups, "node")).checkpoint()
+    grouped = places.filter("possible").join(groups.withColumnRenamed("node", "line"), "line", "left")
+    grouped = grouped.select("id", "doc", "nth", F.coalesce("root", "line").alias("root"))
+    grouped = grouped.union(places.filter("not possible").select("id", "doc", "nth", "line"))
     place = F.struct(F.col("id").isNull().alias("last"), "id", "doc", "nth")
     first = grouped.groupBy("root").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     first = first.filter("n > 1").drop("n").checkpoint()
@@ -353,10 +480,18 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text: str = "text", cou
     extra = extra.filter(place != F.col("first"))
     removed = extra.groupBy("doc").agg(F.sort_array(F.collect_set("nth")).alias("removed")).checkpoint()
 
-    # Texts that lose nothing are not shuffled.
+    # Texts that lose nothing are not shuffled, and the others are compressed on the way.
     rows = flagged(docs.select(F.struct(*docs.columns).alias("row"), key.alias("doc")), "doc", bit_table(removed, "doc"))
     whole = rows.filter("not possible").select("row", F.lit(None).cast("array<int>").alias("removed"))
-    rows = whole.union(rows.filter("possible").join(removed, "doc", "left").select("row", "removed"))
+    pack, unpack = _text_packing()
+    rest = [c for c in docs.columns if c != text]
+    cut = rows.filter("possible").select(
+        "doc", F.struct(*[F.col("row")[c].alias(c) for c in rest]).alias("rest"), F.col("row")[text].alias("said")
+    )
+    cut = cut.select("doc", "rest", F.octet_length("said").alias("size"), pack("said").alias("packed"))
+    cut = cut.join(removed, "doc", "left").select("rest", "removed", unpack("packed", "size").alias("said"))
+    row = F.struct(*[(F.col("said") if c == text else F.col("rest")[c]).alias(c) for c in docs.columns])
+    rows = whole.union(cut.select(row.alias("row"), "removed"))
     # Split once, in a column of its own, and only where the lines are asked for.
     said, lines = F.col("row")[text], F.col("lines")
     split = _lines(said) if counts else F.when(F.col("removed").isNotNull(), _lines(said))
